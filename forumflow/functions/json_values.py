@@ -1,105 +1,100 @@
-"""Built-in expressions over parsed JSON values (Spark VARIANT).
+"""Expressions over parsed JSON values (Spark VARIANT), as Spark SQL text.
 
 Listing bodies are parsed once with ``try_parse_json``; items, counters, ids, authors
 and article bodies are then read with variant paths and ``schema_of_variant`` type tests,
-all inside the JVM.
+all inside the JVM. Functions take and return SQL text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from forumflow.functions.sql import case, coalesce, lit
 from forumflow.functions.text import has_text, integer_text, strip, strip_text
 from forumflow.profiles import CONTENT_KEYS, CONTENT_SUBKEYS
 
-_NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|DOUBLE|FLOAT)"
-_INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
+NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|DOUBLE|FLOAT)"
+INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
 # A complete JSON scalar (or one of the non-standard number words lenient parsers accept).
-_JSON_SCALAR = (r'^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null|NaN|-?Infinity'
-                r'|"([^"\\]|\\.)*")$')
+JSON_SCALAR = (r'^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null|NaN|-?Infinity'
+               r'|"([^"\\]|\\.)*")$')
 
 
-def vtype(v: Column) -> Column:
+def vtype(v: str) -> str:
     """Type name of a variant value: STRING, BIGINT, DECIMAL(p,s), BOOLEAN, VOID, OBJECT<..>, ARRAY<..>."""
-    return F.schema_of_variant(v)
+    return f"schema_of_variant({v})"
 
 
-def field(v: Column, path: str) -> Column:
+def field(v: str, path: str) -> str:
     """Variant at a JSON path, NULL when the path is absent."""
-    return F.try_variant_get(v, path, "variant")
+    return f"try_variant_get({v}, {lit(path)}, 'variant')"
+
 
+def as_string(v: str, path: str = "$") -> str:
+    return f"try_variant_get({v}, {lit(path)}, 'string')"
 
-def as_string(v: Column, path: str = "$") -> Column:
-    return F.try_variant_get(v, path, "string")
 
+def is_object(v: str) -> str:
+    return f"coalesce(startswith({vtype(v)}, 'OBJECT'), false)"
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(vtype(v).startswith("OBJECT"), F.lit(False))
 
+def is_object_cheap(v: str) -> str:
+    """True for a JSON object, without walking its fields."""
+    return f"(try_variant_get({v}, '$', 'struct<probe_field_:int>') IS NOT NULL)"
 
-def string_value(v: Column) -> Column:
+
+def string_value(v: str) -> str:
     """The value if it is a JSON string, else NULL."""
-    return F.when(vtype(v) == "STRING", as_string(v))
+    return case((f"{vtype(v)} = 'STRING'", as_string(v)))
 
 
-def json_closed(body: Column) -> Column:
+def json_closed(body: str) -> str:
     """True when the text's first and last non-blank characters can frame one JSON value.
 
     Used with ``try_parse_json``, which reads the first value and ignores trailing text.
     Only the two ends of the text are scanned.
     """
-    ws = F.lit(" \t\n\r")
-    first = F.left(F.ltrim(body, ws), F.lit(1))
-    last = F.right(F.rtrim(body, ws), F.lit(1))
-    return (F.when(first == "{", last == "}")
-            .when(first == "[", last == "]")
-            .when(first == '"', last == '"')
-            .otherwise(F.lit(True)))
+    ws = lit(" \t\n\r")
+    first = f"left(TRIM(LEADING {ws} FROM {body}), 1)"
+    last = f"right(TRIM(TRAILING {ws} FROM {body}), 1)"
+    return case((f"{first} = '{{'", f"{last} = '}}'"), (f"{first} = '['", f"{last} = ']'"),
+                (f"{first} = '\"'", f"{last} = '\"'"), otherwise="true")
 
 
-def parsed_json(body: Column) -> Column:
+def parsed_json(body: str) -> str:
     """The body parsed as VARIANT when it is one complete JSON value, else NULL."""
-    return F.when(json_closed(body), F.try_parse_json(body))
-
+    return case((json_closed(body), f"try_parse_json({body})"))
 
-def valid_json(body: Column) -> Column:
-    """True when the text is one complete JSON value (cut-off or trailing text fails)."""
-    return F.coalesce(parsed_json(body).isNotNull(), F.lit(False))
 
-
-def number_counter(v: Column) -> Column:
+def number_counter(v: str) -> str:
     """Counter by the number rule: numbers truncated, true/false as 1/0, strings read as integers."""
     t = vtype(v)
-    return (F.when(t == "STRING", integer_text(as_string(v)))
-            .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("bigint"))
-            .when(t.rlike(_NUMERIC), F.try_variant_get(v, "$", "bigint")))
+    return case((f"{t} = 'STRING'", integer_text(as_string(v))),
+                (f"{t} = 'BOOLEAN'", f"CAST(try_variant_get({v}, '$', 'boolean') AS BIGINT)"),
+                (f"{t} RLIKE {lit(NUMERIC)}", f"try_variant_get({v}, '$', 'bigint')"))
 
 
-def plain_counter(v: Column) -> Column:
+def plain_counter(v: str) -> str:
     """Article counters: the JSON number as an integer (fractions truncated); strings read as integers."""
     t = vtype(v)
-    return (F.when(t == "STRING", integer_text(as_string(v)))
-            .when(t.rlike(_NUMERIC), F.try_variant_get(v, "$", "bigint")))
+    return case((f"{t} = 'STRING'", integer_text(as_string(v))),
+                (f"{t} RLIKE {lit(NUMERIC)}", f"try_variant_get({v}, '$', 'bigint')"))
 
 
-def id_text(v: Column) -> Column:
+def id_text(v: str) -> str:
     """Question and post ids as text: numbers as their integer digits, strings stripped, blank NULL."""
     t = vtype(v)
-    return (F.when(t == "STRING", strip_text(as_string(v)))
-            .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("bigint").cast("string"))
-            .when(t.rlike(_NUMERIC), F.try_variant_get(v, "$", "bigint").cast("string")))
+    return case((f"{t} = 'STRING'", strip_text(as_string(v))),
+                (f"{t} = 'BOOLEAN'", f"CAST(CAST(try_variant_get({v}, '$', 'boolean') AS BIGINT) AS STRING)"),
+                (f"{t} RLIKE {lit(NUMERIC)}", f"CAST(try_variant_get({v}, '$', 'bigint') AS STRING)"))
 
 
-def article_id_text(v: Column) -> Column:
+def article_id_text(v: str) -> str:
     """Article ids as text: an integer as its digits, a string as is; fractions and others NULL."""
     t = vtype(v)
-    return (F.when(t == "STRING", as_string(v))
-            .when(t.rlike(_INTEGRAL), as_string(v)))
+    return case((f"{t} = 'STRING'", as_string(v)), (f"{t} RLIKE {lit(INTEGRAL)}", as_string(v)))
 
 
-def decode_author(a: Column) -> Column:
-    """Author as struct(name, headline) from an object, a JSON text of one, or a plain name.
+def decode_author(a: str) -> tuple[str, str]:
+    """Author as SQL for (name, headline) from an object, a JSON text of one, or a plain name.
 
     A string that is a complete JSON value other than an object, or a non-string
     non-object value, gives both NULL; a string that is not JSON gives its stripped text
@@ -107,73 +102,66 @@ def decode_author(a: Column) -> Column:
     """
     t = vtype(a)
     s = strip(as_string(a))
-    json_text = ((s.startswith("{") & s.endswith("}")) | (s.startswith("[") & s.endswith("]"))) \
-        & F.try_parse_json(s).isNotNull()
-    parsed_object = F.when(s.startswith("{") & json_text, F.try_parse_json(s))
-    is_json = F.coalesce(json_text | s.rlike(_JSON_SCALAR), F.lit(False))
-    obj = F.when(t.startswith("OBJECT"), a).when((t == "STRING") & is_json, parsed_object)
-    plain = F.when((t == "STRING") & ~is_json, strip_text(s))
-    name = F.coalesce(strip_text(as_string(obj, "$.name")), plain)
+    framed = (f"((startswith({s}, '{{') AND endswith({s}, '}}')) OR "
+              f"(startswith({s}, '[') AND endswith({s}, ']')))")
+    json_text = f"({framed} AND try_parse_json({s}) IS NOT NULL)"
+    is_json = f"coalesce({json_text} OR {s} RLIKE {lit(JSON_SCALAR)}, false)"
+    obj = case((f"startswith({t}, 'OBJECT')", a),
+               (f"{t} = 'STRING' AND {is_json} AND startswith({s}, '{{')", f"try_parse_json({s})"))
+    plain = case((f"{t} = 'STRING' AND NOT {is_json}", strip_text(s)))
+    name = coalesce(strip_text(as_string(obj, "$.name")), plain)
     headline = strip_text(as_string(obj, "$.headline"))
-    return F.struct(name.alias("name"), headline.alias("headline"))
+    return name, headline
 
 
-def _nonblank_string(v: Column) -> Column:
+def _nonblank_string(v: str) -> str:
     s = string_value(v)
-    return F.when(has_text(s), s)
+    return case((has_text(s), s))
 
 
-def _truthy(v: Column) -> Column:
+def _truthy(v: str) -> str:
     t = vtype(v)
-    return F.coalesce(
-        F.when(t == "STRING", as_string(v) != "")
-        .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-        .when(t.rlike(_NUMERIC), F.try_variant_get(v, "$", "double") != 0)
-        .when(t.startswith("ARRAY"), F.to_json(v) != "[]")
-        .when(t.startswith("OBJECT"), t != "OBJECT<>"),
-        F.lit(False))
+    return coalesce(case(
+        (f"{t} = 'STRING'", f"{as_string(v)} != ''"),
+        (f"{t} = 'BOOLEAN'", f"try_variant_get({v}, '$', 'boolean')"),
+        (f"{t} RLIKE {lit(NUMERIC)}", f"try_variant_get({v}, '$', 'double') != 0"),
+        (f"startswith({t}, 'ARRAY')", f"to_json({v}) != '[]'"),
+        (f"startswith({t}, 'OBJECT')", f"{t} != 'OBJECT<>'")), "false")
 
 
-def _block_part(e: Column) -> Column:
-    """One element of a list body: a non-blank string, or an object's first truthy sub-value
-    if that is a non-blank string; stripped."""
-    first_truthy = F.coalesce(*[F.when(_truthy(field(e, f"$.{k}")), field(e, f"$.{k}"))
-                                for k in CONTENT_SUBKEYS])
-    return (F.when(vtype(e) == "STRING", strip_text(as_string(e)))
-            .when(vtype(e).startswith("OBJECT"), strip_text(_nonblank_string(first_truthy))))
+def _block_part(e: str) -> str:
+    """One element of a list body: a non-blank string, or an object's first truthy
+    sub-value if that is a non-blank string; stripped."""
+    first_truthy = coalesce(*[case((_truthy(field(e, f"$.{k}")), field(e, f"$.{k}"))) for k in CONTENT_SUBKEYS])
+    return case((f"{vtype(e)} = 'STRING'", strip_text(as_string(e))),
+                (f"startswith({vtype(e)}, 'OBJECT')", strip_text(_nonblank_string(first_truthy))))
 
 
-def _candidate(v: Column) -> Column:
+def _candidate(v: str) -> str:
     """The raw body a key's value offers: a non-blank string, an object's first non-blank
     string sub-value, or a list's usable parts joined by newlines; NULL if none."""
     t = vtype(v)
-    blocks = F.try_variant_get(v, "$", "array<variant>")
-    return (F.when(t == "STRING", _nonblank_string(v))
-            .when(t.startswith("OBJECT"),
-                  F.coalesce(*[_nonblank_string(field(v, f"$.{k}")) for k in CONTENT_SUBKEYS]))
-            .when(t.startswith("ARRAY"),
-                  F.nullif(F.array_join(F.transform(blocks, _block_part), "\n"), F.lit(""))))
+    blocks = f"try_variant_get({v}, '$', 'array<variant>')"
+    return case((f"{t} = 'STRING'", _nonblank_string(v)),
+                (f"startswith({t}, 'OBJECT')", coalesce(*[_nonblank_string(field(v, f"$.{k}"))
+                                                          for k in CONTENT_SUBKEYS])),
+                (f"startswith({t}, 'ARRAY')",
+                 f"nullif(array_join(transform({blocks}, lv_e -> {_block_part('lv_e')}), '\\n'), '')"))
 
 
-def raw_content(container: Column) -> Column:
+def raw_content(container: str) -> str:
     """Raw body of a post object: the candidate of the first content key that offers one.
 
     NULL when the container is not an object or no key offers a body. The result still
     holds markup; clean it with the guarded markup-to-text function. Pass a column or a
-    lambda variable, not a large expression: it is referenced once per content key.
+    lambda variable: it is referenced once per content key.
     """
-    values = F.array(*[field(container, f"$.{k}") for k in CONTENT_KEYS])
-    return F.get(F.filter(F.transform(values, _candidate), lambda x: x.isNotNull()), 0)
-
-
-def is_object_cheap(v: Column) -> Column:
-    """True for a JSON object, without walking its fields."""
-    return F.try_variant_get(v, "$", "struct<probe_field_:int>").isNotNull()
+    values = "array(" + ", ".join(field(container, f"$.{k}") for k in CONTENT_KEYS) + ")"
+    return f"get(filter(transform({values}, lv_v -> {_candidate('lv_v')}), lv_x -> lv_x IS NOT NULL), 0)"
 
 
-def page_props(doc: Column) -> Column:
+def page_props(doc: str) -> str:
     """Root of a page state: pageProps when it is a non-empty object, else props.pageProps."""
-    pp = field(doc, "$.pageProps")
-    nested = field(doc, "$.props.pageProps")
-    use_pp = is_object_cheap(pp) & (nested.isNull() | (F.to_json(pp) != "{}"))
-    return F.when(use_pp, pp).otherwise(nested)
+    pp, nested = field(doc, "$.pageProps"), field(doc, "$.props.pageProps")
+    use_pp = f"({is_object_cheap(pp)} AND ({nested} IS NULL OR to_json({pp}) != '{{}}'))"
+    return case((use_pp, pp), otherwise=nested)

@@ -9,95 +9,83 @@ markup-to-text UDF, as one array per document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumflow.functions import markup_udfs
 from forumflow.functions.json_values import field, is_object_cheap, page_props, raw_content
+from forumflow.functions.sql import lit
 from forumflow.operators.listing import embedded_state
 from forumflow.profiles import ARTICLES, CONTENT_CONTAINERS
 from forumflow.sources.attempts import effective_ok
 from forumflow.sources.tables import Tables
 
-
-def with_containers(docs: DataFrame) -> DataFrame:
-    """Adds ``containers``: the six container values of the page props root, in order."""
-    rooted = docs.withColumn("root", page_props(F.col("doc")))
-    return rooted.withColumn("containers", F.array(*[field(F.col("root"), f"$.{n}") for n in CONTAINERS])) \
-        .drop("root")
-
-
-def container_contents(containers: Column) -> Column:
-    """Cleaned body per container (NULL where the container offers no candidate)."""
-    return markup_udfs.html_text_guarded_array(F.transform(containers, raw_content))
-
-
 CONTAINERS = CONTENT_CONTAINERS
+KIND_RANK = "CASE WHEN kind = 'detail_json' THEN 0 ELSE 1 END"
+DETAIL_KINDS_SQL = f"source = {lit(ARTICLES)} AND kind IN ('detail_json', 'detail_html')"
 
 
-def first_body(cleaned: Column) -> Column:
-    """The first non-empty cleaned body among the containers."""
-    return F.get(F.filter(cleaned, lambda x: F.coalesce(F.length(x) > 0, F.lit(False))), 0)
+def with_containers(docs: DataFrame) -> DataFrame:
+    """Adds ``containers``: the six container values of the page props root, in order."""
+    rooted = docs.selectExpr("*", f"{page_props('doc')} AS root")
+    return rooted.selectExpr(*[c for c in docs.columns],
+                             "array(" + ", ".join(field("root", f"$.{n}") for n in CONTAINERS) + ") AS containers")
 
 
 def detail_docs(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     """Parsed article detail documents: (crawl_id, item_id, kind, doc, fetched_at, capture_id).
 
     detail_json responses give their JSON; detail_html responses the JSON of their
-    embedded page state. ``ids`` (crawl_id, item_id) limits the work to wanted articles.
+    embedded page state. ``ids`` (crawl_id, item_id) limits the work to wanted articles
+    before responses are resolved.
     """
-    pages = effective_ok(t.captures, t.feeds,
-                         (F.col("source") == ARTICLES) & F.col("kind").isin("detail_json", "detail_html"))
+    captures = t.captures.filter(DETAIL_KINDS_SQL)
     if ids is not None:
-        pages = pages.join(ids, ["crawl_id", "item_id"], "left_semi")
-    doc = F.when(F.col("kind") == "detail_json", F.col("doc")).otherwise(embedded_state(F.col("body")))
-    return pages.select("crawl_id", "item_id", "kind", "fetched_at", "capture_id", doc.alias("doc")) \
-        .filter(F.col("doc").isNotNull())
+        captures = captures.join(ids, ["crawl_id", "item_id"], "left_semi")
+    pages = effective_ok(captures, t.feeds)
+    doc = f"CASE WHEN kind = 'detail_json' THEN doc ELSE {embedded_state('body')} END"
+    return pages.selectExpr("crawl_id", "item_id", "kind", "fetched_at", "capture_id", f"{doc} AS doc") \
+        .filter("doc IS NOT NULL")
 
 
 def located(docs: DataFrame) -> DataFrame:
     """locate_content per document: (crawl_id, item_id, kind, fetched_at, capture_id, body)."""
-    with_clean = with_containers(docs).select("crawl_id", "item_id", "kind", "fetched_at", "capture_id",
-                                              container_contents(F.col("containers")).alias("cleaned"))
-    return with_clean.select("crawl_id", "item_id", "kind", "fetched_at", "capture_id",
-                             first_body(F.col("cleaned")).alias("body"))
+    raws = with_containers(docs).selectExpr("crawl_id", "item_id", "kind", "fetched_at", "capture_id",
+                                            f"transform(containers, lv_c -> {raw_content('lv_c')}) AS raws")
+    cleaned = raws.withColumn("cleaned", markup_udfs.html_text_guarded_array(F.col("raws")))
+    return cleaned.selectExpr("crawl_id", "item_id", "kind", "fetched_at", "capture_id",
+                              "get(filter(cleaned, lv_x -> coalesce(length(lv_x) > 0, false)), 0) AS body")
 
 
 def locate_content(t: Tables) -> DataFrame:
     one = located(detail_docs(t)).groupBy("crawl_id", "item_id", "kind").agg(
-        F.min_by("body", F.struct("fetched_at", "capture_id")).alias("body"))
+        F.expr("min_by(body, struct(fetched_at, capture_id))").alias("body"))
     return one.select("crawl_id", "item_id", "kind", "body")
 
 
 def pick_content(t: Tables) -> DataFrame:
     """Per detail document and container that is an object: its cleaned body (NULL if none)."""
-    docs = with_containers(detail_docs(t))
-    objs = F.transform(F.col("containers"), lambda c, i: F.struct(
-        F.get(F.array(*[F.lit(n) for n in CONTAINERS]), i).alias("container"),
-        is_object_cheap(c).alias("is_object"),
-        raw_content(c).alias("raw")))
-    rows = docs.select("crawl_id", "item_id", "kind", "fetched_at", "capture_id", F.explode(objs).alias("c")) \
-        .filter(F.col("c.is_object"))
+    names = "array(" + ", ".join(lit(n) for n in CONTAINERS) + ")"
+    objs = (f"transform(containers, (lv_c, lv_i) -> struct(get({names}, lv_i) AS container, "
+            f"{is_object_cheap('lv_c')} AS is_object, {raw_content('lv_c')} AS raw))")
+    rows = with_containers(detail_docs(t)).selectExpr("crawl_id", "item_id", "kind", "fetched_at", "capture_id",
+                                                      f"explode({objs}) AS c").filter("c.is_object")
     rows = rows.select("crawl_id", "item_id", "kind", "fetched_at", "capture_id", F.col("c.container").alias("container"),
                        markup_udfs.html_text_guarded(F.col("c.raw")).alias("content"))
-    kind_rank = F.when(F.col("kind") == "detail_json", 0).otherwise(1)
-    one = rows.groupBy("crawl_id", "item_id", "container").agg(
-        F.min_by("content", F.struct(kind_rank, "fetched_at", "capture_id")).alias("content"))
-    return one
+    return rows.groupBy("crawl_id", "item_id", "container").agg(
+        F.expr(f"min_by(content, struct({KIND_RANK}, fetched_at, capture_id))").alias("content"))
 
 
 def detail_fallback(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     """Body per (crawl_id, item_id): from the detail JSON when it yields one, else from the
     embedded state of the detail HTML page; source_kind says which (json, html or NULL)."""
-    details = t.captures.filter((F.col("source") == ARTICLES) & F.col("kind").isin("detail_json", "detail_html")) \
-        .select("crawl_id", "item_id").filter(F.col("item_id").isNotNull()).distinct()
+    details = t.captures.filter(DETAIL_KINDS_SQL).filter("item_id IS NOT NULL").select("crawl_id", "item_id")
     if ids is not None:
         details = details.join(ids, ["crawl_id", "item_id"], "left_semi")
-    bodies = located(detail_docs(t, ids)).filter(F.coalesce(F.length("body") > 0, F.lit(False)))
-    kind_rank = F.when(F.col("kind") == "detail_json", 0).otherwise(1)
+    details = details.distinct()
+    bodies = located(detail_docs(t, ids)).filter("coalesce(length(body) > 0, false)")
     best = bodies.groupBy("crawl_id", "item_id").agg(
-        F.min_by(F.struct("body", "kind"), F.struct(kind_rank, "fetched_at", "capture_id")).alias("b"))
+        F.expr(f"min_by(struct(body, kind), struct({KIND_RANK}, fetched_at, capture_id))").alias("b"))
     out = details.join(best, ["crawl_id", "item_id"], "left")
-    return out.select("crawl_id", "item_id", F.col("b.body").alias("body"),
-                      F.when(F.col("b.kind") == "detail_json", F.lit("json"))
-                      .when(F.col("b.kind") == "detail_html", F.lit("html")).alias("source_kind"))
+    return out.selectExpr("crawl_id", "item_id", "b.body AS body",
+                          "CASE b.kind WHEN 'detail_json' THEN 'json' WHEN 'detail_html' THEN 'html' END AS source_kind")

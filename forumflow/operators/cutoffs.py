@@ -12,7 +12,7 @@ page``, so K can come from the feed table rather than a fixed frame.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PAGE_KEYS = ["crawl_id", "feed", "page"]
@@ -21,40 +21,45 @@ PAGE_KEYS = ["crawl_id", "feed", "page"]
 def page_stats(items: DataFrame) -> DataFrame:
     """Per listing page: raw rows (n_rows, 0 for an empty page) and matching rows (hits)."""
     return items.groupBy("crawl_id", "source", "feed", "feed_ord", "page").agg(
-        F.count("pos").alias("n_rows"),
-        F.count_if(F.col("hit")).alias("hits"))
+        F.expr("count(pos)").alias("n_rows"), F.expr("count_if(hit)").alias("hits"))
 
 
-def streak_stop(pages: DataFrame, breaks: Column, k: Column, name: str) -> DataFrame:
+def streak_stop(pages: DataFrame, breaks: str, k: str, name: str) -> DataFrame:
     """First page per (crawl_id, feed) ending a run of ``k`` consecutive non-breaking pages."""
-    order = Window.partitionBy("crawl_id", "feed").orderBy("page")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    idx = F.row_number().over(order)
-    marked = pages.select("crawl_id", "feed", "page", k.alias("k"), idx.alias("idx"),
-                          F.when(breaks, idx).alias("break_idx"))
-    streaks = marked.select("crawl_id", "feed", "page", "k",
-                            (F.col("idx") - F.coalesce(F.max("break_idx").over(running), F.lit(0))).alias("streak"))
+    w = "PARTITION BY crawl_id, feed ORDER BY page"
+    marked = pages.selectExpr("crawl_id", "feed", "page", f"{k} AS k", f"row_number() OVER ({w}) AS idx",
+                              f"{breaks} AS breaks")
+    streaks = marked.selectExpr(
+        "crawl_id", "feed", "page", "k",
+        f"idx - coalesce(max(CASE WHEN breaks THEN idx END) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND "
+        f"CURRENT ROW), 0) AS streak")
     return streaks.groupBy("crawl_id", "feed").agg(
-        F.min(F.when(F.col("streak") >= F.col("k"), F.col("page"))).alias(name),
-        F.first("k", ignorenulls=True).alias("k"))
+        F.expr("min(CASE WHEN streak >= k THEN page END)").alias(name), F.expr("first(k, true)").alias("k"))
 
 
 def zero_hit_stop(stats: DataFrame, feeds: DataFrame) -> DataFrame:
     """zero_hit_cutoff: (crawl_id, feed, stop_page, k) with K = feeds.stop_after."""
     with_k = stats.join(feeds.select("feed", "stop_after"), "feed")
-    return streak_stop(with_k, F.col("hits") > 0, F.col("stop_after"), "stop_page") \
-        .select("crawl_id", "feed", "stop_page", F.col("k").cast("int").alias("k"))
+    return streak_stop(with_k, "hits > 0", "stop_after", "stop_page") \
+        .selectExpr("crawl_id", "feed", "stop_page", "CAST(k AS INT) AS k")
 
 
 def empty_page_stop(stats: DataFrame, feeds: DataFrame) -> DataFrame:
     """empty_page_cutoff: (crawl_id, feed, empty_stop_page, stop_page); stop_page is the
     earlier of the empty-page stop and the zero-hit stop."""
-    with_k = stats.join(feeds.select("feed", "empty_stop"), "feed")
-    empty = streak_stop(with_k, F.col("n_rows") > 0, F.col("empty_stop"), "empty_stop_page").drop("k")
-    zero = zero_hit_stop(stats, feeds).drop("k")
-    both = zero.join(empty, ["crawl_id", "feed"], "full")
-    return both.select("crawl_id", "feed", "empty_stop_page",
-                       F.least("empty_stop_page", "stop_page").alias("stop_page"))
+    with_k = stats.join(feeds.select("feed", "stop_after", "empty_stop"), "feed")
+    w = "PARTITION BY crawl_id, feed ORDER BY page"
+    running = f"{w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    marked = with_k.selectExpr("crawl_id", "feed", "page", "stop_after", "empty_stop", "hits", "n_rows",
+                               f"row_number() OVER ({w}) AS idx")
+    streaks = marked.selectExpr(
+        "crawl_id", "feed", "page", "stop_after", "empty_stop",
+        f"idx - coalesce(max(CASE WHEN hits > 0 THEN idx END) OVER ({running}), 0) AS zero_streak",
+        f"idx - coalesce(max(CASE WHEN n_rows > 0 THEN idx END) OVER ({running}), 0) AS empty_streak")
+    stops = streaks.groupBy("crawl_id", "feed").agg(
+        F.expr("min(CASE WHEN zero_streak >= stop_after THEN page END)").alias("zero_stop"),
+        F.expr("min(CASE WHEN empty_streak >= empty_stop THEN page END)").alias("empty_stop_page"))
+    return stops.selectExpr("crawl_id", "feed", "empty_stop_page", "least(empty_stop_page, zero_stop) AS stop_page")
 
 
 def feed_stops(stats: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -65,4 +70,4 @@ def feed_stops(stats: DataFrame, feeds: DataFrame) -> DataFrame:
 def apply_cut(items: DataFrame, stops: DataFrame) -> DataFrame:
     """Drop items on pages after their feed's stop page."""
     joined = items.join(stops, ["crawl_id", "feed"], "left")
-    return joined.filter(F.col("stop_page").isNull() | (F.col("page") <= F.col("stop_page"))).drop("stop_page")
+    return joined.filter("stop_page IS NULL OR page <= stop_page").drop("stop_page")

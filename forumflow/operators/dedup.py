@@ -17,6 +17,6 @@ ORDER = ["feed_ord", "page", "pos"]
 def first_wins(df: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
     order = order or ORDER
     rest = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(
-        F.min_by(F.struct(*rest), F.struct(*order)).alias("_first"))
-    return picked.select(*keys, *[F.col("_first")[c].alias(c) for c in rest])
+    fields = ", ".join(f"`{c}`" for c in rest)
+    picked = df.groupBy(*keys).agg(F.expr(f"min_by(struct({fields}), struct({', '.join(order)}))").alias("_first"))
+    return picked.selectExpr(*keys, *[f"_first.`{c}` AS `{c}`" for c in rest])

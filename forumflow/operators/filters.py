@@ -1,10 +1,10 @@
-"""Crawl parameters and the row filters of the collect jobs."""
+"""Crawl parameters and the row filters of the collect jobs (SQL predicates)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from forumflow.functions.sql import case, lit, named
 from forumflow.functions.text import bound_date, infer_year, normalize_date
 from forumflow.profiles import ARTICLES, BOARD, POSTS, QUESTIONS
 
@@ -19,48 +19,44 @@ def crawl_parameters(crawls: DataFrame) -> DataFrame:
     '.' and '/' allowed), never swapped, a malformed one invalidates the crawl. Year mode:
     no bounds, valid when a target year is given.
     """
-    source, mode = F.col("source"), F.col("mode")
-    closed_start, closed_end = normalize_date(F.col("start_text")), normalize_date(F.col("end_text"))
-    open_start, open_end = bound_date(F.col("start_text")), bound_date(F.col("end_text"))
-    is_year = mode == "year"
-    is_open = source.isin(QUESTIONS, POSTS) & ~is_year
-    is_closed = source.isin(ARTICLES, BOARD) & ~is_year
-    swapped = F.coalesce(closed_start > closed_end, F.lit(False))
-    start = (F.when(is_open, open_start["date"])
-             .when(is_closed, F.when(swapped, closed_end).otherwise(closed_start)))
-    end = (F.when(is_open, open_end["date"])
-           .when(is_closed, F.when(swapped, closed_start).otherwise(closed_end)))
-    valid = (F.when(is_year, F.col("target_year").isNotNull())
-             .when(is_open, ~open_start["malformed"] & ~open_end["malformed"])
-             .when(is_closed, closed_start.isNotNull() & closed_end.isNotNull())
-             .otherwise(F.lit(False)))
-    return crawls.select("crawl_id", "source", "mode", start.alias("start_date"), end.alias("end_date"),
-                         (is_closed & swapped).alias("swapped"), valid.alias("valid"),
-                         "target_year", "as_of", "max_pages", "with_detail", "started_at", "resumed_at",
-                         "start_text", "end_text")
-
-
-def date_hit(post_date: Column) -> Column:
+    closed_start, closed_end = normalize_date("start_text"), normalize_date("end_text")
+    (open_start, start_bad), (open_end, end_bad) = bound_date("start_text"), bound_date("end_text")
+    is_year = "(mode = 'year')"
+    is_open = f"(source IN ({lit(QUESTIONS)}, {lit(POSTS)}) AND NOT {is_year})"
+    is_closed = f"(source IN ({lit(ARTICLES)}, {lit(BOARD)}) AND NOT {is_year})"
+    swapped = f"coalesce({closed_start} > {closed_end}, false)"
+    start = case((is_open, open_start), (is_closed, case((swapped, closed_end), otherwise=closed_start)))
+    end = case((is_open, open_end), (is_closed, case((swapped, closed_start), otherwise=closed_end)))
+    valid = case((is_year, "target_year IS NOT NULL"),
+                 (is_open, f"NOT {start_bad} AND NOT {end_bad}"),
+                 (is_closed, f"{closed_start} IS NOT NULL AND {closed_end} IS NOT NULL"),
+                 otherwise="false")
+    return crawls.selectExpr("crawl_id", "source", "mode",
+                             *named(start_date=start, end_date=end, swapped=f"({is_closed} AND {swapped})",
+                                    valid=valid),
+                             "target_year", "as_of", "max_pages", "with_detail", "started_at", "resumed_at",
+                             "start_text", "end_text")
+
+
+def date_hit(post_date: str) -> str:
     """Range filter on a joined parameter row: valid crawl, dated row, within optional bounds.
 
     Covers both the closed (bounds always present) and the open form of the range.
     """
-    return (F.col("valid") & post_date.isNotNull()
-            & (F.col("start_date").isNull() | (post_date >= F.col("start_date")))
-            & (F.col("end_date").isNull() | (post_date <= F.col("end_date"))))
+    return (f"coalesce(valid AND {post_date} IS NOT NULL AND (start_date IS NULL OR {post_date} >= start_date) "
+            f"AND (end_date IS NULL OR {post_date} <= end_date), false)")
 
 
-def year_hit(date_text: Column) -> Column:
+def year_hit(date_text: str) -> str:
     """Year filter: the inferred year (first 20YY, else as-of year for relative dates) is the target."""
-    return F.coalesce(infer_year(date_text, F.col("as_of")) == F.col("target_year"), F.lit(False))
+    return f"coalesce({infer_year(date_text, 'as_of')} = target_year, false)"
 
 
-def row_hit(post_date: Column, date_text: Column) -> Column:
+def row_hit(post_date: str, date_text: str) -> str:
     """The profile's item filter on dates: year filter in year mode, range filter otherwise."""
-    return F.coalesce(F.when(F.col("mode") == "year", F.col("valid") & year_hit(date_text))
-                      .otherwise(date_hit(post_date)), F.lit(False))
+    return f"coalesce({case(('mode = ' + lit('year'), f'valid AND {year_hit(date_text)}'), otherwise=date_hit(post_date))}, false)"
 
 
-def keyed(with_detail: Column, document_srl: Column) -> Column:
+def keyed(with_detail: str = "with_detail", document_srl: str = "document_srl") -> str:
     """filter_keyed: with details wanted, rows need a document id; otherwise all stay."""
-    return ~F.coalesce(with_detail, F.lit(False)) | document_srl.isNotNull()
+    return f"(NOT coalesce({with_detail}, false) OR {document_srl} IS NOT NULL)"

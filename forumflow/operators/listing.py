@@ -8,21 +8,25 @@ parts, which are then expanded the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumflow.functions import markup_udfs
-from forumflow.functions.json_values import field, parsed_json, vtype
-from forumflow.profiles import ARTICLES, BOARD, BOARD_ABSURD_PAGES, BOARD_FALLBACK_PAGES, JSON_LIST_SOURCES
+from forumflow.functions.json_values import NUMERIC, field, parsed_json, vtype
+from forumflow.functions.sql import case, lit
+from forumflow.profiles import ARTICLES, BOARD, BOARD_ABSURD_PAGES, BOARD_FALLBACK_PAGES, JSON_LIST_SOURCES, \
+    POSTS, QUESTIONS
 from forumflow.sources.attempts import effective_ok, resolve_attempts
 from forumflow.sources.tables import Tables
 
-_NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|DOUBLE|FLOAT)"
+ITEMS_ARRAY = case((f"source = {lit(ARTICLES)}", "try_variant_get(doc, '$.content', 'array<variant>')"),
+                   otherwise="try_variant_get(doc, '$.results', 'array<variant>')")
 
 
 def list_pages(t: Tables, sources: tuple[str, ...]) -> DataFrame:
     """Effective ok listing responses of the given profiles."""
-    return effective_ok(t.captures, t.feeds, (F.col("kind") == "list") & F.col("source").isin(*sources))
+    return effective_ok(t.captures, t.feeds,
+                        f"kind = 'list' AND source IN ({', '.join(lit(s) for s in sources)})")
 
 
 def json_items(pages: DataFrame) -> DataFrame:
@@ -31,30 +35,23 @@ def json_items(pages: DataFrame) -> DataFrame:
     ``pos`` is the 0-based array index and ``item`` the element (VARIANT). A page whose
     array is null, missing, empty or not an array gives one row with pos and item NULL.
     """
-    items = F.when(F.col("source") == ARTICLES, F.try_variant_get("doc", "$.content", "array<variant>")) \
-        .otherwise(F.try_variant_get("doc", "$.results", "array<variant>"))
-    return pages.select("crawl_id", "source", "feed", "feed_ord", "page", "url", "fetched_at",
-                        F.posexplode_outer(items).alias("pos", "item"))
+    return pages.selectExpr("crawl_id", "source", "feed", "feed_ord", "page", "url", "fetched_at",
+                            f"posexplode_outer({ITEMS_ARRAY}) AS (pos, item)")
 
 
 def explode_json_listing(t: Tables) -> DataFrame:
     items = json_items(list_pages(t, JSON_LIST_SOURCES))
-    return items.select("crawl_id", "source", "feed", "feed_ord", "page", "pos",
-                        F.to_json("item").alias("item"))
-
-
-def _list_url(template: Column, page: Column, feed: Column) -> Column:
-    return F.replace(F.replace(template, F.lit("{page}"), page.cast("string")), F.lit("{feed}"), feed)
+    return items.selectExpr("crawl_id", "source", "feed", "feed_ord", "page", "pos", "to_json(item) AS item")
 
 
 def _plan_rows(first_pages: DataFrame, feeds: DataFrame, first: int) -> DataFrame:
     """Expand (crawl_id, feed, n_pages) into one row per page first..first+n-1 with its URL."""
-    templates = feeds.select("feed", "list_url")
-    with_n = first_pages.filter(F.col("n_pages") > 0).join(templates, "feed")
-    pages = with_n.select("crawl_id", "feed", "n_pages", "list_url",
-                          F.explode(F.sequence(F.lit(first), F.col("n_pages") + F.lit(first - 1))).alias("page"))
-    return pages.select("crawl_id", "feed", "page", _list_url(F.col("list_url"), F.col("page"), F.col("feed"))
-                        .alias("url"), F.col("n_pages").cast("int").alias("n_pages"))
+    with_n = first_pages.filter("n_pages > 0").join(feeds.select("feed", "list_url"), "feed")
+    pages = with_n.selectExpr("crawl_id", "feed", "n_pages", "list_url",
+                              f"explode(sequence({first}, n_pages + {first - 1})) AS page")
+    return pages.selectExpr("crawl_id", "feed", "page",
+                            "replace(replace(list_url, '{page}', CAST(page AS STRING)), '{feed}', feed) AS url",
+                            "CAST(n_pages AS INT) AS n_pages")
 
 
 def count_plan(pages: DataFrame) -> DataFrame:
@@ -63,26 +60,23 @@ def count_plan(pages: DataFrame) -> DataFrame:
     count is page 1's top-level count (missing or null is 0); size is the length of its
     results, or 1 if results is empty or missing.
     """
-    first = pages.filter(F.col("page") == 1)
-    count = F.when(vtype(field(F.col("doc"), "$.count")).rlike(_NUMERIC),
-                   F.try_variant_get("doc", "$.count", "double"))
-    size = F.greatest(F.coalesce(F.size(F.try_variant_get("doc", "$.results", "array<variant>")), F.lit(0)),
-                      F.lit(1))
-    n = F.ceil(F.coalesce(count, F.lit(0.0)) / size)
-    return first.groupBy("crawl_id", "feed").agg(F.max(n).cast("int").alias("n_pages"))
+    count = case((f"{vtype(field('doc', '$.count'))} RLIKE {lit(NUMERIC)}",
+                  "try_variant_get(doc, '$.count', 'double')"))
+    size = "greatest(coalesce(size(try_variant_get(doc, '$.results', 'array<variant>')), 0), 1)"
+    return pages.filter("page = 1").groupBy("crawl_id", "feed").agg(
+        F.expr(f"CAST(max(ceil(coalesce({count}, 0D) / {size})) AS INT)").alias("n_pages"))
 
 
 def page_plan_count(t: Tables) -> DataFrame:
-    from forumflow.profiles import POSTS, QUESTIONS
     return _plan_rows(count_plan(list_pages(t, (QUESTIONS, POSTS))), t.feeds, 1)
 
 
 def total_plan(pages: DataFrame) -> DataFrame:
     """Page count of article categories: totalPages of page 0 (numbers only, truncated)."""
-    first = pages.filter(F.col("page") == 0)
-    total = F.when(vtype(field(F.col("doc"), "$.totalPages")).rlike(_NUMERIC),
-                   F.try_variant_get("doc", "$.totalPages", "bigint"))
-    return first.groupBy("crawl_id", "feed").agg(F.max(total).cast("int").alias("n_pages"))
+    total = case((f"{vtype(field('doc', '$.totalPages'))} RLIKE {lit(NUMERIC)}",
+                  "try_variant_get(doc, '$.totalPages', 'bigint')"))
+    return pages.filter("page = 0").groupBy("crawl_id", "feed").agg(
+        F.expr(f"CAST(max({total}) AS INT)").alias("n_pages"))
 
 
 def page_plan_total(t: Tables) -> DataFrame:
@@ -95,39 +89,36 @@ def links_plan(t: Tables, parsed_pages: DataFrame) -> DataFrame:
     Every board crawl gets a row: a page 1 that is not ok, shows no such link, or links
     to 5000 or more counts as the fallback.
     """
-    first = parsed_pages.filter(F.col("page") == 1).groupBy("crawl_id", "feed") \
-        .agg(F.max("max_page_link").alias("max_link"))
-    crawl_feeds = t.crawls.filter(F.col("source") == BOARD).select("crawl_id", "source") \
+    first = parsed_pages.filter("page = 1").groupBy("crawl_id", "feed").agg(F.max("max_page_link").alias("max_link"))
+    crawl_feeds = t.crawls.filter(f"source = {lit(BOARD)}").select("crawl_id", "source") \
         .join(t.feeds.select("source", "feed"), "source")
-    n = F.when(F.col("max_link").isNotNull() & (F.col("max_link") < BOARD_ABSURD_PAGES), F.col("max_link")) \
-        .otherwise(F.lit(BOARD_FALLBACK_PAGES))
-    return crawl_feeds.join(first, ["crawl_id", "feed"], "left") \
-        .select("crawl_id", "feed", n.cast("int").alias("n_pages"))
+    n = case((f"max_link IS NOT NULL AND max_link < {BOARD_ABSURD_PAGES}", "max_link"),
+             otherwise=str(BOARD_FALLBACK_PAGES))
+    return crawl_feeds.join(first, ["crawl_id", "feed"], "left").selectExpr("crawl_id", "feed",
+                                                                          f"CAST({n} AS INT) AS n_pages")
 
 
 def page_plan_links(t: Tables) -> DataFrame:
-    first_pages = board_pages_of(t, page=1)
-    return links_plan(t, first_pages)
+    return links_plan(t, board_pages_of(t, page=1))
 
 
 def board_pages_of(t: Tables, page: int | None = None) -> DataFrame:
-    """Parsed board listing pages, optionally only one page number (parsed pages only)."""
+    """Effective ok board listing pages with their parsed rows (one UDF call per page)."""
     pages = list_pages(t, (BOARD,))
     if page is not None:
-        pages = pages.filter(F.col("page") == page)
+        pages = pages.filter(f"page = {int(page)}")
     parsed = pages.withColumn("parsed", markup_udfs.board_listing(F.col("body")))
-    return parsed.select("crawl_id", "source", "feed", "feed_ord", "page", "url", "capture_id", "fetched_at",
-                         F.col("parsed.has_table").alias("has_table"),
-                         F.col("parsed.max_page_link").alias("max_page_link"),
-                         F.col("parsed.rows").alias("rows"))
+    return parsed.selectExpr("crawl_id", "source", "feed", "feed_ord", "page", "url", "capture_id", "fetched_at",
+                             "parsed.has_table AS has_table", "parsed.max_page_link AS max_page_link",
+                             "parsed.rows AS rows")
 
 
 def board_rows(parsed_pages: DataFrame) -> DataFrame:
     """One row per tbody row of a parsed board page; a page without rows keeps one row
     with pos NULL."""
-    exploded = parsed_pages.select("crawl_id", "source", "feed", "feed_ord", "page", "url", "fetched_at",
-                                   F.posexplode_outer("rows").alias("pos", "row"))
-    return exploded.select("crawl_id", "source", "feed", "feed_ord", "page", "url", "fetched_at", "pos", "row.*")
+    exploded = parsed_pages.selectExpr("crawl_id", "source", "feed", "feed_ord", "page", "url", "fetched_at",
+                                       "posexplode_outer(rows) AS (pos, row)")
+    return exploded.selectExpr("crawl_id", "source", "feed", "feed_ord", "page", "url", "fetched_at", "pos", "row.*")
 
 
 def explode_html_listing(t: Tables) -> DataFrame:
@@ -136,46 +127,38 @@ def explode_html_listing(t: Tables) -> DataFrame:
                        "time_title", "views_text")
 
 
-_BUILD_ID = r'"buildId"\s*:\s*"([^"]+)"'
+BUILD_ID = r'"buildId"\s*:\s*"([^"]+)"'
 
 
 def extract_build_id(t: Tables) -> DataFrame:
     """Site build id per articles crawl, from its earliest home page that holds one."""
-    homes = t.captures.filter((F.col("source") == ARTICLES) & (F.col("kind") == "home") & (F.col("status") == 200))
-    found = homes.select("crawl_id", "capture_id", "fetched_at",
-                         F.nullif(F.regexp_extract("body", _BUILD_ID, 1), F.lit("")).alias("build_id"))
-    return found.filter(F.col("build_id").isNotNull()).groupBy("crawl_id").agg(
-        F.min_by("build_id", F.struct("fetched_at", "capture_id")).alias("build_id"))
+    homes = t.captures.filter(f"source = {lit(ARTICLES)} AND kind = 'home' AND status = 200")
+    found = homes.selectExpr("crawl_id", "capture_id", "fetched_at",
+                             f"nullif(regexp_extract(body, {lit(BUILD_ID)}, 1), '') AS build_id")
+    return found.filter("build_id IS NOT NULL").groupBy("crawl_id").agg(
+        F.expr("min_by(build_id, struct(fetched_at, capture_id))").alias("build_id"))
 
 
-_NEXT_DATA = r"""(?is)<script\b[^>]*?\bid\s*=\s*["']?__NEXT_DATA__(?:["'\s>/]|$)[^>]*>(.*?)</script"""
+NEXT_DATA = r"""(?is)<script\b[^>]*?\bid\s*=\s*["']?__NEXT_DATA__(?:["'\s>/]|$)[^>]*>(.*?)</script"""
 
 
-def embedded_state(body: Column) -> Column:
+def embedded_state(body: str = "body") -> str:
     """Parsed JSON held by a page's first __NEXT_DATA__ script; NULL when absent or invalid."""
-    text = F.regexp_extract(body, _NEXT_DATA, 1)
-    has_script = body.rlike(_NEXT_DATA)
-    return F.when(has_script, parsed_json(text))
-
-
-def article_html_states(t: Tables) -> DataFrame:
-    pages = effective_ok(t.captures, t.feeds, (F.col("source") == ARTICLES) & (F.col("kind") == "detail_html"))
-    states = pages.select("crawl_id", "item_id", "url", "fetched_at", "capture_id",
-                          embedded_state(F.col("body")).alias("state"))
-    return states.filter(F.col("state").isNotNull())
+    text = f"regexp_extract({body}, {lit(NEXT_DATA)}, 1)"
+    return case((f"{body} RLIKE {lit(NEXT_DATA)}", parsed_json(text)))
 
 
 def extract_embedded_json(t: Tables) -> DataFrame:
-    states = article_html_states(t)
+    pages = effective_ok(t.captures, t.feeds, f"source = {lit(ARTICLES)} AND kind = 'detail_html'")
+    states = pages.selectExpr("crawl_id", "item_id", "fetched_at", "capture_id", f"{embedded_state()} AS state") \
+        .filter("state IS NOT NULL")
     one = states.groupBy("crawl_id", "item_id").agg(
-        F.min_by(F.to_json("state"), F.struct("fetched_at", "capture_id")).alias("state"))
-    state = F.try_parse_json("state")
-    return one.select("crawl_id", "item_id", "state",
-                      F.coalesce(vtype(field(state, "$.props.pageProps")).startswith("OBJECT"), F.lit(False))
-                      .alias("has_props"))
+        F.expr("min_by(to_json(state), struct(fetched_at, capture_id))").alias("state"))
+    return one.selectExpr("crawl_id", "item_id", "state",
+                          f"coalesce(startswith({vtype(field('try_parse_json(state)', '$.props.pageProps'))}, "
+                          f"'OBJECT'), false) AS has_props")
 
 
 def list_outcomes(t: Tables) -> DataFrame:
     """Outcomes of listing URLs (for page coverage)."""
-    r = resolve_attempts(t.captures.filter(F.col("kind") == "list"), t.feeds)
-    return r
+    return resolve_attempts(t.captures.filter("kind = 'list'"), t.feeds)

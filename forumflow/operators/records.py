@@ -1,162 +1,151 @@
-"""Typed records from listing items and detail pages, one function per profile."""
+"""Typed records from listing items and detail pages, as SQL select lists per profile."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumflow.functions import markup_udfs
-from forumflow.functions.json_values import (article_id_text, as_string, decode_author, field, id_text,
-                                             is_object, number_counter, plain_counter)
-from forumflow.functions.text import (board_document_srl, board_post_url, digits_counter, normalize_date,
-                                      strip, strip_text, wall_date)
+from forumflow.functions.json_values import (article_id_text, as_string, decode_author, field, id_text, is_object,
+                                             number_counter, plain_counter)
+from forumflow.functions.sql import all_of, any_of, case, lit, named
+from forumflow.functions.text import (board_document_srl, board_post_url, digits_counter, normalize_date, strip,
+                                      strip_text, wall_date)
 from forumflow.profiles import ARTICLE_URL_PREFIX, BOARD_SKIP_ROW_CLASSES, COUNTER_LABELS
 
-ITEM_KEYS = ["crawl_id", "source", "feed", "feed_ord", "page", "pos"]
 
-
-def article_id(item: Column) -> Column:
+def article_id(item: str = "item") -> str:
     """Article id as stripped text; NULL when it is not all ASCII digits (-1, 1.0, tmp-12)."""
     aid = strip(article_id_text(field(item, "$.id")))
-    return F.when(aid.rlike(r"^[0-9]+$"), aid)
+    return case((f"{aid} RLIKE '^[0-9]+$'", aid))
 
 
-def article_fields(item: Column, aid: Column) -> list[Column]:
+def article_fields(item: str = "item", aid: str = "article_id") -> list[str]:
+    """Article columns; ``aid`` names a column (or expression) holding the article id."""
     created = as_string(item, "$.dateCreated")
-    return [
-        aid.alias("article_id"),
-        strip_text(as_string(item, "$.title")).alias("title"),
-        F.concat(F.lit(ARTICLE_URL_PREFIX), aid).alias("url"),
-        F.when(is_object(field(item, "$.category")), as_string(item, "$.category.defaultLabel")).alias("category"),
-        F.when(is_object(field(item, "$.displayAuthor")), as_string(item, "$.displayAuthor.nickname"))
-        .alias("author"),
-        strip(created).alias("created_at"),
-        normalize_date(created).alias("post_date"),
-        plain_counter(field(item, "$.viewCount")).alias("views"),
-        plain_counter(field(item, "$.assentCount")).alias("assent"),
-        plain_counter(field(item, "$.dissentCount")).alias("dissent"),
-        plain_counter(field(item, "$.noteCount")).alias("comments"),
-    ]
-
-
-def question_fields(item: Column) -> list[Column]:
+    return named(
+        title=strip_text(as_string(item, "$.title")),
+        url=f"concat({lit(ARTICLE_URL_PREFIX)}, {aid})",
+        category=case((is_object(field(item, "$.category")), as_string(item, "$.category.defaultLabel"))),
+        author=case((is_object(field(item, "$.displayAuthor")), as_string(item, "$.displayAuthor.nickname"))),
+        created_at=strip(created),
+        post_date=normalize_date(created),
+        views=plain_counter(field(item, "$.viewCount")),
+        assent=plain_counter(field(item, "$.assentCount")),
+        dissent=plain_counter(field(item, "$.dissentCount")),
+        comments=plain_counter(field(item, "$.noteCount")),
+    )
+
+
+def question_fields(item: str = "item") -> list[str]:
     created = as_string(item, "$.createdat")
-    return [
-        id_text(field(item, "$.id")).alias("id"),
-        strip_text(as_string(item, "$.title")).alias("title"),
-        strip_text(as_string(item, "$.description")).alias("description"),
-        strip_text(as_string(item, "$.author_name")).alias("author"),
-        strip_text(as_string(item, "$.author_headline")).alias("author_headline"),
-        number_counter(field(item, "$.answer_count")).alias("answer_count"),
-        number_counter(field(item, "$.like_count")).alias("like_count"),
-        number_counter(field(item, "$.view_count")).alias("view_count"),
-        strip(created).alias("created_at"),
-        wall_date(created).alias("post_date"),
-    ]
-
-
-def post_fields(item: Column) -> list[Column]:
-    """Post columns; ``post_description`` adds the HTML fallback for blank descriptions."""
+    return named(
+        id=id_text(field(item, "$.id")),
+        title=strip_text(as_string(item, "$.title")),
+        description=strip_text(as_string(item, "$.description")),
+        author=strip_text(as_string(item, "$.author_name")),
+        author_headline=strip_text(as_string(item, "$.author_headline")),
+        answer_count=number_counter(field(item, "$.answer_count")),
+        like_count=number_counter(field(item, "$.like_count")),
+        view_count=number_counter(field(item, "$.view_count")),
+        created_at=strip(created),
+        post_date=wall_date(created),
+    )
+
+
+def post_fields(item: str = "item") -> list[str]:
+    """Post columns; the description's HTML fallback is added by ``with_post_description``."""
     created = as_string(item, "$.createdat")
-    author = decode_author(field(item, "$.author"))
-    return [
-        id_text(field(item, "$.id")).alias("id"),
-        strip_text(as_string(item, "$.title")).alias("title"),
-        strip_text(as_string(item, "$.description")).alias("description"),
-        author["name"].alias("author"),
-        author["headline"].alias("author_headline"),
-        number_counter(field(item, "$.comment_count")).alias("comment_count"),
-        number_counter(field(item, "$.like_count")).alias("like_count"),
-        number_counter(field(item, "$.view_count")).alias("view_count"),
-        number_counter(field(item, "$.save_count")).alias("save_count"),
-        strip(created).alias("created_at"),
-        wall_date(created).alias("post_date"),
-    ]
-
-
-def post_description(item: Column) -> Column:
-    """Post description stripped; when blank, the text of descriptionhtml (only those rows
-    reach the HTML UDF)."""
-    description = strip_text(as_string(item, "$.description"))
-    fallback = markup_udfs.html_text(F.when(description.isNull(), as_string(item, "$.descriptionhtml")))
-    return F.coalesce(description, strip_text(fallback))
-
-
-def board_row_kept() -> Column:
-    """filter_board_rows: not a notice or header row, has a title link with a title of 2+ characters."""
-    klass = F.coalesce(F.col("row_class"), F.lit(""))
-    skip = F.lit(False)
-    for name in BOARD_SKIP_ROW_CLASSES:
-        skip = skip | (F.instr(klass, name) > 0)
-    return (F.col("pos").isNotNull() & ~skip & F.coalesce(F.col("has_title_cell"), F.lit(False))
-            & F.coalesce(F.col("has_link"), F.lit(False)) & (F.length(F.col("link_text")) >= 2))
-
-
-def board_date_text() -> Column:
-    """td.time text, followed by a space and its title attribute when that is exactly HH:MM."""
-    return (F.when(F.col("time_text").isNull(), F.lit(None).cast("string"))
-            .when(F.col("time_title").rlike(r"^[0-9]{2}:[0-9]{2}$"),
-                  F.concat(F.col("time_text"), F.lit(" "), F.col("time_title")))
-            .otherwise(F.col("time_text")))
-
-
-def board_row_fields() -> list[Column]:
-    srl = board_document_srl(F.col("link_href"), F.col("link_viewer"))
-    return [
-        srl.alias("document_srl"),
-        F.col("link_text").alias("title"),
-        board_post_url(srl, F.col("link_href")).alias("url"),
-        F.col("cate_text").alias("category"),
-        board_date_text().alias("date"),
-        digits_counter(F.col("views_text")).alias("views"),
-        digits_counter(F.col("reply_text")).alias("comments"),
-    ]
-
-
-def _label_kind(label: Column) -> Column:
-    out = None
-    for word, name in COUNTER_LABELS:
-        cond = F.instr(label, word) > 0
-        out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
-    return out
-
-
-def labelled_counters(spans: Column, votes: Column) -> dict[str, Column]:
+    name, headline = decode_author(field(item, "$.author"))
+    return named(
+        id=id_text(field(item, "$.id")),
+        title=strip_text(as_string(item, "$.title")),
+        description=strip_text(as_string(item, "$.description")),
+        author=name,
+        author_headline=headline,
+        comment_count=number_counter(field(item, "$.comment_count")),
+        like_count=number_counter(field(item, "$.like_count")),
+        view_count=number_counter(field(item, "$.view_count")),
+        save_count=number_counter(field(item, "$.save_count")),
+        created_at=strip(created),
+        post_date=wall_date(created),
+    )
+
+
+def with_post_description(df: DataFrame, item: str = "item") -> DataFrame:
+    """Fill a blank ``description`` with the text of descriptionhtml; only rows with a
+    blank description hand their HTML to the UDF."""
+    html = F.expr(case(("description IS NULL", as_string(item, "$.descriptionhtml"))))
+    with_html = df.withColumn("_html_text", markup_udfs.html_text(html))
+    return with_html.selectExpr(*[c for c in df.columns if c != "description"],
+                                f"coalesce(description, {strip_text('_html_text')}) AS description") \
+        .select(*df.columns)
+
+
+BOARD_ROW_KEPT = all_of(
+    "pos IS NOT NULL",
+    "NOT " + any_of(*[f"instr(coalesce(row_class, ''), {lit(n)}) > 0" for n in BOARD_SKIP_ROW_CLASSES]),
+    "coalesce(has_title_cell, false)", "coalesce(has_link, false)", "length(link_text) >= 2")
+
+BOARD_DATE_TEXT = case(("time_text IS NULL", "CAST(NULL AS STRING)"),
+                       ("time_title RLIKE '^[0-9]{2}:[0-9]{2}$'", "concat(time_text, ' ', time_title)"),
+                       otherwise="time_text")
+
+
+def board_row_fields() -> list[str]:
+    """Board record columns from a listing row's raw parts (title link, cells)."""
+    srl = board_document_srl("link_href", "link_viewer")
+    return named(
+        document_srl=srl,
+        title="link_text",
+        url=board_post_url(srl, "link_href"),
+        category="cate_text",
+        date=BOARD_DATE_TEXT,
+        views=digits_counter("views_text"),
+        comments=digits_counter("reply_text"),
+    )
+
+
+def _label_kind(label: str) -> str:
+    return case(*[(f"instr({label}, {lit(word)}) > 0", lit(name)) for word, name in COUNTER_LABELS])
+
+
+def labelled_counters(spans: str, votes: str) -> dict[str, str]:
     """pivot_labelled_counters: the last span of each label kind gives its counter (even
     when empty); when assent and dissent are both empty, the vote buttons give them."""
-    def last_of(name: str) -> Column:
-        matches = F.filter(spans, lambda s: F.coalesce(_label_kind(s["label"]) == name, F.lit(False)))
-        return digits_counter(F.try_element_at(matches, F.lit(-1))["value_text"])
+    def last_of(name: str) -> str:
+        matches = f"filter({spans}, lv_s -> coalesce({_label_kind('lv_s.label')} = {lit(name)}, false))"
+        return digits_counter(f"try_element_at({matches}, -1).value_text")
 
     counters = {name: last_of(name) for _, name in COUNTER_LABELS}
-    no_votes = counters["assent"].isNull() & counters["dissent"].isNull()
-    counters["assent"] = F.when(no_votes, digits_counter(F.get(votes, 0))).otherwise(counters["assent"])
-    counters["dissent"] = F.when(no_votes, digits_counter(F.get(votes, 1))).otherwise(counters["dissent"])
+    no_votes = f"({counters['assent']} IS NULL AND {counters['dissent']} IS NULL)"
+    counters["assent"] = case((no_votes, digits_counter(f"get({votes}, 0)")), otherwise=counters["assent"])
+    counters["dissent"] = case((no_votes, digits_counter(f"get({votes}, 1)")), otherwise=counters["dissent"])
     return counters
 
 
-def clean_tags(tag_texts: Column) -> Column:
+def clean_tags(tag_texts: str) -> str:
     """collect_tags: blank texts dropped first, then leading '#' removed; order and repeats kept."""
-    kept = F.filter(F.coalesce(tag_texts, F.array().cast("array<string>")), lambda x: F.length(x) > 0)
-    return F.transform(kept, lambda x: F.regexp_replace(x, r"^#+", ""))
+    kept = f"filter(coalesce({tag_texts}, CAST(array() AS ARRAY<STRING>)), lv_t -> length(lv_t) > 0)"
+    return f"transform({kept}, lv_t -> regexp_replace(lv_t, '^#+', ''))"
 
 
-def board_detail_fields(parsed: Column) -> list[Column]:
-    counters = labelled_counters(parsed["spans"], parsed["votes"])
-    return [
-        parsed["content_text"].alias("content_text"),
-        parsed["content_html"].alias("content_html"),
-        F.nullif(parsed["category"], F.lit("")).alias("category"),
-        F.nullif(parsed["date"], F.lit("")).alias("date"),
-        counters["views"].alias("views"),
-        counters["assent"].alias("assent"),
-        counters["dissent"].alias("dissent"),
-        counters["comments"].alias("comments"),
-        clean_tags(parsed["tag_texts"]).alias("tags"),
-    ]
+def board_detail_fields(parsed: str = "parsed") -> list[str]:
+    counters = labelled_counters(f"{parsed}.spans", f"{parsed}.votes")
+    return named(
+        content_text=f"{parsed}.content_text",
+        content_html=f"{parsed}.content_html",
+        category=f"nullif({parsed}.category, '')",
+        date=f"nullif({parsed}.date, '')",
+        views=counters["views"],
+        assent=counters["assent"],
+        dissent=counters["dissent"],
+        comments=counters["comments"],
+        tags=clean_tags(f"{parsed}.tag_texts"),
+    )
 
 
 def board_details(pages: DataFrame) -> DataFrame:
     """Parsed board detail pages, one row per effective ok detail response."""
     parsed = pages.withColumn("parsed", markup_udfs.board_detail(F.col("body")))
-    return parsed.select("crawl_id", "item_id", "url", "capture_id", "fetched_at", *board_detail_fields(F.col("parsed")))
+    return parsed.selectExpr("crawl_id", "item_id", "url", "capture_id", "fetched_at", *board_detail_fields())

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from forumflow.functions.json_values import as_string, decode_author, field, is_object, number_counter, \
     plain_counter
+from forumflow.functions.sql import case, lit
 from forumflow.functions.text import normalize_date, strip_text, wall_date
 from forumflow.operators.listing import board_pages_of, board_rows, json_items, list_pages
-from forumflow.operators.records import board_row_fields, board_row_kept
+from forumflow.operators.records import BOARD_ROW_KEPT, board_row_fields
 from forumflow.operators.topk import top_k
 from forumflow.plans.collect import (
                                      collect_articles, collect_board, collect_board_year, collect_posts,
@@ -174,21 +175,20 @@ def new_posts_per_crawl(t: Tables) -> DataFrame:
 
 def listing_authors_and_views(t: Tables) -> DataFrame:
     """Every ok listing item of all crawls: (source, feed, author, post_date, views)."""
-    items = json_items(list_pages(t, (ARTICLES, QUESTIONS, POSTS))).filter(F.col("item").isNotNull())
-    item = F.col("item")
-    author = (F.when(F.col("source") == ARTICLES,
-                     F.when(is_object(field(item, "$.displayAuthor")), as_string(item, "$.displayAuthor.nickname")))
-              .when(F.col("source") == QUESTIONS, strip_text(as_string(item, "$.author_name")))
-              .otherwise(decode_author(field(item, "$.author"))["name"]))
-    post_date = F.when(F.col("source") == ARTICLES, normalize_date(as_string(item, "$.dateCreated"))) \
-        .otherwise(wall_date(as_string(item, "$.createdat")))
-    views = F.when(F.col("source") == ARTICLES, plain_counter(field(item, "$.viewCount"))) \
-        .otherwise(number_counter(field(item, "$.view_count")))
-    json_rows = items.select("source", "feed", author.alias("author"), post_date.alias("post_date"),
-                             views.alias("views"))
-    board = board_rows(board_pages_of(t)).filter(board_row_kept()).select(
-        "source", "feed", _null("string").alias("author"), normalize_date(board_row_fields()[4]).alias("post_date"),
-        board_row_fields()[5].alias("views"))
+    items = json_items(list_pages(t, (ARTICLES, QUESTIONS, POSTS))).filter("item IS NOT NULL")
+    author = case((f"source = {lit(ARTICLES)}",
+                   case((is_object(field("item", "$.displayAuthor")), as_string("item", "$.displayAuthor.nickname")))),
+                  (f"source = {lit(QUESTIONS)}", strip_text(as_string("item", "$.author_name"))),
+                  otherwise=decode_author(field("item", "$.author"))[0])
+    post_date = case((f"source = {lit(ARTICLES)}", normalize_date(as_string("item", "$.dateCreated"))),
+                     otherwise=wall_date(as_string("item", "$.createdat")))
+    views = case((f"source = {lit(ARTICLES)}", plain_counter(field("item", "$.viewCount"))),
+                 otherwise=number_counter(field("item", "$.view_count")))
+    json_rows = items.selectExpr("source", "feed", f"{author} AS author", f"{post_date} AS post_date",
+                                 f"{views} AS views")
+    board = board_rows(board_pages_of(t)).filter(BOARD_ROW_KEPT).selectExpr("source", "feed", *board_row_fields()) \
+        .selectExpr("source", "feed", "CAST(NULL AS STRING) AS author", f"{normalize_date('date')} AS post_date",
+                    "views")
     return json_rows.unionByName(board)
 
 

@@ -16,17 +16,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumflow.functions import markup_udfs
 from forumflow.functions.json_values import as_string
-from forumflow.functions.text import normalize_date, strip_text
+from forumflow.functions.sql import lit
+from forumflow.functions.text import normalize_date
 from forumflow.operators.content import detail_fallback
 from forumflow.operators.cutoffs import apply_cut, feed_stops, page_stats
 from forumflow.operators.dedup import first_wins
 from forumflow.operators.filters import crawl_parameters, date_hit, keyed, row_hit
 from forumflow.operators.listing import board_pages_of, board_rows, count_plan, json_items, links_plan, list_pages, \
     total_plan
-from forumflow.operators.records import (article_fields, article_id, board_details, board_row_fields,
-                                         board_row_kept, post_fields, question_fields)
+from forumflow.operators.records import (BOARD_ROW_KEPT, article_fields, article_id, board_details,
+                                         board_row_fields, post_fields, question_fields, with_post_description)
 from forumflow.profiles import ARTICLES, BOARD, POSTS, QUESTIONS
 from forumflow.session import materialize
 from forumflow.sources.attempts import effective_ok
@@ -62,23 +62,22 @@ class Stages:
 
 
 def _params(t: Tables, source: str, mode: str | None = None) -> DataFrame:
-    p = crawl_parameters(t.crawls).filter(F.col("source") == source)
+    p = crawl_parameters(t.crawls).filter(f"source = {lit(source)}")
     if mode is not None:
-        p = p.filter(F.col("mode") == mode)
+        p = p.filter(f"mode = {lit(mode)}")
     return p.select("crawl_id", "mode", "start_date", "end_date", "valid", "target_year", "as_of", "max_pages",
                     "with_detail")
 
 
 def _planned(pages: DataFrame, plan: DataFrame, first: int) -> DataFrame:
     joined = pages.join(plan, ["crawl_id", "feed"])
-    return joined.filter((F.col("page") >= first) & (F.col("page") <= F.col("n_pages") + F.lit(first - 1))) \
-        .drop("n_pages")
+    return joined.filter(f"page >= {first} AND page <= n_pages + {first - 1}").drop("n_pages")
 
 
 def _cut(items: DataFrame, t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     stats = page_stats(items)
     stops = feed_stops(stats, t.feeds)
-    matched = apply_cut(items.filter(F.col("hit")), stops)
+    matched = apply_cut(items.filter("hit"), stops)
     return stats, stops, matched
 
 
@@ -86,20 +85,20 @@ def article_stages(t: Tables, with_bodies: bool = True, planned: bool = True) ->
     params = _params(t, ARTICLES, "range")
     pages = list_pages(t, (ARTICLES,))
     plan = total_plan(pages)
-    items = json_items(_planned(pages, plan, 0) if planned else pages)
-    aid = article_id(F.col("item"))
-    items = items.join(params, "crawl_id").select(*ITEM_COLUMNS, "with_detail", *article_fields(F.col("item"), aid),
-                                                  date_hit(normalize_date(as_string(F.col("item"), "$.dateCreated")))
-                                                  .alias("date_ok"))
-    items = items.withColumn("hit", F.col("article_id").isNotNull() & F.col("date_ok")).drop("date_ok")
+    items = json_items(_planned(pages, plan, 0) if planned else pages).join(params, "crawl_id")
+    items = items.selectExpr(*ITEM_COLUMNS, "with_detail", "item", "valid", "start_date", "end_date",
+                             f"{article_id()} AS article_id")
+    items = items.selectExpr(*ITEM_COLUMNS, "with_detail", "article_id", *article_fields(),
+                             f"article_id IS NOT NULL AND {date_hit(normalize_date(as_string('item', '$.dateCreated')))}"
+                             " AS hit")
+    items = materialize(items)
     stats, stops, matched = _cut(items, t)
     records = first_wins(matched.drop("hit"), ["crawl_id", "article_id"])
     if with_bodies:
-        wanted = records.filter(F.col("with_detail")).select("crawl_id", F.col("article_id").alias("item_id"))
-        bodies = detail_fallback(t, wanted).select("crawl_id", F.col("item_id").alias("article_id"),
-                                                   F.col("body").alias("content_text"))
-        records = records.join(bodies, ["crawl_id", "article_id"], "left")
-        records = records.withColumn("content_text", F.when(F.col("with_detail"), F.col("content_text")))
+        wanted = records.filter("with_detail").selectExpr("crawl_id", "article_id AS item_id")
+        bodies = detail_fallback(t, wanted).selectExpr("crawl_id", "item_id AS article_id", "body AS content_text")
+        records = records.join(bodies, ["crawl_id", "article_id"], "left") \
+            .withColumn("content_text", F.expr("CASE WHEN with_detail THEN content_text END"))
     else:
         records = records.withColumn("content_text", F.lit(None).cast("string"))
     records = records.withColumn("crawled_at", F.col("fetched_at"))
@@ -114,27 +113,23 @@ def board_stages(t: Tables, mode: str = "range", planned: bool = True, with_deta
     params = _params(t, BOARD, mode)
     parsed = materialize(board_pages_of(t))
     plan = links_plan(t, parsed).join(params.select("crawl_id", "max_pages"), "crawl_id") \
-        .select("crawl_id", "feed", F.coalesce("max_pages", "n_pages").alias("n_pages"))
-    rows = board_rows(_planned(parsed, plan, 1) if planned else parsed)
-    recs = rows.join(params, "crawl_id").select(*ITEM_COLUMNS, "with_detail", "mode", "valid", "start_date",
-                                                "end_date", "target_year", "as_of", board_row_kept().alias("kept"),
-                                                *board_row_fields())
-    recs = recs.withColumn("post_date", normalize_date(F.col("date")))
-    items = recs.withColumn("hit", F.col("kept") & row_hit(F.col("post_date"), F.col("date"))) \
-        .select(*ITEM_COLUMNS, "with_detail", "document_srl", "title", "url", "category", "date", "post_date",
-                "views", "comments", "hit")
+        .selectExpr("crawl_id", "feed", "coalesce(max_pages, n_pages) AS n_pages")
+    rows = board_rows(_planned(parsed, plan, 1) if planned else parsed).join(params, "crawl_id")
+    recs = rows.selectExpr(*ITEM_COLUMNS, "with_detail", "mode", "valid", "start_date", "end_date", "target_year",
+                           "as_of", f"{BOARD_ROW_KEPT} AS kept", *board_row_fields())
+    items = recs.selectExpr(*ITEM_COLUMNS, "with_detail", "document_srl", "title", "url", "category", "date",
+                            f"{normalize_date('date')} AS post_date", "views", "comments",
+                            f"kept AND {row_hit(normalize_date('date'), 'date')} AS hit")
     stats, stops, matched = _cut(items, t)
-    keyed_rows = matched.filter(keyed(F.col("with_detail"), F.col("document_srl"))) \
-        .withColumn("item_key", F.coalesce("document_srl", "url")).drop("hit")
+    keyed_rows = matched.filter(keyed()).selectExpr("*", "coalesce(document_srl, url) AS item_key").drop("hit")
     records = first_wins(keyed_rows, ["crawl_id", "item_key"])
     if with_details:
         records = merge_board_details(t, records)
     else:
-        records = records.withColumn("content_text", F.lit(None).cast("string")) \
-            .withColumn("content_html", F.lit(None).cast("string")) \
-            .withColumn("assent", F.lit(None).cast("bigint")).withColumn("dissent", F.lit(None).cast("bigint")) \
-            .withColumn("tags", F.array().cast("array<string>"))
-    records = records.withColumn("post_date", normalize_date(F.col("date"))) \
+        records = records.selectExpr("*", "CAST(NULL AS STRING) AS content_text", "CAST(NULL AS STRING) AS content_html",
+                                     "CAST(NULL AS BIGINT) AS assent", "CAST(NULL AS BIGINT) AS dissent",
+                                     "CAST(array() AS ARRAY<STRING>) AS tags")
+    records = records.withColumn("post_date", F.expr(normalize_date("date"))) \
         .withColumn("crawled_at", F.col("fetched_at"))
     return Stages(items, stats, stops, matched, records, plan)
 
@@ -143,35 +138,29 @@ def merge_board_details(t: Tables, records: DataFrame) -> DataFrame:
     """merge_detail: detail body and tags overwrite when non-empty; detail counters,
     category and date only fill the record's NULLs. Records of crawls that want no
     details keep their listing values, with empty tags."""
-    wanted = records.filter(F.col("with_detail") & F.col("document_srl").isNotNull()) \
-        .select("crawl_id", F.col("document_srl").alias("item_id"))
-    pages = effective_ok(t.captures, t.feeds, (F.col("source") == BOARD) & (F.col("kind") == "detail_html")) \
+    wanted = records.filter("with_detail AND document_srl IS NOT NULL") \
+        .selectExpr("crawl_id", "document_srl AS item_id")
+    captures = t.captures.filter(f"source = {lit(BOARD)} AND kind = 'detail_html'") \
         .join(wanted, ["crawl_id", "item_id"], "left_semi")
-    details = board_details(pages)
+    details = board_details(effective_ok(captures, t.feeds))
+    rest = ", ".join(c for c in details.columns if c not in ("crawl_id", "item_id"))
     one = details.groupBy("crawl_id", "item_id").agg(
-        F.min_by(F.struct(*[c for c in details.columns if c not in ("crawl_id", "item_id")]),
-                 F.struct("fetched_at", "capture_id")).alias("d"))
-    one = one.select("crawl_id", F.col("item_id").alias("document_srl"), "d")
+        F.expr(f"min_by(struct({rest}), struct(fetched_at, capture_id))").alias("d")) \
+        .selectExpr("crawl_id", "item_id AS document_srl", "d")
     merged = records.join(one, ["crawl_id", "document_srl"], "left")
-    d = F.col("d")
-    empty_tags = F.array().cast("array<string>")
-
-    def overwrite_text(name: str):
-        return F.when(F.coalesce(F.length(d[name]) > 0, F.lit(False)), d[name])
-
-    out = merged.select(
-        *[c for c in records.columns if c not in ("category", "date", "views", "comments")],
-        F.coalesce("category", d["category"]).alias("category"),
-        F.coalesce("date", d["date"]).alias("date"),
-        F.coalesce("views", d["views"]).alias("views"),
-        d["assent"].alias("assent"),
-        d["dissent"].alias("dissent"),
-        F.coalesce("comments", d["comments"]).alias("comments"),
-        F.when(F.coalesce(F.size(d["tags"]) > 0, F.lit(False)), d["tags"]).otherwise(empty_tags).alias("tags"),
-        overwrite_text("content_text").alias("content_text"),
-        overwrite_text("content_html").alias("content_html"),
+    keep = [c for c in records.columns if c not in ("category", "date", "views", "comments")]
+    return merged.selectExpr(
+        *keep,
+        "coalesce(category, d.category) AS category",
+        "coalesce(date, d.date) AS date",
+        "coalesce(views, d.views) AS views",
+        "d.assent AS assent",
+        "d.dissent AS dissent",
+        "coalesce(comments, d.comments) AS comments",
+        "CASE WHEN coalesce(size(d.tags) > 0, false) THEN d.tags ELSE CAST(array() AS ARRAY<STRING>) END AS tags",
+        "CASE WHEN coalesce(length(d.content_text) > 0, false) THEN d.content_text END AS content_text",
+        "CASE WHEN coalesce(length(d.content_html) > 0, false) THEN d.content_html END AS content_html",
     )
-    return out
 
 
 def collect_board(t: Tables) -> DataFrame:
@@ -186,11 +175,11 @@ def _feed_stages(t: Tables, source: str, planned: bool = True) -> tuple[Stages,
     params = _params(t, source)
     pages = list_pages(t, (source,))
     plan = count_plan(pages)
-    items = json_items(_planned(pages, plan, 1) if planned else pages)
-    fields = question_fields(F.col("item")) if source == QUESTIONS else post_fields(F.col("item"))
-    items = items.join(params, "crawl_id").select(*ITEM_COLUMNS, *fields, "valid", "start_date", "end_date",
-                                                  F.col("item"))
-    items = items.withColumn("hit", date_hit(F.col("post_date"))).drop("valid", "start_date", "end_date")
+    items = json_items(_planned(pages, plan, 1) if planned else pages).join(params, "crawl_id")
+    fields = question_fields() if source == QUESTIONS else post_fields()
+    items = items.selectExpr(*ITEM_COLUMNS, *fields, "valid", "start_date", "end_date", "item")
+    items = items.selectExpr("*", f"{date_hit('post_date')} AS hit").drop("valid", "start_date", "end_date")
+    items = materialize(items)
     stats, stops, matched = _cut(items, t)
     records = first_wins(matched.drop("hit"), ["crawl_id", "id"])
     return Stages(items, stats, stops, matched, records, plan), records
@@ -205,9 +194,7 @@ def question_stages(t: Tables, planned: bool = True) -> Stages:
 def post_stages(t: Tables, planned: bool = True) -> Stages:
     """Posts: the description's HTML fallback is computed after dedup, for kept rows only."""
     stages, records = _feed_stages(t, POSTS, planned)
-    html = as_string(F.col("item"), "$.descriptionhtml")
-    fallback = strip_text(markup_udfs.html_text(F.when(F.col("description").isNull(), html)))
-    stages.records = records.withColumn("description", F.coalesce("description", fallback)).drop("item")
+    stages.records = with_post_description(records).drop("item")
     return stages
 
 

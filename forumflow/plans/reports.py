@@ -8,16 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumflow.functions.json_values import field, id_text, vtype
+from forumflow.functions.json_values import field, id_text, parsed_json, vtype
+from forumflow.functions.sql import case, lit
 from forumflow.operators.cutoffs import empty_page_stop, zero_hit_stop
 from forumflow.operators.listing import board_pages_of, board_rows, embedded_state, json_items, list_pages, \
     links_plan
-from forumflow.operators.records import article_id, board_row_fields, board_row_kept
+from forumflow.operators.records import BOARD_ROW_KEPT, article_id, board_row_fields
 from forumflow.plans.collect import Stages, all_stages, article_stages, board_stages, question_stages
 from forumflow.profiles import (ARTICLE_DETAIL_JSON_URL, ARTICLES, BOARD, BOARD_POST_URL_PREFIX,
                                 BOARD_SAVE_EVERY, JSON_LIST_SOURCES)
 from forumflow.sources.attempts import is_json_kind, resolve_attempts
-from forumflow.functions.json_values import parsed_json
 from forumflow.sources.tables import Tables, read_captures_in_file_order
 
 
@@ -80,7 +80,7 @@ def crawl_report(t: Tables) -> DataFrame:
     and kept rows with a body."""
     stages = all_stages(t)
     plans = _plans(stages).groupBy("crawl_id", "feed").agg(F.max("pages_planned").alias("pages_planned"))
-    outcomes = resolve_attempts(t.captures.filter(F.col("kind") == "list"), t.feeds) \
+    outcomes = resolve_attempts(t.captures.filter("kind = 'list'"), t.feeds) \
         .groupBy("crawl_id", "feed").agg(F.count_if(F.col("outcome") == "ok").alias("pages_ok"),
                                          F.count_if(F.col("outcome") != "ok").alias("pages_failed"))
     stops = _union([s.stops.select("crawl_id", "feed", "stop_page") for s in stages.values()])
@@ -118,7 +118,7 @@ def _detail_targets(t: Tables) -> DataFrame:
 def select_detail_pages(t: Tables) -> DataFrame:
     """Detail pages a crawl needs, for kept ids only, with whether and how they were captured."""
     targets = _detail_targets(t)
-    details = t.captures.filter(F.col("kind").isin("detail_json", "detail_html"))
+    details = t.captures.filter("kind IN ('detail_json', 'detail_html')")
     outcomes = resolve_attempts(details, t.feeds)
     rank = F.when(F.col("outcome") == "ok", 1).when(F.col("outcome") == "missing", 2) \
         .when(F.col("outcome") == "exhausted", 3).otherwise(4)
@@ -153,27 +153,26 @@ def attempt_outcome_summary(t: Tables) -> DataFrame:
         F.count_if(F.col("n_attempts") > 1).alias("n_retried"))
 
 
-_TABLE_TAG = r"(?i)<table[\s>/]"
+TABLE_TAG = r"(?i)<table[\s>/]"
 
 
 def unparsable_captures(t: Tables) -> DataFrame:
     """Status-200 responses whose body cannot be used, one row per (capture_id, reason)."""
-    c = t.captures.filter(F.col("status") == 200)
-    json_kind = is_json_kind(F.col("source"), F.col("kind"))
-    doc = parsed_json(F.col("body"))
-    c = c.select("capture_id", "crawl_id", "source", "kind", "url", "body", json_kind.alias("json_kind"),
-                 F.when(json_kind, doc).alias("doc"))
-    has_array = F.coalesce(
-        F.when(F.col("source") == ARTICLES, vtype(field(F.col("doc"), "$.content")))
-        .otherwise(vtype(field(F.col("doc"), "$.results"))).startswith("ARRAY"), F.lit(False))
-    reason = (F.when(F.col("json_kind") & F.col("doc").isNull(), F.lit("invalid_json"))
-              .when(F.col("json_kind") & (F.col("kind") == "list") & ~has_array, F.lit("no_items_array"))
-              .when((F.col("source") == ARTICLES) & (F.col("kind") == "detail_html")
-                    & embedded_state(F.col("body")).isNull(), F.lit("no_embedded_state"))
-              .when((F.col("source") == BOARD) & (F.col("kind") == "list")
-                    & ~F.coalesce(F.col("body").rlike(_TABLE_TAG), F.lit(False)), F.lit("no_table")))
-    out = c.select("capture_id", "crawl_id", "source", "kind", "url", reason.alias("reason")) \
-        .filter(F.col("reason").isNotNull())
+    c = t.captures.filter("status = 200").selectExpr(
+        "capture_id", "crawl_id", "source", "kind", "url", "body", f"{is_json_kind()} AS json_kind")
+    c = c.selectExpr("*", f"CASE WHEN json_kind THEN {parsed_json('body')} END AS doc")
+    items_type = case((f"source = {lit(ARTICLES)}", vtype(field("doc", "$.content"))),
+                      otherwise=vtype(field("doc", "$.results")))
+    reason = case(
+        ("json_kind AND doc IS NULL", "'invalid_json'"),
+        (f"json_kind AND kind = 'list' AND NOT coalesce(startswith({items_type}, 'ARRAY'), false)",
+         "'no_items_array'"),
+        (f"source = {lit(ARTICLES)} AND kind = 'detail_html' AND {embedded_state('body')} IS NULL",
+         "'no_embedded_state'"),
+        (f"source = {lit(BOARD)} AND kind = 'list' AND NOT coalesce(body RLIKE {lit(TABLE_TAG)}, false)",
+         "'no_table'"))
+    out = c.selectExpr("capture_id", "crawl_id", "source", "kind", "url", f"{reason} AS reason") \
+        .filter("reason IS NOT NULL")
     return out.dropDuplicates(["capture_id", "reason"])
 
 
@@ -240,11 +239,11 @@ def resume_points(t: Tables) -> DataFrame:
 def listing_ids(t: Tables) -> DataFrame:
     """Ids of every ok listing item (all pages), as the collect jobs read them."""
     items = json_items(list_pages(t, JSON_LIST_SOURCES))
-    json_ids = items.select("crawl_id", "feed", "page", "pos",
-                            F.when(F.col("source") == ARTICLES, article_id(F.col("item")))
-                            .otherwise(id_text(field(F.col("item"), "$.id"))).alias("item_id"))
-    rows = board_rows(board_pages_of(t)).filter(board_row_kept())
-    board_ids = rows.select("crawl_id", "feed", "page", "pos", board_row_fields()[0].alias("item_id"))
+    item_id = case((f"source = {lit(ARTICLES)}", article_id()), otherwise=id_text(field("item", "$.id")))
+    json_ids = items.selectExpr("crawl_id", "feed", "page", "pos", f"{item_id} AS item_id")
+    rows = board_rows(board_pages_of(t)).filter(BOARD_ROW_KEPT)
+    board_ids = rows.selectExpr("crawl_id", "feed", "page", "pos", *board_row_fields()).selectExpr(
+        "crawl_id", "feed", "page", "pos", "document_srl AS item_id")
     return json_ids.unionByName(board_ids).filter(F.col("item_id").isNotNull())
 
 

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumflow.functions import markup_udfs
-from forumflow.functions.json_values import as_string, field
-from forumflow.functions.text import infer_year, normalize_date, strip_text, wall_date
+from forumflow.functions.json_values import as_string, decode_author, field, number_counter, plain_counter
+from forumflow.functions.sql import lit
+from forumflow.functions.text import digits_counter, infer_year, normalize_date, strip_text, wall_date
 from forumflow.operators.filters import crawl_parameters, date_hit, keyed, year_hit
 from forumflow.operators.listing import board_pages_of, board_rows, json_items, list_pages
-from forumflow.operators.records import (article_fields, article_id, board_date_text, board_details,
-                                         board_row_fields, board_row_kept, post_description, post_fields,
-                                         question_fields)
+from forumflow.operators.records import (BOARD_DATE_TEXT, BOARD_ROW_KEPT, article_fields, article_id, board_details,
+                                         board_row_fields, post_fields, question_fields, with_post_description)
 from forumflow.profiles import ARTICLES, BOARD, COUNTER_COLUMNS, POSTS, QUESTIONS
 from forumflow.sources.attempts import effective_ok
 from forumflow.sources.tables import Tables
@@ -28,36 +28,30 @@ ARTICLE_COUNTER_KEYS = {"views": "viewCount", "assent": "assentCount", "dissent"
                         "comments": "noteCount"}
 
 
-def _items(t: Tables, source: str) -> DataFrame:
-    return json_items(list_pages(t, (source,))).filter(F.col("pos").isNotNull())
+def _items(t: Tables, *sources: str) -> DataFrame:
+    return json_items(list_pages(t, sources)).filter("pos IS NOT NULL")
 
 
 def project_articles(t: Tables) -> DataFrame:
-    items = _items(t, ARTICLES)
-    aid = article_id(F.col("item"))
-    return items.filter(aid.isNotNull()).select(
-        "crawl_id", "feed", "page", "pos", *article_fields(F.col("item"), aid),
-        F.col("fetched_at").alias("crawled_at"))
+    items = _items(t, ARTICLES).selectExpr("*", f"{article_id()} AS article_id").filter("article_id IS NOT NULL")
+    return items.selectExpr("crawl_id", "feed", "page", "pos", "article_id", *article_fields(),
+                            "fetched_at AS crawled_at")
 
 
 def filter_numeric_id(t: Tables) -> DataFrame:
-    items = _items(t, ARTICLES)
-    aid = article_id(F.col("item"))
-    return items.filter(aid.isNotNull()).select("crawl_id", "feed", "page", "pos", aid.alias("article_id"))
+    return _items(t, ARTICLES).selectExpr("crawl_id", "feed", "page", "pos", f"{article_id()} AS article_id") \
+        .filter("article_id IS NOT NULL")
 
 
 def project_questions(t: Tables) -> DataFrame:
-    return _items(t, QUESTIONS).select("crawl_id", "page", "pos", *question_fields(F.col("item")))
+    return _items(t, QUESTIONS).selectExpr("crawl_id", "page", "pos", *question_fields())
 
 
 def project_posts(t: Tables) -> DataFrame:
-    items = _items(t, POSTS)
-    cols = [c if name != "description" else post_description(F.col("item")).alias("description")
-            for c, name in zip(post_fields(F.col("item")), ["id", "title", "description", "author",
-                                                             "author_headline", "comment_count", "like_count",
-                                                             "view_count", "save_count", "created_at",
-                                                             "post_date"])]
-    return items.select("crawl_id", "page", "pos", *cols)
+    cols = ["crawl_id", "page", "pos", "id", "title", "description", "author", "author_headline", "comment_count",
+            "like_count", "view_count", "save_count", "created_at", "post_date"]
+    recs = _items(t, POSTS).selectExpr("crawl_id", "page", "pos", "item", *post_fields())
+    return with_post_description(recs).select(*cols)
 
 
 def _params(t: Tables) -> DataFrame:
@@ -66,17 +60,17 @@ def _params(t: Tables) -> DataFrame:
 
 
 def filter_date_closed(t: Tables) -> DataFrame:
-    recs = project_articles(t).join(_params(t).filter(F.col("mode") == "range"), "crawl_id")
-    return recs.filter(date_hit(F.col("post_date"))).select("crawl_id", "feed", "page", "pos", "article_id",
-                                                            "post_date")
+    recs = project_articles(t).join(_params(t).filter("mode = 'range'"), "crawl_id")
+    return recs.filter(date_hit("post_date")).select("crawl_id", "feed", "page", "pos", "article_id", "post_date")
 
 
 def filter_date_open(t: Tables) -> DataFrame:
-    q = project_questions(t).select("crawl_id", F.lit(QUESTIONS).alias("source"), "page", "pos", "id", "post_date")
-    fields = post_fields(F.col("item"))
-    p = _items(t, POSTS).select("crawl_id", F.lit(POSTS).alias("source"), "page", "pos", fields[0], fields[-1])
-    recs = q.unionByName(p).join(_params(t), "crawl_id")
-    return recs.filter(date_hit(F.col("post_date"))).select("crawl_id", "source", "page", "pos", "id", "post_date")
+    from forumflow.functions.json_values import id_text
+    items = _items(t, QUESTIONS, POSTS).selectExpr(
+        "crawl_id", "source", "page", "pos", f"{id_text(field('item', '$.id'))} AS id",
+        f"{wall_date(as_string('item', '$.createdat'))} AS post_date")
+    recs = items.join(_params(t), "crawl_id")
+    return recs.filter(date_hit("post_date")).select("crawl_id", "source", "page", "pos", "id", "post_date")
 
 
 def _board_rows_all(t: Tables) -> DataFrame:
@@ -84,104 +78,104 @@ def _board_rows_all(t: Tables) -> DataFrame:
 
 
 def extract_board_rows(t: Tables) -> DataFrame:
-    rows = _board_rows_all(t).filter(board_row_kept())
-    return rows.select("crawl_id", "page", "pos", *board_row_fields())
+    return _board_rows_all(t).filter(BOARD_ROW_KEPT).selectExpr("crawl_id", "page", "pos", *board_row_fields())
 
 
 def filter_board_rows(t: Tables) -> DataFrame:
-    return _board_rows_all(t).filter(board_row_kept()).select("crawl_id", "page", "pos")
+    return _board_rows_all(t).filter(BOARD_ROW_KEPT).select("crawl_id", "page", "pos")
 
 
 def canonicalize_urls(t: Tables) -> DataFrame:
-    rows = _board_rows_all(t).filter(board_row_kept())
-    fields = board_row_fields()
-    return rows.select("crawl_id", "page", "pos", F.col("link_href").alias("href"), fields[0], fields[2])
+    rows = _board_rows_all(t).filter(BOARD_ROW_KEPT).selectExpr("crawl_id", "page", "pos", "link_href AS href",
+                                                                *board_row_fields())
+    return rows.select("crawl_id", "page", "pos", "href", "document_srl", "url")
 
 
 def filter_keyed(t: Tables) -> DataFrame:
     recs = extract_board_rows(t).join(_params(t).select("crawl_id", "with_detail"), "crawl_id")
-    return recs.filter(keyed(F.col("with_detail"), F.col("document_srl"))) \
-        .select("crawl_id", "page", "pos", "document_srl", "url")
+    return recs.filter(keyed()).select("crawl_id", "page", "pos", "document_srl", "url")
 
 
 def infer_years(t: Tables) -> DataFrame:
     recs = extract_board_rows(t).join(t.crawls.select("crawl_id", "as_of"), "crawl_id")
-    return recs.select("crawl_id", "page", "pos", "date", infer_year(F.col("date"), F.col("as_of")).alias("year"))
+    return recs.selectExpr("crawl_id", "page", "pos", "date", f"{infer_year('date', 'as_of')} AS year")
 
 
 def filter_year(t: Tables) -> DataFrame:
-    recs = extract_board_rows(t).join(_params(t).filter(F.col("mode") == "year"), "crawl_id")
-    return recs.filter(F.col("valid") & year_hit(F.col("date"))).select(
-        "crawl_id", "page", "pos", "document_srl", "date", infer_year(F.col("date"), F.col("as_of")).alias("year"))
+    recs = extract_board_rows(t).join(_params(t).filter("mode = 'year'"), "crawl_id")
+    return recs.filter(f"valid AND {year_hit('date')}").selectExpr(
+        "crawl_id", "page", "pos", "document_srl", "date", f"{infer_year('date', 'as_of')} AS year")
 
 
 def normalize_dates(t: Tables) -> DataFrame:
-    arts = _items(t, ARTICLES).select("crawl_id", "feed", "page", "pos",
-                                      as_string(F.col("item"), "$.dateCreated").alias("raw"))
-    board = _board_rows_all(t).filter(F.col("pos").isNotNull() & F.col("time_text").isNotNull()) \
-        .select("crawl_id", "feed", "page", "pos", board_date_text().alias("raw"))
-    both = arts.unionByName(board)
-    return both.select("crawl_id", "feed", "page", "pos", "raw", normalize_date(F.col("raw")).alias("post_date"))
+    arts = _items(t, ARTICLES).selectExpr("crawl_id", "feed", "page", "pos",
+                                          f"{as_string('item', '$.dateCreated')} AS raw")
+    board = _board_rows_all(t).filter("pos IS NOT NULL AND time_text IS NOT NULL") \
+        .selectExpr("crawl_id", "feed", "page", "pos", f"{BOARD_DATE_TEXT} AS raw")
+    return arts.unionByName(board).selectExpr("crawl_id", "feed", "page", "pos", "raw",
+                                              f"{normalize_date('raw')} AS post_date")
 
 
 def parse_wall_dates(t: Tables) -> DataFrame:
-    items = json_items(list_pages(t, (QUESTIONS, POSTS))).filter(F.col("pos").isNotNull())
-    raw = as_string(F.col("item"), "$.createdat")
-    return items.select("crawl_id", "feed", "page", "pos", raw.alias("raw"), wall_date(raw).alias("post_date"))
+    items = _items(t, QUESTIONS, POSTS).selectExpr("crawl_id", "feed", "page", "pos",
+                                                   f"{as_string('item', '$.createdat')} AS raw")
+    return items.selectExpr("*", f"{wall_date('raw')} AS post_date")
 
 
 def _counter_rows(items: DataFrame, keys: dict[str, str], rule) -> DataFrame:
-    parts = [items.select("crawl_id", "feed", "page", "pos", F.lit(name).alias("counter"),
-                          F.to_json(field(F.col("item"), f"$.{key}")).alias("raw"),
-                          rule(field(F.col("item"), f"$.{key}")).alias("value"))
-             for name, key in keys.items()]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    stacked = items.selectExpr(
+        "crawl_id", "feed", "page", "pos",
+        "explode(array(" + ", ".join(f"named_struct('counter', {lit(name)}, 'v', {field('item', '$.' + key)})"
+                                     for name, key in keys.items()) + ")) AS c")
+    return stacked.selectExpr("crawl_id", "feed", "page", "pos", "c.counter AS counter", "to_json(c.v) AS raw",
+                              f"{rule('c.v')} AS value")
 
 
 def clean_counters(t: Tables) -> DataFrame:
-    from forumflow.functions.json_values import number_counter, plain_counter
-    from forumflow.functions.text import digits_counter
     arts = _counter_rows(_items(t, ARTICLES), ARTICLE_COUNTER_KEYS, plain_counter)
     qs = _counter_rows(_items(t, QUESTIONS), {c: c for c in COUNTER_COLUMNS[QUESTIONS]}, number_counter)
     ps = _counter_rows(_items(t, POSTS), {c: c for c in COUNTER_COLUMNS[POSTS]}, number_counter)
-    rows = _board_rows_all(t).filter(F.col("pos").isNotNull())
-    board = [rows.filter(F.col(raw).isNotNull()).select("crawl_id", "feed", "page", "pos", F.lit(name).alias("counter"),
-                                                        F.col(raw).alias("raw"), digits_counter(F.col(raw)).alias("value"))
-             for name, raw in (("views", "views_text"), ("comments", "reply_text"))]
-    return reduce(lambda a, b: a.unionByName(b), [arts, qs, ps, *board])
+    rows = _board_rows_all(t).filter("pos IS NOT NULL")
+    board = rows.selectExpr("crawl_id", "feed", "page", "pos",
+                            "explode(array(named_struct('counter', 'views', 'raw', views_text), "
+                            "named_struct('counter', 'comments', 'raw', reply_text))) AS c") \
+        .filter("c.raw IS NOT NULL") \
+        .selectExpr("crawl_id", "feed", "page", "pos", "c.counter AS counter", "c.raw AS raw",
+                    f"{digits_counter('c.raw')} AS value")
+    return reduce(lambda a, b: a.unionByName(b), [arts, qs, ps, board])
 
 
 def clean_text_fields(t: Tables) -> DataFrame:
-    json = json_items(list_pages(t, (QUESTIONS, POSTS))).filter(F.col("pos").isNotNull())
-    parts = [json.select("crawl_id", "feed", "page", "pos", F.lit(name).alias("field"),
-                         strip_text(as_string(F.col("item"), f"$.{name}")).alias("value"))
-             for name in ("title", "description", "author_name", "author_headline")]
-    arts = _items(t, ARTICLES).select("crawl_id", "feed", "page", "pos", F.lit("title").alias("field"),
-                                      strip_text(as_string(F.col("item"), "$.title")).alias("value"))
-    return reduce(lambda a, b: a.unionByName(b), [*parts, arts])
+    def stacked(items: DataFrame, names: tuple[str, ...]) -> DataFrame:
+        return items.selectExpr(
+            "crawl_id", "feed", "page", "pos",
+            "explode(array(" + ", ".join(f"named_struct('field', {lit(n)}, 'raw', {as_string('item', '$.' + n)})"
+                                         for n in names) + ")) AS f") \
+            .selectExpr("crawl_id", "feed", "page", "pos", "f.field AS field", f"{strip_text('f.raw')} AS value")
+    json = stacked(_items(t, QUESTIONS, POSTS), ("title", "description", "author_name", "author_headline"))
+    return json.unionByName(stacked(_items(t, ARTICLES), ("title",)))
 
 
 def decode_authors(t: Tables) -> DataFrame:
-    from forumflow.functions.json_values import decode_author
-    a = decode_author(field(F.col("item"), "$.author"))
-    return _items(t, POSTS).select("crawl_id", "page", "pos", a["name"].alias("author"),
-                                   a["headline"].alias("author_headline"))
+    name, headline = decode_author(field("item", "$.author"))
+    return _items(t, POSTS).selectExpr("crawl_id", "page", "pos", f"{name} AS author", f"{headline} AS author_headline")
 
 
 def html_to_text(t: Tables) -> DataFrame:
     """Text of every post item's descriptionhtml (unguarded mode)."""
-    html = as_string(F.col("item"), "$.descriptionhtml")
-    return _items(t, POSTS).filter(html.isNotNull()).select(
-        "crawl_id", "feed", "page", "pos", F.lit("unguarded").alias("mode"), markup_udfs.html_text(html).alias("text"))
+    items = _items(t, POSTS).selectExpr("crawl_id", "feed", "page", "pos",
+                                        f"{as_string('item', '$.descriptionhtml')} AS html").filter("html IS NOT NULL")
+    return items.select("crawl_id", "feed", "page", "pos", F.lit("unguarded").alias("mode"),
+                        markup_udfs.html_text(F.col("html")).alias("text"))
 
 
 def _board_detail_rows(t: Tables) -> DataFrame:
-    pages = effective_ok(t.captures, t.feeds, (F.col("source") == BOARD) & (F.col("kind") == "detail_html"))
+    pages = effective_ok(t.captures, t.feeds, f"source = {lit(BOARD)} AND kind = 'detail_html'")
     details = board_details(pages)
+    rest = ", ".join(c for c in details.columns if c not in ("crawl_id", "item_id"))
     one = details.groupBy("crawl_id", "item_id").agg(
-        F.min_by(F.struct(*[c for c in details.columns if c not in ("crawl_id", "item_id")]),
-                 F.struct("fetched_at", "capture_id")).alias("d"))
-    return one.select("crawl_id", "item_id", "d.*")
+        F.expr(f"min_by(struct({rest}), struct(fetched_at, capture_id))").alias("d"))
+    return one.selectExpr("crawl_id", "item_id", "d.*")
 
 
 def extract_board_detail(t: Tables) -> DataFrame:
@@ -199,4 +193,3 @@ def pivot_labelled_counters(t: Tables) -> DataFrame:
 
 def collect_tags(t: Tables) -> DataFrame:
     return _board_detail_rows(t).select("crawl_id", "item_id", "tags")
-

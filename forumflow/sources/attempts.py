@@ -13,32 +13,32 @@ of one capture collapse before the shuffle and a hot URL cannot overload one tas
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumflow.functions.json_values import parsed_json
+from forumflow.functions.sql import lit
 from forumflow.profiles import ARTICLES, JSON_LIST_SOURCES, POSTS, QUESTIONS
 
 RESOLVE_COLUMNS = ["crawl_id", "url", "source", "feed", "kind", "page", "item_id", "outcome",
                    "capture_id", "status", "n_attempts"]
 
 
-def is_json_kind(source: Column, kind: Column) -> Column:
-    return (kind == "detail_json") | ((kind == "list") & source.isin(*JSON_LIST_SOURCES))
+def is_json_kind(source: str = "source", kind: str = "kind") -> str:
+    return (f"({kind} = 'detail_json' OR ({kind} = 'list' AND {source} IN "
+            f"({', '.join(lit(x) for x in JSON_LIST_SOURCES)})))")
+
+
+OUTCOME_OF_OK = (f"CASE WHEN ok THEN 'ok' "
+                 f"WHEN source = {lit(ARTICLES)} AND status IN (403, 404) THEN 'missing' "
+                 f"WHEN source IN ({lit(QUESTIONS)}, {lit(POSTS)}) AND status = 401 THEN 'auth_error' END")
 
 
 def _within_policy(captures: DataFrame, feeds: DataFrame) -> DataFrame:
     limits = feeds.select("source", "feed", "list_attempts", "detail_attempts")
     joined = captures.join(limits, ["source", "feed"], "left")
-    limit = F.when(F.col("kind").isin("list", "home"), F.col("list_attempts")).otherwise(F.col("detail_attempts"))
-    return joined.filter(limit.isNull() | (F.col("attempt") <= limit)).drop("list_attempts", "detail_attempts")
-
-
-def _outcome(ok: Column) -> Column:
-    source, status = F.col("source"), F.col("status")
-    return (F.when(ok, F.lit("ok"))
-            .when((source == ARTICLES) & status.isin(403, 404), F.lit("missing"))
-            .when(source.isin(QUESTIONS, POSTS) & (status == 401), F.lit("auth_error")))
+    limit = "CASE WHEN kind IN ('list', 'home') THEN list_attempts ELSE detail_attempts END"
+    return joined.filter(f"{limit} IS NULL OR attempt <= {limit}").drop("list_attempts", "detail_attempts")
 
 
 def resolve_attempts(captures: DataFrame, feeds: DataFrame, detail: bool = False) -> DataFrame:
@@ -49,54 +49,50 @@ def resolve_attempts(captures: DataFrame, feeds: DataFrame, detail: bool = False
     """
     c = _within_policy(captures.select("capture_id", "crawl_id", "source", "feed", "kind", "page", "item_id",
                                        "url", "attempt", "status", "body", "fetched_at"), feeds)
-    json_kind = is_json_kind(F.col("source"), F.col("kind"))
-    c = c.withColumn("valid", F.when(json_kind & (F.col("status") == 200), parsed_json(F.col("body")).isNotNull()))
-    ok = (F.col("status") == 200) & F.when(json_kind, F.coalesce(F.col("valid"), F.lit(False))) \
-        .otherwise(F.col("body").isNotNull())
-    c = c.select("crawl_id", "url", "source", "feed", "kind", "page", "item_id", "capture_id", "status",
-                 "fetched_at", _outcome(ok).alias("outcome"))
+    c = c.selectExpr("crawl_id", "url", "source", "feed", "kind", "page", "item_id", "capture_id", "status",
+                     "fetched_at",
+                     f"status = 200 AND CASE WHEN {is_json_kind()} THEN coalesce({parsed_json('body')} IS NOT NULL,"
+                     f" false) ELSE body IS NOT NULL END AS ok")
+    c = c.selectExpr("crawl_id", "url", "source", "feed", "kind", "page", "item_id", "capture_id", "status",
+                     "fetched_at", f"{OUTCOME_OF_OK} AS outcome")
     agg = c.groupBy("crawl_id", "url").agg(
         F.any_value("source").alias("source"),
         F.any_value("feed").alias("feed"),
         F.any_value("kind").alias("kind"),
-        F.any_value("page", ignoreNulls=True).alias("page"),
-        F.any_value("item_id", ignoreNulls=True).alias("item_id"),
-        F.min(F.when(F.col("outcome").isNotNull(),
-                     F.struct("fetched_at", "capture_id", "status", "outcome"))).alias("eff"),
+        F.expr("any_value(page, true)").alias("page"),
+        F.expr("any_value(item_id, true)").alias("item_id"),
+        F.expr("min(CASE WHEN outcome IS NOT NULL THEN struct(fetched_at, capture_id, status, outcome) END)")
+        .alias("eff"),
         F.count_distinct("capture_id").alias("n_attempts"),
         F.min("fetched_at").alias("first_at"),
     )
-    out = agg.select(
+    out = agg.selectExpr(
         "crawl_id", "url", "source", "feed", "kind", "page", "item_id",
-        F.coalesce(F.col("eff.outcome"), F.lit("exhausted")).alias("outcome"),
-        F.col("eff.capture_id").alias("capture_id"),
-        F.col("eff.status").alias("status"),
-        F.col("n_attempts"),
-        F.col("eff.fetched_at").alias("effective_at"),
-        F.col("first_at"),
-    )
+        "coalesce(eff.outcome, 'exhausted') AS outcome", "eff.capture_id AS capture_id", "eff.status AS status",
+        "n_attempts", "eff.fetched_at AS effective_at", "first_at")
     return out if detail else out.select(*RESOLVE_COLUMNS)
 
 
-def effective_ok(captures: DataFrame, feeds: DataFrame, where: Column | None = None) -> DataFrame:
+def effective_ok(captures: DataFrame, feeds: DataFrame, where: str | None = None) -> DataFrame:
     """Effective responses whose outcome is ok, one per (crawl_id, url).
 
     JSON kinds carry the parsed body as ``doc`` (VARIANT, parsed once, before the
     shuffle) and a NULL ``body``; HTML kinds carry ``body`` and a NULL ``doc``.
-    ``where`` narrows the captures first and is pushed down to the scan.
+    ``where`` (SQL) narrows the captures first and is pushed down to the scan.
     """
     c = captures if where is None else captures.filter(where)
     c = _within_policy(c.select("capture_id", "crawl_id", "source", "feed", "feed_ord", "kind", "page",
                                 "item_id", "url", "attempt", "status", "body", "fetched_at"), feeds)
-    json_kind = is_json_kind(F.col("source"), F.col("kind"))
-    c = c.withColumn("doc", F.when(json_kind & (F.col("status") == 200), parsed_json(F.col("body"))))
-    ok = (F.col("status") == 200) & F.when(json_kind, F.col("doc").isNotNull()).otherwise(F.col("body").isNotNull())
-    c = c.withColumn("outcome", _outcome(ok))
-    payload = F.struct(
-        "capture_id", "source", "feed", "feed_ord", "kind", "page", "item_id", "status", "fetched_at", "outcome",
-        F.when(~json_kind, F.col("body")).alias("body"), "doc")
+    json_kind = is_json_kind()
+    c = c.selectExpr("*", f"CASE WHEN {json_kind} AND status = 200 THEN {parsed_json('body')} END AS doc")
+    c = c.selectExpr("*", f"status = 200 AND CASE WHEN {json_kind} THEN doc IS NOT NULL "
+                          f"ELSE body IS NOT NULL END AS ok")
+    c = c.selectExpr("*", f"{OUTCOME_OF_OK} AS outcome")
+    payload = (f"struct(capture_id, source, feed, feed_ord, kind, page, item_id, status, fetched_at, outcome, "
+               f"CASE WHEN NOT {json_kind} THEN body END AS body, doc)")
     agg = c.groupBy("crawl_id", "url").agg(
-        F.min_by(payload, F.when(F.col("outcome").isNotNull(), F.struct("fetched_at", "capture_id"))).alias("eff"))
-    return (agg.filter(F.col("eff.outcome") == "ok")
-            .select("crawl_id", "url", "eff.capture_id", "eff.source", "eff.feed", "eff.feed_ord", "eff.kind",
-                    "eff.page", "eff.item_id", "eff.fetched_at", "eff.body", "eff.doc"))
+        F.expr(f"min_by({payload}, CASE WHEN outcome IS NOT NULL THEN struct(fetched_at, capture_id) END)")
+        .alias("eff"))
+    return agg.filter("eff.outcome = 'ok'").selectExpr(
+        "crawl_id", "url", "eff.capture_id", "eff.source", "eff.feed", "eff.feed_ord", "eff.kind", "eff.page",
+        "eff.item_id", "eff.fetched_at", "eff.body", "eff.doc")

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumflow.functions.sql import case, lit
 from forumflow.functions.text import has_text
 from forumflow.profiles import KINDS
 from forumflow.schemas import CAPTURES_SCHEMA
@@ -29,28 +30,29 @@ def distinct_captures(captures: DataFrame) -> DataFrame:
     return one.select("capture_id", *[F.col("r")[c].alias(c) for c in rest])
 
 
-def bad_reason(feed_ord_known: Column) -> Column:
-    """First validation failure of a capture row, NULL for a good row.
+def bad_reason(known_ord: str = "known_ord") -> str:
+    """SQL for the first validation failure of a capture row, NULL for a good row.
 
-    ``feed_ord_known`` is the feed's rank from the feed table (NULL when source and feed
-    form no feed row).
+    ``known_ord`` is the feed's rank from the feed table (NULL when source and feed form
+    no feed row).
     """
-    kind, page, item_id = F.col("kind"), F.col("page"), F.col("item_id")
-    return (F.when(kind.isNull() | ~kind.isin(*KINDS), F.lit("bad_kind"))
-            .when(feed_ord_known.isNull(), F.lit("unknown_feed"))
-            .when(F.col("feed_ord").isNull() | (F.col("feed_ord") != feed_ord_known), F.lit("feed_ord_mismatch"))
-            .when((kind == "list") & (page.isNull() | item_id.isNotNull()), F.lit("bad_list_row"))
-            .when(kind.isin("detail_json", "detail_html") & ~F.coalesce(has_text(item_id), F.lit(False)),
-                  F.lit("bad_detail_row"))
-            .when(F.col("attempt") < 1, F.lit("bad_attempt"))
-            .when((F.col("status") == 200) & F.col("body").isNull(), F.lit("ok_without_body")))
+    kinds = ", ".join(lit(k) for k in KINDS)
+    return case(
+        (f"kind IS NULL OR kind NOT IN ({kinds})", "'bad_kind'"),
+        (f"{known_ord} IS NULL", "'unknown_feed'"),
+        (f"feed_ord IS NULL OR feed_ord != {known_ord}", "'feed_ord_mismatch'"),
+        ("kind = 'list' AND (page IS NULL OR item_id IS NOT NULL)", "'bad_list_row'"),
+        (f"kind IN ('detail_json', 'detail_html') AND NOT coalesce({has_text('item_id')}, false)",
+         "'bad_detail_row'"),
+        ("attempt < 1", "'bad_attempt'"),
+        ("status = 200 AND body IS NULL", "'ok_without_body'"))
 
 
 def validate(captures: DataFrame, feeds: DataFrame) -> DataFrame:
     """Distinct captures with ``reason`` (NULL when valid)."""
     ranks = feeds.select("source", "feed", F.col("feed_ord").alias("known_ord")).dropDuplicates(["source", "feed"])
     rows = distinct_captures(captures).join(ranks, ["source", "feed"], "left")
-    return rows.select(*CAPTURE_COLUMNS, bad_reason(F.col("known_ord")).alias("reason"))
+    return rows.selectExpr(*CAPTURE_COLUMNS, f"{bad_reason()} AS reason")
 
 
 def ingest_captures(spark: SparkSession, captures_path: str, feeds: DataFrame, out_dir: str) -> DataFrame:
