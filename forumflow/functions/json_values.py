@@ -55,8 +55,8 @@ def json_closed(body: str) -> str:
     ws = lit(" \t\n\r")
     first = f"left(TRIM(LEADING {ws} FROM {body}), 1)"
     last = f"right(TRIM(TRAILING {ws} FROM {body}), 1)"
-    return case((f"{first} = '{{'", f"{last} = '}}'"), (f"{first} = '['", f"{last} = ']'"),
-                (f"{first} = '\"'", f"{last} = '\"'"), otherwise="true")
+    scalar = f"TRIM(BOTH {ws} FROM {body}) RLIKE {lit(JSON_SCALAR)}"
+    return case((f"{first} = '{{'", f"{last} = '}}'"), (f"{first} = '['", f"{last} = ']'"), otherwise=scalar)
 
 
 def parsed_json(body: str) -> str:

@@ -60,3 +60,32 @@ def row_hit(post_date: str, date_text: str) -> str:
 def keyed(with_detail: str = "with_detail", document_srl: str = "document_srl") -> str:
     """filter_keyed: with details wanted, rows need a document id; otherwise all stay."""
     return f"(NOT coalesce({with_detail}, false) OR {document_srl} IS NOT NULL)"
+
+
+# Reference SQL (DuckDB) for crawl_parameters over a table named crawls.
+CRAWL_PARAMETERS_SQL = r"""
+WITH b AS (
+  SELECT *,
+    try_strptime(nullif(regexp_extract(replace(replace(start_text, '.', '-'), '/', '-'), '(20[0-9]{2}-[0-9]{2}-[0-9]{2})', 1), ''), '%Y-%m-%d')::DATE AS cs,
+    try_strptime(nullif(regexp_extract(replace(replace(end_text, '.', '-'), '/', '-'), '(20[0-9]{2}-[0-9]{2}-[0-9]{2})', 1), ''), '%Y-%m-%d')::DATE AS ce,
+    replace(replace(trim(start_text), '.', '-'), '/', '-') AS os_text,
+    replace(replace(trim(end_text), '.', '-'), '/', '-') AS oe_text
+  FROM crawls
+), o AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(os_text, '[0-9]{8}') THEN try_strptime(os_text, '%Y%m%d')::DATE
+         WHEN regexp_full_match(os_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(os_text, '%Y-%m-%d')::DATE END AS os,
+    CASE WHEN regexp_full_match(oe_text, '[0-9]{8}') THEN try_strptime(oe_text, '%Y%m%d')::DATE
+         WHEN regexp_full_match(oe_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(oe_text, '%Y-%m-%d')::DATE END AS oe
+  FROM b
+)
+SELECT crawl_id, source, mode,
+  CASE WHEN mode = 'year' THEN NULL WHEN source IN ('questions', 'posts') THEN os WHEN cs > ce THEN ce ELSE cs END AS start_date,
+  CASE WHEN mode = 'year' THEN NULL WHEN source IN ('questions', 'posts') THEN oe WHEN cs > ce THEN cs ELSE ce END AS end_date,
+  (mode != 'year' AND source IN ('articles', 'board') AND coalesce(cs > ce, false)) AS swapped,
+  CASE WHEN mode = 'year' THEN target_year IS NOT NULL
+       WHEN source IN ('questions', 'posts') THEN
+         (coalesce(os_text, '') = '' OR os IS NOT NULL) AND (coalesce(oe_text, '') = '' OR oe IS NOT NULL)
+       ELSE cs IS NOT NULL AND ce IS NOT NULL END AS valid
+FROM o
+"""

@@ -162,3 +162,14 @@ def extract_embedded_json(t: Tables) -> DataFrame:
 def list_outcomes(t: Tables) -> DataFrame:
     """Outcomes of listing URLs (for page coverage)."""
     return resolve_attempts(t.captures.filter("kind = 'list'"), t.feeds)
+
+
+# Reference SQL (DuckDB) for extract_build_id over a table named captures.
+EXTRACT_BUILD_ID_SQL = r"""
+WITH h AS (
+  SELECT crawl_id, capture_id, fetched_at, nullif(regexp_extract(body, '"buildId"\s*:\s*"([^"]+)"', 1), '') AS build_id
+  FROM captures WHERE source = 'articles' AND kind = 'home' AND status = 200
+)
+SELECT crawl_id, arg_min(build_id, (fetched_at, capture_id)) AS build_id
+FROM h WHERE build_id IS NOT NULL GROUP BY crawl_id
+"""

@@ -339,3 +339,12 @@ def union_feeds(t: Tables) -> DataFrame:
     return stage.records.join(counts, ["crawl_id", "article_id"]) \
         .select("crawl_id", "article_id", "feed", "page", "pos", "n_feeds")
 
+
+
+# Reference SQL (DuckDB) for capture_duplicates over a table named captures.
+CAPTURE_DUPLICATES_SQL = """
+SELECT crawl_id, url, count(*) AS n_rows, count(DISTINCT capture_id) AS n_captures,
+       count(DISTINCT CASE WHEN status = 200 THEN capture_id END) AS n_ok
+FROM captures GROUP BY crawl_id, url
+HAVING count(*) > count(DISTINCT capture_id) OR count(DISTINCT CASE WHEN status = 200 THEN capture_id END) > 1
+"""

@@ -96,3 +96,34 @@ def effective_ok(captures: DataFrame, feeds: DataFrame, where: str | None = None
     return agg.filter("eff.outcome = 'ok'").selectExpr(
         "crawl_id", "url", "eff.capture_id", "eff.source", "eff.feed", "eff.feed_ord", "eff.kind", "eff.page",
         "eff.item_id", "eff.fetched_at", "eff.body", "eff.doc")
+
+
+# Reference SQL (DuckDB) for resolve_attempts over tables named captures and feeds.
+RESOLVE_ATTEMPTS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM captures),
+k AS (
+  SELECT c.* FROM c LEFT JOIN feeds f ON f.source = c.source AND f.feed = c.feed
+  WHERE (CASE WHEN c.kind IN ('list', 'home') THEN f.list_attempts ELSE f.detail_attempts END) IS NULL
+     OR c.attempt <= (CASE WHEN c.kind IN ('list', 'home') THEN f.list_attempts ELSE f.detail_attempts END)
+),
+o AS (
+  SELECT *, CASE
+    WHEN status = 200 AND (CASE WHEN kind = 'detail_json' OR (kind = 'list' AND source IN ('articles', 'questions', 'posts'))
+                                THEN coalesce(json_valid(body), false) ELSE body IS NOT NULL END) THEN 'ok'
+    WHEN source = 'articles' AND status IN (403, 404) THEN 'missing'
+    WHEN source IN ('questions', 'posts') AND status = 401 THEN 'auth_error' END AS outcome
+  FROM k
+),
+t AS (
+  SELECT *, row_number() OVER (PARTITION BY crawl_id, url ORDER BY fetched_at, capture_id) AS rn
+  FROM o WHERE outcome IS NOT NULL
+),
+g AS (
+  SELECT crawl_id, url, any_value(source) AS source, any_value(feed) AS feed, any_value(kind) AS kind,
+         max(page) AS page, max(item_id) AS item_id, count(DISTINCT capture_id) AS n_attempts
+  FROM k GROUP BY crawl_id, url
+)
+SELECT g.crawl_id, g.url, g.source, g.feed, g.kind, g.page, g.item_id, coalesce(t.outcome, 'exhausted') AS outcome,
+       t.capture_id, t.status, g.n_attempts
+FROM g LEFT JOIN t ON t.crawl_id = g.crawl_id AND t.url = g.url AND t.rn = 1
+"""
