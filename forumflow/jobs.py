@@ -280,12 +280,13 @@ def unified_posts(spark, data_dir):
 # Whole collect jobs
 
 def collect_articles(spark, data_dir):
+    """Article table, plus its reports: matches per feed and body fill rate per crawl."""
     t = _tables(spark, data_dir)
     stage = collect.article_stages(t)
-    table = _written(spark, stage.records.select(*collect.ARTICLE_COLUMNS), "articles")
-    _written(spark, reports._feed_counts(stage), "articles_feed_counts")
-    _written(spark, reports._fill(table), "articles_fill_rate")
-    return table
+    stage.records = _written(spark, stage.records, "articles")
+    _written(spark, reports.feed_counts_of(stage), "articles_feed_counts")
+    _written(spark, reports.fill_rate_of(stage.records), "articles_fill_rate")
+    return stage.records.select(*collect.ARTICLE_COLUMNS)
 
 
 def collect_board(spark, data_dir):
@@ -337,7 +338,7 @@ def shifted_items(spark, data_dir):
 # Analytics across crawls
 
 def merge_latest_records(spark, data_dir):
-    state = analytics.merge_latest(None, analytics.unified_records(_tables(spark, data_dir)))
+    state = analytics.merge_latest(None, analytics.unified_records(_tables(spark, data_dir), with_content=False))
     standing = _written(spark, state, "latest_records")
     return analytics.latest_view(standing)
 

@@ -15,8 +15,8 @@ from forumflow.functions.text import normalize_date, strip_text, wall_date
 from forumflow.operators.listing import board_pages_of, board_rows, json_items, list_pages
 from forumflow.operators.records import BOARD_ROW_KEPT, board_row_fields
 from forumflow.operators.topk import top_k
-from forumflow.plans.collect import (
-                                     collect_articles, collect_board, collect_board_year, collect_posts,
+from forumflow.plans.collect import (ARTICLE_COLUMNS, article_stages, collect_articles, collect_board,
+                                     collect_board_year, collect_posts,
                                      collect_questions)
 from forumflow.profiles import ARTICLES, BOARD, POSTS, QUESTIONS
 from forumflow.sources.tables import Tables
@@ -28,13 +28,14 @@ def _null(type_name: str):
     return F.lit(None).cast(type_name)
 
 
-def unified_records(t: Tables, include_board_year: bool = False) -> DataFrame:
+def unified_records(t: Tables, include_board_year: bool = False, with_content: bool = True) -> DataFrame:
     """Rows of the collect jobs in one shape with counters and the crawl's clock.
 
     Columns: source, crawl_id, item_id, title, author, post_date, url, content, views,
     comments, crawled_at (listing fetch time; NULL for questions and posts), as_of, tags.
     """
-    arts = collect_articles(t).select(
+    arts = (collect_articles(t) if with_content else
+            article_stages(t, with_bodies=False).records.select(*ARTICLE_COLUMNS)).select(
         F.lit(ARTICLES).alias("source"), "crawl_id", F.col("article_id").alias("item_id"), "title", "author",
         "post_date", "url", F.col("content_text").alias("content"), "views", "comments", "crawled_at",
         F.array().cast("array<string>").alias("tags"))
@@ -104,7 +105,7 @@ def latest_view(state: DataFrame) -> DataFrame:
 
 def merge_latest_records(t: Tables) -> DataFrame:
     """Each post's latest captured state over all crawls, merged crawl by crawl."""
-    return latest_view(merge_latest(None, unified_records(t)))
+    return latest_view(merge_latest(None, unified_records(t, with_content=False)))
 
 
 def daily_post_counts(t: Tables) -> DataFrame:
@@ -122,7 +123,7 @@ def _latest_crawl_rows(rows: DataFrame) -> DataFrame:
 
 
 def author_activity(t: Tables) -> DataFrame:
-    rows = unified_records(t).filter(F.col("source") != BOARD)
+    rows = unified_records(t, with_content=False).filter(F.col("source") != BOARD)
     latest = _latest_crawl_rows(rows).filter(F.col("author").isNotNull())
     return latest.groupBy("source", "author").agg(
         F.count_distinct("item_id").alias("n_posts"),
@@ -150,7 +151,7 @@ def top_viewed_posts(t: Tables, k: int = 10) -> DataFrame:
 
 
 def counter_deltas(t: Tables) -> DataFrame:
-    rows = unified_records(t).filter(F.col("item_id").isNotNull())
+    rows = unified_records(t, with_content=False).filter(F.col("item_id").isNotNull())
     snap = F.struct("crawl_id", "views", "comments", "as_of")
     order = F.struct("as_of", "crawl_id")
     agg = rows.groupBy("source", "item_id").agg(
@@ -165,7 +166,7 @@ def counter_deltas(t: Tables) -> DataFrame:
 
 
 def new_posts_per_crawl(t: Tables) -> DataFrame:
-    rows = unified_records(t).filter(F.col("item_id").isNotNull())
+    rows = unified_records(t, with_content=False).filter(F.col("item_id").isNotNull())
     first = rows.groupBy("source", "item_id").agg(F.min(F.struct("as_of", "crawl_id")).alias("first"))
     marked = rows.join(first, ["source", "item_id"])
     return marked.groupBy("crawl_id", "source").agg(

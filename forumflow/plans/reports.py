@@ -42,7 +42,7 @@ def empty_page_cutoff(t: Tables) -> DataFrame:
     return empty_page_stop(stats, t.feeds)
 
 
-def _feed_counts(stage: Stages) -> DataFrame:
+def feed_counts_of(stage: Stages) -> DataFrame:
     feeds_seen = stage.stats.select("crawl_id", "feed").distinct()
     matched = stage.matched.groupBy("crawl_id", "feed").agg(F.count("*").alias("matched"))
     kept = stage.records.groupBy("crawl_id", "feed").agg(F.count("*").alias("kept"))
@@ -54,20 +54,20 @@ def _feed_counts(stage: Stages) -> DataFrame:
 def feed_counts(t: Tables) -> DataFrame:
     """Per crawl and feed: matches after the cut before dedup, and output rows first seen there."""
     stages = all_stages(t, with_bodies=False)
-    return _union([_feed_counts(s) for s in stages.values()])
+    return _union([feed_counts_of(s) for s in stages.values()])
 
 
-def _fill(records: DataFrame) -> DataFrame:
-    return records.groupBy("crawl_id").agg(
-        F.count_if(F.coalesce(F.length("content_text") > 0, F.lit(False))).alias("filled"),
-        F.count("*").alias("total"))
+def fill_rate_of(records: DataFrame) -> DataFrame:
+    """Per crawl: records with a non-empty body, all records, and their ratio."""
+    counts = records.groupBy("crawl_id").agg(F.expr("count_if(coalesce(length(content_text) > 0, false))")
+                                             .alias("filled"), F.count("*").alias("total"))
+    return counts.selectExpr("crawl_id", "filled", "total", "CAST(filled / total AS DOUBLE) AS rate")
 
 
 def content_fill_rate(t: Tables) -> DataFrame:
     """Per articles or board crawl: records with a non-empty body, over all records."""
     parts = [article_stages(t).records, board_stages(t, "range").records]
-    filled = _union([_fill(r) for r in parts])
-    return filled.select("crawl_id", "filled", "total", (F.col("filled") / F.col("total")).cast("double").alias("rate"))
+    return _union([fill_rate_of(r) for r in parts])
 
 
 def _plans(stages: dict[str, Stages]) -> DataFrame:
@@ -84,7 +84,7 @@ def crawl_report(t: Tables) -> DataFrame:
         .groupBy("crawl_id", "feed").agg(F.count_if(F.col("outcome") == "ok").alias("pages_ok"),
                                          F.count_if(F.col("outcome") != "ok").alias("pages_failed"))
     stops = _union([s.stops.select("crawl_id", "feed", "stop_page") for s in stages.values()])
-    counts = _union([_feed_counts(s) for s in stages.values()])
+    counts = _union([feed_counts_of(s) for s in stages.values()])
     bodies = _union([s.records.groupBy("crawl_id", "feed").agg(
         F.count_if(F.coalesce(F.length("content_text") > 0, F.lit(False))).alias("bodies_filled"))
         for k, s in stages.items() if k in ("articles", "board", "board_year")])
