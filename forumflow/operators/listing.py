@@ -173,3 +173,54 @@ WITH h AS (
 SELECT crawl_id, arg_min(build_id, (fetched_at, capture_id)) AS build_id
 FROM h WHERE build_id IS NOT NULL GROUP BY crawl_id
 """
+
+
+# Reference SQL (DuckDB) for the effective ok listing pages of JSON feeds, over tables
+# named captures and feeds; used by the page plan references below.
+_JSON_LIST_PAGES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM captures WHERE kind = 'list' AND source IN ({sources})),
+k AS (
+  SELECT c.* FROM c LEFT JOIN feeds f ON f.source = c.source AND f.feed = c.feed
+  WHERE f.list_attempts IS NULL OR c.attempt <= f.list_attempts
+),
+t AS (
+  SELECT *, row_number() OVER (PARTITION BY crawl_id, url ORDER BY fetched_at, capture_id) AS rn
+  FROM k WHERE status = 200 AND coalesce(json_valid(body), false)
+     OR (source = 'articles' AND status IN (403, 404)) OR (source IN ('questions', 'posts') AND status = 401)
+)
+SELECT crawl_id, feed, page, body FROM t WHERE rn = 1 AND status = 200
+"""
+
+# Reference SQL (DuckDB) for page_plan_count.
+PAGE_PLAN_COUNT_SQL = """
+WITH pages AS ({pages}),
+n AS (
+  SELECT crawl_id, feed,
+    CAST(max(ceil(coalesce(CASE WHEN json_type(body, '$.count') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                                THEN CAST(json_extract(body, '$.count') AS DOUBLE) END, 0)
+             / greatest(coalesce(CASE WHEN json_type(body, '$.results') = 'ARRAY'
+                                      THEN json_array_length(body, '$.results') END, 0), 1))) AS INT) AS n_pages
+  FROM pages WHERE page = 1 GROUP BY crawl_id, feed
+)
+SELECT n.crawl_id, n.feed, CAST(p AS INT) AS page,
+       replace(replace(f.list_url, '{{page}}', CAST(p AS VARCHAR)), '{{feed}}', n.feed) AS url, n.n_pages
+FROM n JOIN feeds f ON f.feed = n.feed, unnest(range(1, n.n_pages + 1)) AS r(p)
+WHERE n.n_pages > 0
+""".format(pages=_JSON_LIST_PAGES_SQL.format(sources="'questions', 'posts'"))
+
+# Reference SQL (DuckDB) for page_plan_total.
+PAGE_PLAN_TOTAL_SQL = """
+WITH pages AS ({pages}),
+n AS (
+  SELECT crawl_id, feed,
+    CAST(max(CASE WHEN json_type(body, '$.totalPages') IN ('UBIGINT', 'BIGINT')
+                  THEN CAST(json_extract(body, '$.totalPages') AS BIGINT)
+                  WHEN json_type(body, '$.totalPages') = 'DOUBLE'
+                  THEN CAST(trunc(CAST(json_extract(body, '$.totalPages') AS DOUBLE)) AS BIGINT) END) AS INT) AS n_pages
+  FROM pages WHERE page = 0 GROUP BY crawl_id, feed
+)
+SELECT n.crawl_id, n.feed, CAST(p AS INT) AS page,
+       replace(replace(f.list_url, '{{page}}', CAST(p AS VARCHAR)), '{{feed}}', n.feed) AS url, n.n_pages
+FROM n JOIN feeds f ON f.feed = n.feed, unnest(range(0, n.n_pages)) AS r(p)
+WHERE n.n_pages > 0
+""".format(pages=_JSON_LIST_PAGES_SQL.format(sources="'articles'"))

@@ -348,3 +348,22 @@ SELECT crawl_id, url, count(*) AS n_rows, count(DISTINCT capture_id) AS n_captur
 FROM captures GROUP BY crawl_id, url
 HAVING count(*) > count(DISTINCT capture_id) OR count(DISTINCT CASE WHEN status = 200 THEN capture_id END) > 1
 """
+
+
+# Reference SQL (DuckDB) for attempt_outcome_summary, built on the resolve_attempts reference.
+def _attempt_outcome_summary_sql() -> str:
+    from forumflow.sources.attempts import RESOLVE_ATTEMPTS_SQL
+    resolved = RESOLVE_ATTEMPTS_SQL.replace(
+        "SELECT g.crawl_id, g.url, g.source, g.feed, g.kind, g.page, g.item_id, coalesce(t.outcome, 'exhausted') AS outcome,",
+        "SELECT g.crawl_id, g.url, g.source, g.feed, g.kind, g.page, g.item_id, coalesce(t.outcome, 'exhausted') AS outcome,"
+        " CAST(coalesce(t.fetched_at, g.first_at) AS DATE) AS day,")
+    resolved = resolved.replace("count(DISTINCT capture_id) AS n_attempts",
+                                "count(DISTINCT capture_id) AS n_attempts, min(fetched_at) AS first_at")
+    return f"""
+SELECT source, kind, day, outcome, count(*) AS n_urls, CAST(sum(n_attempts) AS BIGINT) AS n_attempts,
+       count(*) FILTER (WHERE n_attempts > 1) AS n_retried
+FROM ({resolved}) GROUP BY source, kind, day, outcome
+"""
+
+
+ATTEMPT_OUTCOME_SUMMARY_SQL = _attempt_outcome_summary_sql()

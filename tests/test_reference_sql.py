@@ -8,9 +8,9 @@ import pytest
 
 from forumflow import jobs
 from forumflow.operators.filters import CRAWL_PARAMETERS_SQL
-from forumflow.operators.listing import EXTRACT_BUILD_ID_SQL
+from forumflow.operators.listing import EXTRACT_BUILD_ID_SQL, PAGE_PLAN_COUNT_SQL, PAGE_PLAN_TOTAL_SQL
 from forumflow.plans.collect import COLLECT_QUESTIONS_SQL
-from forumflow.plans.reports import CAPTURE_DUPLICATES_SQL
+from forumflow.plans.reports import ATTEMPT_OUTCOME_SUMMARY_SQL, CAPTURE_DUPLICATES_SQL
 from forumflow.sources.attempts import RESOLVE_ATTEMPTS_SQL
 
 CASES = {
@@ -19,6 +19,9 @@ CASES = {
     "crawl_parameters": (jobs.crawl_parameters, CRAWL_PARAMETERS_SQL),
     "extract_build_id": (jobs.extract_build_id, EXTRACT_BUILD_ID_SQL),
     "collect_questions": (jobs.collect_questions, COLLECT_QUESTIONS_SQL),
+    "page_plan_count": (jobs.page_plan_count, PAGE_PLAN_COUNT_SQL),
+    "page_plan_total": (jobs.page_plan_total, PAGE_PLAN_TOTAL_SQL),
+    "attempt_outcome_summary": (jobs.attempt_outcome_summary, ATTEMPT_OUTCOME_SUMMARY_SQL),
 }
 
 
