@@ -327,3 +327,93 @@ _COUNTER = (r"CASE json_type(item, '$.NAME') "
 for _name in ("answer_count", "like_count", "view_count"):
     COLLECT_QUESTIONS_SQL = COLLECT_QUESTIONS_SQL.replace(f"@COUNTER({_name})@", _COUNTER.replace("NAME", _name))
 COLLECT_QUESTIONS_SQL = COLLECT_QUESTIONS_SQL.replace("@WS@", _WS)
+
+
+# Reference SQL (DuckDB) for the article records of collect_articles before bodies are
+# attached (every column but content_text), over tables captures, crawls and feeds.
+ARTICLE_RECORDS_SQL = r"""
+WITH c AS (SELECT DISTINCT * FROM captures WHERE source = 'articles' AND kind = 'list'),
+k AS (
+  SELECT c.* FROM c JOIN feeds f ON f.source = c.source AND f.feed = c.feed
+  WHERE f.list_attempts IS NULL OR c.attempt <= f.list_attempts
+),
+t AS (
+  SELECT *, row_number() OVER (PARTITION BY crawl_id, url ORDER BY fetched_at, capture_id) AS rn
+  FROM k WHERE (status = 200 AND coalesce(json_valid(body), false)) OR status IN (403, 404)
+),
+pages AS (SELECT crawl_id, feed, feed_ord, page, body, fetched_at FROM t WHERE rn = 1 AND status = 200),
+plan AS (
+  SELECT crawl_id, feed, max(CASE WHEN json_type(body, '$.totalPages') IN ('UBIGINT', 'BIGINT')
+                                  THEN CAST(json_extract(body, '$.totalPages') AS BIGINT)
+                                  WHEN json_type(body, '$.totalPages') = 'DOUBLE'
+                                  THEN CAST(trunc(CAST(json_extract(body, '$.totalPages') AS DOUBLE)) AS BIGINT) END) AS n
+  FROM pages WHERE page = 0 GROUP BY crawl_id, feed
+),
+planned AS (SELECT p.* FROM pages p JOIN plan USING (crawl_id, feed) WHERE p.page >= 0 AND p.page <= plan.n - 1),
+items AS (
+  SELECT crawl_id, feed, feed_ord, page, fetched_at, pos, json_extract(body, '$.content[' || pos || ']') AS item
+  FROM (SELECT *, unnest(range(CAST(CASE WHEN json_type(body, '$.content') = 'ARRAY'
+                                         THEN json_array_length(body, '$.content') ELSE 0 END AS BIGINT))) AS pos
+        FROM planned)
+),
+params AS (
+  SELECT crawl_id,
+    try_strptime(nullif(regexp_extract(replace(replace(start_text, '.', '-'), '/', '-'), '(20[0-9]{2}-[0-9]{2}-[0-9]{2})', 1), ''), '%Y-%m-%d')::DATE AS a,
+    try_strptime(nullif(regexp_extract(replace(replace(end_text, '.', '-'), '/', '-'), '(20[0-9]{2}-[0-9]{2}-[0-9]{2})', 1), ''), '%Y-%m-%d')::DATE AS b
+  FROM crawls WHERE source = 'articles' AND mode = 'range'
+),
+recs AS (
+  SELECT i.*,
+    CASE WHEN json_type(item, '$.id') IN ('VARCHAR', 'UBIGINT', 'BIGINT')
+              AND regexp_full_match(regexp_replace(json_extract_string(item, '$.id'), '^@WS@+|@WS@+$', '', 'g'), '[0-9]+')
+         THEN regexp_replace(json_extract_string(item, '$.id'), '^@WS@+|@WS@+$', '', 'g') END AS article_id,
+    nullif(regexp_replace(json_extract_string(item, '$.title'), '^@WS@+|@WS@+$', '', 'g'), '') AS title,
+    CASE WHEN json_type(item, '$.category') = 'OBJECT' THEN json_extract_string(item, '$.category.defaultLabel') END AS category,
+    CASE WHEN json_type(item, '$.displayAuthor') = 'OBJECT' THEN json_extract_string(item, '$.displayAuthor.nickname') END AS author,
+    regexp_replace(json_extract_string(item, '$.dateCreated'), '^@WS@+|@WS@+$', '', 'g') AS created_at,
+    try_strptime(nullif(regexp_extract(replace(replace(json_extract_string(item, '$.dateCreated'), '.', '-'), '/', '-'),
+                                       '(20[0-9]{2}-[0-9]{2}-[0-9]{2})', 1), ''), '%Y-%m-%d')::DATE AS post_date,
+    @COUNTER(viewCount)@ AS views,
+    @COUNTER(assentCount)@ AS assent,
+    @COUNTER(dissentCount)@ AS dissent,
+    @COUNTER(noteCount)@ AS comments
+  FROM items i
+),
+hits AS (
+  SELECT r.*, (r.article_id IS NOT NULL AND p.a IS NOT NULL AND p.b IS NOT NULL AND r.post_date IS NOT NULL
+               AND r.post_date BETWEEN least(p.a, p.b) AND greatest(p.a, p.b)) AS hit
+  FROM recs r JOIN params p USING (crawl_id)
+),
+stats AS (
+  SELECT pl.crawl_id, pl.feed, pl.page, count(*) FILTER (WHERE h.hit) AS hits
+  FROM planned pl JOIN params USING (crawl_id)
+  LEFT JOIN hits h ON h.crawl_id = pl.crawl_id AND h.feed = pl.feed AND h.page = pl.page
+  GROUP BY pl.crawl_id, pl.feed, pl.page
+),
+streak AS (
+  SELECT *, idx - coalesce(max(CASE WHEN hits > 0 THEN idx END) OVER (PARTITION BY crawl_id, feed ORDER BY page
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS run
+  FROM (SELECT *, row_number() OVER (PARTITION BY crawl_id, feed ORDER BY page) AS idx FROM stats)
+),
+stops AS (
+  SELECT s.crawl_id, s.feed, min(CASE WHEN s.run >= f.stop_after THEN s.page END) AS stop_page
+  FROM streak s JOIN feeds f ON f.feed = s.feed GROUP BY s.crawl_id, s.feed
+),
+kept AS (
+  SELECT h.*, row_number() OVER (PARTITION BY h.crawl_id, h.article_id ORDER BY h.feed_ord, h.page, h.pos) AS first
+  FROM hits h JOIN stops s USING (crawl_id, feed)
+  WHERE h.hit AND (s.stop_page IS NULL OR h.page <= s.stop_page)
+)
+SELECT crawl_id, article_id, title, 'https://forum-a.example/articles/' || article_id AS url, category, author,
+       created_at, post_date, views, assent, dissent, comments, fetched_at AS crawled_at
+FROM kept WHERE first = 1
+"""
+_PLAIN = (r"CASE json_type(item, '$.NAME') "
+          r"WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match(regexp_replace(json_extract_string(item, '$.NAME'), '^@WS@+|@WS@+$', '', 'g'), '[+-]?[0-9]+') "
+          r"THEN TRY_CAST(regexp_replace(json_extract_string(item, '$.NAME'), '^@WS@+|@WS@+$', '', 'g') AS BIGINT) END "
+          r"WHEN 'UBIGINT' THEN CAST(json_extract(item, '$.NAME') AS BIGINT) "
+          r"WHEN 'BIGINT' THEN CAST(json_extract(item, '$.NAME') AS BIGINT) "
+          r"WHEN 'DOUBLE' THEN CAST(trunc(CAST(json_extract(item, '$.NAME') AS DOUBLE)) AS BIGINT) END")
+for _name in ("viewCount", "assentCount", "dissentCount", "noteCount"):
+    ARTICLE_RECORDS_SQL = ARTICLE_RECORDS_SQL.replace(f"@COUNTER({_name})@", _PLAIN.replace("NAME", _name))
+ARTICLE_RECORDS_SQL = ARTICLE_RECORDS_SQL.replace("@WS@", _WS)

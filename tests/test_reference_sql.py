@@ -50,3 +50,10 @@ def test_matches_reference_sql(spark, sf001, duck, name):
     df = job(spark, sf001)
     expected = duck.execute(f"SELECT {', '.join(df.columns)} FROM ({sql})").fetchall()
     assert _rows(df.collect()) == _rows(expected)
+
+
+def test_article_records_match_reference_sql(spark, sf001, duck):
+    from forumflow.plans.collect import ARTICLE_RECORDS_SQL
+    df = jobs.collect_articles(spark, sf001).drop("content_text")
+    expected = duck.execute(f"SELECT {', '.join(df.columns)} FROM ({ARTICLE_RECORDS_SQL})").fetchall()
+    assert _rows(df.collect()) == _rows(expected)
