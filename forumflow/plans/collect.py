@@ -24,7 +24,7 @@ from forumflow.operators.cutoffs import apply_cut, feed_stops, page_stats
 from forumflow.operators.dedup import first_wins
 from forumflow.operators.filters import crawl_parameters, date_hit, keyed, row_hit
 from forumflow.operators.listing import board_pages_of, board_rows, count_plan, json_items, links_plan, list_pages, \
-    total_plan
+    share_list_pages, total_plan
 from forumflow.operators.records import (BOARD_ROW_KEPT, article_fields, article_id, board_details,
                                          board_row_fields, post_fields, question_fields, with_post_description)
 from forumflow.profiles import ARTICLES, BOARD, POSTS, QUESTIONS
@@ -91,7 +91,7 @@ def article_stages(t: Tables, with_bodies: bool = True, planned: bool = True) ->
     items = items.selectExpr(*ITEM_COLUMNS, "with_detail", "article_id", *article_fields(),
                              f"article_id IS NOT NULL AND {date_hit(normalize_date(as_string('item', '$.dateCreated')))}"
                              " AS hit")
-    items = materialize(items)
+    items = materialize(items, "article_items")
     stats, stops, matched = _cut(items, t)
     records = first_wins(matched.drop("hit"), ["crawl_id", "article_id"])
     if with_bodies:
@@ -111,7 +111,7 @@ def collect_articles(t: Tables) -> DataFrame:
 
 def board_stages(t: Tables, mode: str = "range", planned: bool = True, with_details: bool = True) -> Stages:
     params = _params(t, BOARD, mode)
-    parsed = materialize(board_pages_of(t))
+    parsed = parsed_board_pages(t)
     plan = links_plan(t, parsed).join(params.select("crawl_id", "max_pages"), "crawl_id") \
         .selectExpr("crawl_id", "feed", "coalesce(max_pages, n_pages) AS n_pages")
     rows = board_rows(_planned(parsed, plan, 1) if planned else parsed).join(params, "crawl_id")
@@ -134,6 +134,13 @@ def board_stages(t: Tables, mode: str = "range", planned: bool = True, with_deta
     return Stages(items, stats, stops, matched, records, plan)
 
 
+def parsed_board_pages(t: Tables) -> DataFrame:
+    """Parsed board listing pages, computed once per job and shared by its branches."""
+    if "board_pages" not in t.shared:
+        t.shared["board_pages"] = materialize(board_pages_of(t), "board_pages")
+    return t.shared["board_pages"]
+
+
 def merge_board_details(t: Tables, records: DataFrame) -> DataFrame:
     """merge_detail: detail body and tags overwrite when non-empty; detail counters,
     category and date only fill the record's NULLs. Records of crawls that want no
@@ -179,7 +186,7 @@ def _feed_stages(t: Tables, source: str, planned: bool = True) -> tuple[Stages,
     fields = question_fields() if source == QUESTIONS else post_fields()
     items = items.selectExpr(*ITEM_COLUMNS, *fields, "valid", "start_date", "end_date", "item")
     items = items.selectExpr("*", f"{date_hit('post_date')} AS hit").drop("valid", "start_date", "end_date")
-    items = materialize(items)
+    items = materialize(items, f"{source}_items")
     stats, stops, matched = _cut(items, t)
     records = first_wins(matched.drop("hit"), ["crawl_id", "id"])
     return Stages(items, stats, stops, matched, records, plan), records
@@ -207,7 +214,8 @@ def collect_posts(t: Tables) -> DataFrame:
 
 
 def all_stages(t: Tables, planned: bool = True, with_bodies: bool = True) -> dict[str, Stages]:
-    """Stages of every collect job, keyed by job name."""
+    """Stages of every collect job, keyed by job name (listing pages resolved once)."""
+    share_list_pages(t)
     return {
         "articles": article_stages(t, with_bodies=with_bodies, planned=planned),
         "board": board_stages(t, "range", planned=planned, with_details=with_bodies),

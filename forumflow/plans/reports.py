@@ -81,28 +81,29 @@ def crawl_report(t: Tables) -> DataFrame:
     stages = all_stages(t)
     plans = _plans(stages).groupBy("crawl_id", "feed").agg(F.max("pages_planned").alias("pages_planned"))
     outcomes = resolve_attempts(t.captures.filter("kind = 'list'"), t.feeds) \
-        .groupBy("crawl_id", "feed").agg(F.count_if(F.col("outcome") == "ok").alias("pages_ok"),
-                                         F.count_if(F.col("outcome") != "ok").alias("pages_failed"))
+        .groupBy("crawl_id", "feed").agg(F.expr("count_if(outcome = 'ok')").alias("pages_ok"),
+                                         F.expr("count_if(outcome != 'ok')").alias("pages_failed"))
     stops = _union([s.stops.select("crawl_id", "feed", "stop_page") for s in stages.values()])
-    counts = _union([feed_counts_of(s) for s in stages.values()])
-    bodies = _union([s.records.groupBy("crawl_id", "feed").agg(
-        F.count_if(F.coalesce(F.length("content_text") > 0, F.lit(False))).alias("bodies_filled"))
-        for k, s in stages.items() if k in ("articles", "board", "board_year")])
+    matched = _union([s.matched.groupBy("crawl_id", "feed").agg(F.count("*").alias("matched"))
+                      for s in stages.values()])
+    kept = _union([s.records.groupBy("crawl_id", "feed").agg(
+        F.count("*").alias("kept"),
+        F.expr("count_if(coalesce(length(content_text) > 0, false))").alias("bodies_filled"))
+        for k, s in stages.items() if k in ("articles", "board", "board_year")]
+        + [s.records.groupBy("crawl_id", "feed").agg(F.count("*").alias("kept"),
+                                                     F.lit(0).cast("long").alias("bodies_filled"))
+           for k, s in stages.items() if k in ("questions", "posts")])
     keys = _union([plans.select("crawl_id", "feed"), outcomes.select("crawl_id", "feed")]).distinct()
     # Only crawls known to the crawl table are reported.
     keys = keys.join(t.crawls.select("crawl_id"), "crawl_id", "left_semi")
     out = keys.join(plans, ["crawl_id", "feed"], "left").join(outcomes, ["crawl_id", "feed"], "left") \
-        .join(stops, ["crawl_id", "feed"], "left").join(counts, ["crawl_id", "feed"], "left") \
-        .join(bodies, ["crawl_id", "feed"], "left")
-    zero = F.lit(0).cast("long")
-    return out.select("crawl_id", "feed",
-                      F.coalesce("pages_planned", zero).alias("pages_planned"),
-                      F.coalesce("pages_ok", zero).alias("pages_ok"),
-                      F.coalesce("pages_failed", zero).alias("pages_failed"),
-                      F.col("stop_page").cast("int").alias("stop_page"),
-                      F.coalesce("matched", zero).alias("matched"),
-                      F.coalesce("kept", zero).alias("kept"),
-                      F.coalesce("bodies_filled", zero).alias("bodies_filled"))
+        .join(stops, ["crawl_id", "feed"], "left").join(matched, ["crawl_id", "feed"], "left") \
+        .join(kept, ["crawl_id", "feed"], "left")
+    return out.selectExpr("crawl_id", "feed",
+                          "coalesce(pages_planned, 0L) AS pages_planned", "coalesce(pages_ok, 0L) AS pages_ok",
+                          "coalesce(pages_failed, 0L) AS pages_failed", "CAST(stop_page AS INT) AS stop_page",
+                          "coalesce(matched, 0L) AS matched", "coalesce(kept, 0L) AS kept",
+                          "coalesce(bodies_filled, 0L) AS bodies_filled")
 
 
 def _detail_targets(t: Tables) -> DataFrame:

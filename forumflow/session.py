@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC session clock (day boundaries and years are read in
@@ -52,12 +55,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an intermediate that several branches of a job read.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write an intermediate that several branches of a job read, and read it back.
 
-    With a shared checkpoint folder the rows are written there once (reliable against
-    executor loss); without one the plan is left as it is and recomputed per branch.
+    With a shared checkpoint folder the rows are computed once and written there as a
+    parquet table (reliable against executor loss, and the lineage ends at the table);
+    without one the plan is left as it is and recomputed per branch.
     """
-    if checkpoint_dir(df.sparkSession) is None:
+    base = checkpoint_dir(df.sparkSession)
+    if base is None:
         return df
-    return df.checkpoint(eager=True)
+    path = os.path.join(base, "forumflow-stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

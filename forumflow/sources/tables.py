@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +13,17 @@ from forumflow.schemas import CAPTURES_SCHEMA, CRAWLS_SCHEMA, FEEDS_SCHEMA
 
 @dataclass(frozen=True)
 class Tables:
-    """The three inputs every job reads: captured responses, crawl runs and feed settings."""
+    """The three inputs every job reads: captured responses, crawl runs and feed settings.
+
+    ``shared`` holds intermediates that several parts of one job read (for example the
+    parsed board listing pages), so that they are computed once per job.
+    """
 
     captures: DataFrame
     crawls: DataFrame
     feeds: DataFrame
     captures_path: str | None = None
+    shared: dict = field(default_factory=dict, compare=False, repr=False)
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
@@ -44,12 +49,26 @@ def read_feeds(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEEDS_SCHEMA).parquet(path)
 
 
+# Up to this many rows a settings table (feeds, crawls) is held as a local relation: the
+# planner then broadcasts it without a scan job per use. Larger tables stay distributed
+# and are joined by size (broadcast under the threshold, shuffle beyond it).
+LOCAL_TABLE_MAX_ROWS = 50_000
+
+
+def as_local_if_small(df: DataFrame, max_rows: int = LOCAL_TABLE_MAX_ROWS) -> DataFrame:
+    """The table as a local relation when it has at most ``max_rows`` rows, else unchanged."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
     """Read ``captures``, ``crawls`` and ``feeds`` parquet data from one folder."""
     return Tables(
         captures=read_captures(spark, os.path.join(data_dir, "captures.parquet")),
-        crawls=read_crawls(spark, os.path.join(data_dir, "crawls.parquet")),
-        feeds=read_feeds(spark, os.path.join(data_dir, "feeds.parquet")),
+        crawls=as_local_if_small(read_crawls(spark, os.path.join(data_dir, "crawls.parquet"))),
+        feeds=as_local_if_small(read_feeds(spark, os.path.join(data_dir, "feeds.parquet"))),
         captures_path=os.path.join(data_dir, "captures.parquet"),
     )
 
