@@ -58,7 +58,11 @@ _shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the package importable by Python workers (once per application)."""
+    """Make the package importable by Python workers (once per application).
+
+    The package is zipped and added with ``addPyFile``; with a shared checkpoint folder
+    the zip is placed there, so every executor can fetch it.
+    """
     app = spark.sparkContext.applicationId
     if app in _shipped:
         return
@@ -70,9 +74,19 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    target = os.path.join(tempfile.mkdtemp(prefix="forumflow-pkg-"), "forumflow.zip")
-    with open(target, "wb") as fh:
-        fh.write(buf.getvalue())
+    shared = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if shared.isDefined():
+        target = os.path.join(shared.get(), f"forumflow-pkg-{app}", "forumflow.zip")
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(target)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        stream = fs.create(path, True)
+        stream.write(bytearray(buf.getvalue()))
+        stream.close()
+    else:
+        target = os.path.join(tempfile.mkdtemp(prefix="forumflow-pkg-"), "forumflow.zip")
+        with open(target, "wb") as fh:
+            fh.write(buf.getvalue())
     spark.sparkContext.addPyFile(target)
     _shipped.add(app)
 

@@ -12,7 +12,7 @@ from forumflow.functions.json_values import as_string, decode_author, field, is_
     plain_counter
 from forumflow.functions.sql import case, lit
 from forumflow.functions.text import normalize_date, strip_text, wall_date
-from forumflow.operators.listing import board_pages_of, board_rows, json_items, list_pages
+from forumflow.operators.listing import board_pages_of, board_rows, json_items, list_pages, share_list_pages
 from forumflow.operators.records import BOARD_ROW_KEPT, board_row_fields
 from forumflow.operators.topk import top_k
 from forumflow.plans.collect import (ARTICLE_COLUMNS, article_stages, collect_articles, collect_board,
@@ -34,6 +34,7 @@ def unified_records(t: Tables, include_board_year: bool = False, with_content: b
     Columns: source, crawl_id, item_id, title, author, post_date, url, content, views,
     comments, crawled_at (listing fetch time; NULL for questions and posts), as_of, tags.
     """
+    share_list_pages(t)
     arts = (collect_articles(t) if with_content else
             article_stages(t, with_bodies=False).records.select(*ARTICLE_COLUMNS)).select(
         F.lit(ARTICLES).alias("source"), "crawl_id", F.col("article_id").alias("item_id"), "title", "author",

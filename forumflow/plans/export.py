@@ -91,7 +91,11 @@ def export_csv(t: Tables, out_dir: str) -> DataFrame:
         cols = list(EXPORT_COLUMNS[source])
         header = [BOM + cols[0], *cols[1:]]
         staged = os.path.join(out_dir, f"_{source}_{uuid.uuid4().hex}")
-        (rows.repartition("folder").sortWithinPartitions("folder", "crawl_id", "feed_ord", "page", "pos")
+        # Range partitioning keeps each folder's rows in discovery order across part files
+        # (part-00000, part-00001, ...) and splits a large crawl over several tasks.
+        parts = max(1, spark.sparkContext.defaultParallelism)
+        (rows.repartitionByRange(parts, "folder", "feed_ord", "page", "pos")
+         .sortWithinPartitions("folder", "feed_ord", "page", "pos")
          .select("folder", *[F.col(c).alias(h) for c, h in zip(cols, header)])
          .write.partitionBy("folder").option("header", True).option("quote", '"').option("escape", '"')
          .option("emptyValue", "").option("nullValue", "").option("ignoreLeadingWhiteSpace", False)

@@ -25,9 +25,11 @@ def test_export_round_trip(spark, sf0001):
         with open(files[0], "rb") as fh:
             assert fh.read(3) == b"\xef\xbb\xbf"
         cols = list(EXPORT_COLUMNS[row["source"]])
-        back = export.read_export(spark, folder)
-        assert back.columns == cols
-        got = [tuple(r) for r in back.collect()]
+        got = []
+        for path in files:
+            back = export.read_export(spark, path)
+            assert back.columns == cols
+            got += [tuple(r) for r in back.collect()]
         expected = []
         for frame in records[row["source"]]:
             part = export.export_rows(row["source"], frame).filter(f"crawl_id = {row['crawl_id']}")
