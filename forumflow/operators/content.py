@@ -42,7 +42,7 @@ def detail_docs(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     captures = t.captures.filter(DETAIL_KINDS_SQL)
     if ids is not None:
         captures = captures.join(ids, ["crawl_id", "item_id"], "left_semi")
-    pages = effective_ok(captures, t.feeds)
+    pages = effective_ok(captures, t.feeds, by_item=True)
     doc = f"CASE WHEN kind = 'detail_json' THEN doc ELSE {embedded_state('body')} END"
     return pages.selectExpr("crawl_id", "item_id", "kind", "fetched_at", "capture_id", f"{doc} AS doc") \
         .filter("doc IS NOT NULL")

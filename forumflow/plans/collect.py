@@ -149,7 +149,7 @@ def merge_board_details(t: Tables, records: DataFrame) -> DataFrame:
         .selectExpr("crawl_id", "document_srl AS item_id")
     captures = t.captures.filter(f"source = {lit(BOARD)} AND kind = 'detail_html'") \
         .join(wanted, ["crawl_id", "item_id"], "left_semi")
-    details = board_details(effective_ok(captures, t.feeds))
+    details = board_details(effective_ok(captures, t.feeds, by_item=True))
     rest = ", ".join(c for c in details.columns if c not in ("crawl_id", "item_id"))
     one = details.groupBy("crawl_id", "item_id").agg(
         F.expr(f"min_by(struct({rest}), struct(fetched_at, capture_id))").alias("d")) \

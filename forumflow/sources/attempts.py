@@ -73,12 +73,17 @@ def resolve_attempts(captures: DataFrame, feeds: DataFrame, detail: bool = False
     return out if detail else out.select(*RESOLVE_COLUMNS)
 
 
-def effective_ok(captures: DataFrame, feeds: DataFrame, where: str | None = None) -> DataFrame:
+def effective_ok(captures: DataFrame, feeds: DataFrame, where: str | None = None,
+                 by_item: bool = False) -> DataFrame:
     """Effective responses whose outcome is ok, one per (crawl_id, url).
 
     JSON kinds carry the parsed body as ``doc`` (VARIANT, parsed once, before the
     shuffle) and a NULL ``body``; HTML kinds carry ``body`` and a NULL ``doc``.
     ``where`` (SQL) narrows the captures first and is pushed down to the scan.
+
+    ``by_item`` groups detail pages by (crawl_id, item_id, url): the same result, since a
+    detail URL belongs to one item, but captures already partitioned by (crawl_id,
+    item_id) for a join with wanted ids are then aggregated without a second shuffle.
     """
     c = captures if where is None else captures.filter(where)
     c = _within_policy(c.select("capture_id", "crawl_id", "source", "feed", "feed_ord", "kind", "page",
@@ -90,7 +95,8 @@ def effective_ok(captures: DataFrame, feeds: DataFrame, where: str | None = None
     c = c.selectExpr("*", f"{OUTCOME_OF_OK} AS outcome")
     payload = (f"struct(capture_id, source, feed, feed_ord, kind, page, item_id, status, fetched_at, outcome, "
                f"CASE WHEN NOT {json_kind} THEN body END AS body, doc)")
-    agg = c.groupBy("crawl_id", "url").agg(
+    keys = ["crawl_id", "item_id", "url"] if by_item else ["crawl_id", "url"]
+    agg = c.groupBy(*keys).agg(
         F.expr(f"min_by({payload}, CASE WHEN outcome IS NOT NULL THEN struct(fetched_at, capture_id) END)")
         .alias("eff"))
     return agg.filter("eff.outcome = 'ok'").selectExpr(

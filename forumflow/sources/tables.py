@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forumflow.schemas import CAPTURES_SCHEMA, CRAWLS_SCHEMA, FEEDS_SCHEMA
 
@@ -49,18 +50,37 @@ def read_feeds(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEEDS_SCHEMA).parquet(path)
 
 
-# Up to this many rows a settings table (feeds, crawls) is held as a local relation: the
-# planner then broadcasts it without a scan job per use. Larger tables stay distributed
-# and are joined by size (broadcast under the threshold, shuffle beyond it).
-LOCAL_TABLE_MAX_ROWS = 50_000
+# Up to this many rows a settings table (feeds, crawls) is held as an inline local
+# relation: its size is known to the planner, which broadcasts it without a job per use.
+# Larger tables stay distributed and are joined by size (broadcast under the threshold,
+# shuffle beyond it).
+LOCAL_TABLE_MAX_ROWS = 10_000
+
+
+def _literal(value, data_type: T.DataType) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(data_type, T.StringType):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(data_type, T.BooleanType):
+        return "TRUE" if value else "FALSE"
+    if isinstance(data_type, T.TimestampType):
+        return f"timestamp_micros({int(value)})"
+    return str(value)
 
 
 def as_local_if_small(df: DataFrame, max_rows: int = LOCAL_TABLE_MAX_ROWS) -> DataFrame:
-    """The table as a local relation when it has at most ``max_rows`` rows, else unchanged."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
+    """The table as an inline local relation when it has at most ``max_rows`` rows, else unchanged."""
+    fields = df.schema.fields
+    probe = df.selectExpr(*[f"unix_micros(`{f.name}`) AS `{f.name}`" if isinstance(f.dataType, T.TimestampType)
+                            else f"`{f.name}`" for f in fields])
+    rows = probe.limit(max_rows + 1).collect()
+    if len(rows) > max_rows or not rows:
         return df
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    values = ", ".join("(" + ", ".join(_literal(v, f.dataType) for v, f in zip(row, fields)) + ")" for row in rows)
+    names = ", ".join(f"c{i}" for i in range(len(fields)))
+    cols = ", ".join(f"CAST(c{i} AS {f.dataType.simpleString()}) AS `{f.name}`" for i, f in enumerate(fields))
+    return df.sparkSession.sql(f"SELECT {cols} FROM VALUES {values} AS t({names})")
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
