@@ -425,3 +425,118 @@ _PLAIN = (r"CASE json_type(item, '$.NAME') "
 for _name in ("viewCount", "assentCount", "dissentCount", "noteCount"):
     ARTICLE_RECORDS_SQL = ARTICLE_RECORDS_SQL.replace(f"@COUNTER({_name})@", _PLAIN.replace("NAME", _name))
 ARTICLE_RECORDS_SQL = ARTICLE_RECORDS_SQL.replace("@WS@", _WS)
+
+
+# Reference SQL (DuckDB) for the post records of collect_posts (every column but
+# description, whose HTML fallback has no SQL form), over captures, crawls and feeds.
+POST_RECORDS_SQL = r"""
+WITH c AS (SELECT DISTINCT * FROM captures WHERE source = 'posts' AND kind = 'list'),
+k AS (
+  SELECT c.* FROM c JOIN feeds f ON f.source = c.source AND f.feed = c.feed
+  WHERE f.list_attempts IS NULL OR c.attempt <= f.list_attempts
+),
+t AS (
+  SELECT *, row_number() OVER (PARTITION BY crawl_id, url ORDER BY fetched_at, capture_id) AS rn
+  FROM k WHERE status = 200 AND coalesce(json_valid(body), false)
+),
+pages AS (SELECT crawl_id, feed, page, body FROM t WHERE rn = 1),
+plan AS (
+  SELECT crawl_id, feed,
+    max(ceil(coalesce(CASE WHEN json_type(body, '$.count') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                           THEN CAST(json_extract(body, '$.count') AS DOUBLE) END, 0)
+             / greatest(coalesce(CASE WHEN json_type(body, '$.results') = 'ARRAY'
+                                      THEN json_array_length(body, '$.results') END, 0), 1))) AS n
+  FROM pages WHERE page = 1 GROUP BY crawl_id, feed
+),
+planned AS (
+  SELECT p.* FROM pages p JOIN plan USING (crawl_id, feed) WHERE p.page >= 1 AND p.page <= plan.n
+),
+items AS (
+  SELECT crawl_id, feed, page, pos, json_extract(body, '$.results[' || pos || ']') AS item
+  FROM (SELECT *, unnest(range(CAST(CASE WHEN json_type(body, '$.results') = 'ARRAY'
+                                    THEN json_array_length(body, '$.results') ELSE 0 END AS BIGINT))) AS pos FROM planned)
+),
+bounds AS (
+  SELECT crawl_id, replace(replace(trim(start_text), '.', '-'), '/', '-') AS s, replace(replace(trim(end_text), '.', '-'), '/', '-') AS e
+  FROM crawls WHERE source = 'posts'
+),
+params AS (
+  SELECT crawl_id,
+    CASE WHEN regexp_full_match(s, '[0-9]{8}') THEN try_strptime(s, '%Y%m%d')::DATE
+         WHEN regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(s, '%Y-%m-%d')::DATE END AS sd,
+    CASE WHEN regexp_full_match(e, '[0-9]{8}') THEN try_strptime(e, '%Y%m%d')::DATE
+         WHEN regexp_full_match(e, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(e, '%Y-%m-%d')::DATE END AS ed,
+    s, e
+  FROM bounds
+),
+params2 AS (
+  SELECT *, (coalesce(s, '') = '' OR sd IS NOT NULL) AND (coalesce(e, '') = '' OR ed IS NOT NULL) AS valid FROM params
+),
+strs AS (
+  SELECT i.*,
+    json_extract_string(item, '$.createdat') AS createdat_raw,
+    regexp_extract(json_extract_string(item, '$.createdat'), '([0-9]{4})[-/.]?([0-9]{2})[-/.]?([0-9]{2})', ['y', 'm', 'd']) AS ymd
+  FROM items i
+),
+recs AS (
+  SELECT s.crawl_id, s.feed, s.page, s.pos,
+    CASE json_type(item, '$.id')
+      WHEN 'VARCHAR' THEN nullif(regexp_replace(json_extract_string(item, '$.id'), '^@WS@+|@WS@+$', '', 'g'), '')
+      WHEN 'BOOLEAN' THEN CASE WHEN json_extract_string(item, '$.id') = 'true' THEN '1' ELSE '0' END
+      WHEN 'UBIGINT' THEN json_extract_string(item, '$.id')
+      WHEN 'BIGINT' THEN json_extract_string(item, '$.id')
+      WHEN 'DOUBLE' THEN CAST(CAST(trunc(CAST(json_extract(item, '$.id') AS DOUBLE)) AS BIGINT) AS VARCHAR) END AS id,
+    nullif(regexp_replace(json_extract_string(item, '$.title'), '^@WS@+|@WS@+$', '', 'g'), '') AS title,
+    nullif(regexp_replace(json_extract_string(item, '$.description'), '^@WS@+|@WS@+$', '', 'g'), '') AS description,
+    @AUTHOR(name)@ AS author,
+    @AUTHOR(headline)@ AS author_headline,
+    @COUNTER(comment_count)@ AS comment_count,
+    @COUNTER(like_count)@ AS like_count,
+    @COUNTER(view_count)@ AS view_count,
+    @COUNTER(save_count)@ AS save_count,
+    regexp_replace(createdat_raw, '^@WS@+|@WS@+$', '', 'g') AS created_at,
+    CASE WHEN ymd.y != '' THEN try_strptime(ymd.y || '-' || ymd.m || '-' || ymd.d, '%Y-%m-%d')::DATE END AS post_date
+  FROM strs s
+),
+hits AS (
+  SELECT r.*, coalesce(p.valid AND r.post_date IS NOT NULL AND (p.sd IS NULL OR r.post_date >= p.sd)
+                       AND (p.ed IS NULL OR r.post_date <= p.ed), false) AS hit
+  FROM recs r JOIN params2 p USING (crawl_id)
+),
+stats AS (
+  SELECT pl.crawl_id, pl.feed, pl.page, count(h.pos) AS n_rows, count(*) FILTER (WHERE h.hit) AS hits
+  FROM planned pl JOIN params2 USING (crawl_id)
+  LEFT JOIN hits h ON h.crawl_id = pl.crawl_id AND h.feed = pl.feed AND h.page = pl.page
+  GROUP BY pl.crawl_id, pl.feed, pl.page
+),
+streak AS (
+  SELECT *, idx - coalesce(max(CASE WHEN hits > 0 THEN idx END) OVER (PARTITION BY crawl_id, feed ORDER BY page
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS run
+  FROM (SELECT *, row_number() OVER (PARTITION BY crawl_id, feed ORDER BY page) AS idx FROM stats)
+),
+stops AS (
+  SELECT s.crawl_id, s.feed, min(CASE WHEN s.run >= f.stop_after THEN s.page END) AS stop_page
+  FROM streak s JOIN feeds f ON f.feed = s.feed GROUP BY s.crawl_id, s.feed
+),
+kept AS (
+  SELECT h.*, row_number() OVER (PARTITION BY h.crawl_id, h.id ORDER BY h.page, h.pos) AS first
+  FROM hits h JOIN stops s USING (crawl_id, feed)
+  WHERE h.hit AND (s.stop_page IS NULL OR h.page <= s.stop_page)
+)
+SELECT crawl_id, id, title, author, author_headline, comment_count, like_count, view_count, save_count,
+       created_at, post_date
+FROM kept WHERE first = 1
+"""
+_AUTHOR = (r"CASE WHEN json_type(item, '$.author') = 'OBJECT' "
+           r"THEN nullif(regexp_replace(json_extract_string(item, '$.author.FIELD'), '^@WS@+|@WS@+$', '', 'g'), '') "
+           r"WHEN json_type(item, '$.author') = 'VARCHAR' THEN CASE "
+           r"WHEN json_valid(trim(json_extract_string(item, '$.author'))) "
+           r"THEN CASE WHEN json_type(trim(json_extract_string(item, '$.author'))) = 'OBJECT' "
+           r"THEN nullif(regexp_replace(json_extract_string(trim(json_extract_string(item, '$.author')), '$.FIELD'), '^@WS@+|@WS@+$', '', 'g'), '') END "
+           r"ELSE PLAIN END END")
+for _field, _plain in (("name", r"nullif(regexp_replace(json_extract_string(item, '$.author'), '^@WS@+|@WS@+$', '', 'g'), '')"),
+                       ("headline", "NULL")):
+    POST_RECORDS_SQL = POST_RECORDS_SQL.replace(f"@AUTHOR({_field})@", _AUTHOR.replace("FIELD", _field).replace("PLAIN", _plain))
+for _name in ("comment_count", "like_count", "view_count", "save_count"):
+    POST_RECORDS_SQL = POST_RECORDS_SQL.replace(f"@COUNTER({_name})@", _COUNTER.replace("NAME", _name))
+POST_RECORDS_SQL = POST_RECORDS_SQL.replace("@WS@", _WS)

@@ -57,3 +57,10 @@ def test_article_records_match_reference_sql(spark, sf001, duck):
     df = jobs.collect_articles(spark, sf001).drop("content_text")
     expected = duck.execute(f"SELECT {', '.join(df.columns)} FROM ({ARTICLE_RECORDS_SQL})").fetchall()
     assert _rows(df.collect()) == _rows(expected)
+
+
+def test_post_records_match_reference_sql(spark, sf001, duck):
+    from forumflow.plans.collect import POST_RECORDS_SQL
+    df = jobs.collect_posts(spark, sf001).drop("description")
+    expected = duck.execute(f"SELECT {', '.join(df.columns)} FROM ({POST_RECORDS_SQL})").fetchall()
+    assert _rows(df.collect()) == _rows(expected)
