@@ -331,6 +331,10 @@ def resume_points(spark, data_dir):
     return reports.resume_points(_tables(spark, data_dir))
 
 
+def detail_latency(spark, data_dir):
+    return reports.detail_latency(_tables(spark, data_dir))
+
+
 def shifted_items(spark, data_dir):
     return reports.shifted_items(_tables(spark, data_dir))
 

@@ -368,3 +368,29 @@ FROM ({resolved}) GROUP BY source, kind, day, outcome
 
 
 ATTEMPT_OUTCOME_SUMMARY_SQL = _attempt_outcome_summary_sql()
+
+
+def detail_latency(t: Tables) -> DataFrame:
+    """Per articles or board crawl that wants details: how long after a post was listed its
+    detail page was fetched successfully.
+
+    One row per crawl: n_records (kept records), n_fetched (records with an ok detail
+    response), and the median, 90th percentile and largest delay in seconds between the
+    listing response and the first ok detail response. A crawler sizes its detail
+    fetcher from these delays.
+    """
+    arts = article_stages(t, with_bodies=False).records.filter("with_detail") \
+        .selectExpr("crawl_id", "article_id AS item_id", "fetched_at AS listed_at")
+    boards = [board_stages(t, mode, with_details=False).records.filter("with_detail AND document_srl IS NOT NULL")
+              .selectExpr("crawl_id", "document_srl AS item_id", "fetched_at AS listed_at") for mode in ("range", "year")]
+    records = _union([arts, *boards])
+    details = t.captures.filter("kind IN ('detail_json', 'detail_html') AND item_id IS NOT NULL")
+    resolved = resolve_attempts(details, t.feeds, detail=True).filter("outcome = 'ok'") \
+        .groupBy("crawl_id", "item_id").agg(F.min("effective_at").alias("fetched_at"))
+    joined = records.join(resolved, ["crawl_id", "item_id"], "left").selectExpr(
+        "crawl_id", "(unix_micros(fetched_at) - unix_micros(listed_at)) / 1e6 AS delay")
+    agg = joined.groupBy("crawl_id").agg(
+        F.count("*").alias("n_records"), F.count("delay").alias("n_fetched"),
+        F.expr("percentile_approx(delay, array(0.5, 0.9), 10000)").alias("q"), F.max("delay").alias("max_delay"))
+    return agg.selectExpr("crawl_id", "n_records", "n_fetched", "q[0] AS p50_delay", "q[1] AS p90_delay",
+                          "max_delay")
