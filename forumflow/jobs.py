@@ -36,7 +36,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a job's output table and return it read back (the lineage ends at the table)."""
+    """Write a job's output table and return it read back (the lineage ends at the table).
+
+    Without a shared folder configured the table is not written and the DataFrame is
+    returned as it is.
+    """
+    if checkpoint_dir(spark) is None:
+        return df
     path = work_dir(spark, name)
     writer = df.write.mode("errorifexists")
     if partition_by:
