@@ -27,15 +27,15 @@ class Tables:
     shared: dict = field(default_factory=dict, compare=False, repr=False)
 
 
-def read_captures(spark: SparkSession, path: str) -> DataFrame:
-    """Captured responses with the fixed schema.
+def read_captures(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Captured responses with the fixed schema, from parquet or JSON-lines files.
 
     Parsing bodies is the heaviest per-row work and happens right after the scan. When
     the files yield fewer scan tasks than the cluster has cores (a small input stored as
     one row group), the rows are spread round-robin first; a large input is left as the
     scan splits it.
     """
-    df = spark.read.schema(CAPTURES_SCHEMA).parquet(path)
+    df = spark.read.schema(CAPTURES_SCHEMA).format(fmt).load(path)
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
