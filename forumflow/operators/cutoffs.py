@@ -15,9 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAGE_KEYS = ["crawl_id", "feed", "page"]
-
-
 def page_stats(items: DataFrame) -> DataFrame:
     """Per listing page: raw rows (n_rows, 0 for an empty page) and matching rows (hits)."""
     return items.groupBy("crawl_id", "source", "feed", "feed_ord", "page").agg(

@@ -63,10 +63,6 @@ def unified_posts(t: Tables) -> DataFrame:
     return unified_records(t).select(*UNIFIED_COLUMNS)
 
 
-LATEST_COLUMNS = ["source", "item_id", "title", "post_date", "views", "comments", "last_crawl_id",
-                  "first_crawl_id", "n_crawls"]
-
-
 def _state(records: DataFrame) -> DataFrame:
     """Per-(source, item_id) state rows of a set of records (one crawl's or many)."""
     keyed = records.filter(F.col("item_id").isNotNull())

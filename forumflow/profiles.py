@@ -9,11 +9,9 @@ ARTICLES = "articles"
 BOARD = "board"
 QUESTIONS = "questions"
 POSTS = "posts"
-SOURCES = (ARTICLES, BOARD, QUESTIONS, POSTS)
 JSON_LIST_SOURCES = (ARTICLES, QUESTIONS, POSTS)
 
 KINDS = ("list", "detail_json", "detail_html", "home")
-DETAIL_KINDS = ("detail_json", "detail_html")
 
 # Canonical post URLs.
 ARTICLE_URL_PREFIX = "https://forum-a.example/articles/"
@@ -21,9 +19,6 @@ ARTICLE_DETAIL_JSON_URL = "https://forum-a.example/_next/data/{build}/articles/{
 BOARD_HOST = "https://board-b.example"
 BOARD_POST_URL_PREFIX = "https://board-b.example/xe/index.php?mid=jobqna&document_srl="
 
-# Name of the array holding a JSON listing page's items, per profile.
-LIST_ARRAY_KEY = {ARTICLES: "content", QUESTIONS: "results", POSTS: "results"}
-
 # Article bodies: key names tried in order on a post object (case matters), the keys
 # tried on an object value, and the containers of the page props tried in order.
 CONTENT_KEYS = ("content", "contentText", "contentHtml", "contentHTML", "contentMarkdown", "mdxSource")
