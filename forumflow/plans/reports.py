@@ -357,7 +357,7 @@ def _attempt_outcome_summary_sql() -> str:
     resolved = RESOLVE_ATTEMPTS_SQL.replace(
         "SELECT g.crawl_id, g.url, g.source, g.feed, g.kind, g.page, g.item_id, coalesce(t.outcome, 'exhausted') AS outcome,",
         "SELECT g.crawl_id, g.url, g.source, g.feed, g.kind, g.page, g.item_id, coalesce(t.outcome, 'exhausted') AS outcome,"
-        " CAST(coalesce(t.fetched_at, g.first_at) AS DATE) AS day,")
+        " CAST(timezone('UTC', coalesce(t.fetched_at, g.first_at)) AS DATE) AS day,")
     resolved = resolved.replace("count(DISTINCT capture_id) AS n_attempts",
                                 "count(DISTINCT capture_id) AS n_attempts, min(fetched_at) AS first_at")
     return f"""
