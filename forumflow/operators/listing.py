@@ -24,7 +24,8 @@ ITEMS_ARRAY = case((f"source = {lit(ARTICLES)}", "try_variant_get(doc, '$.conten
 
 
 def list_pages(t: Tables, sources: tuple[str, ...]) -> DataFrame:
-    """Effective ok listing responses of the given profiles.
+    """Effective ok listing responses of the given profiles (rows without a page number
+    are not listing pages and are left out).
 
     When a job has prepared all listing pages at once (``share_list_pages``), the
     profiles' pages are taken from there instead of being resolved again.
@@ -32,14 +33,15 @@ def list_pages(t: Tables, sources: tuple[str, ...]) -> DataFrame:
     where = f"source IN ({', '.join(lit(s) for s in sources)})"
     if "list_pages" in t.shared:
         return t.shared["list_pages"].filter(where)
-    return effective_ok(t.captures, t.feeds, f"kind = 'list' AND {where}")
+    return effective_ok(t.captures, t.feeds, f"kind = 'list' AND page IS NOT NULL AND {where}")
 
 
 def share_list_pages(t: Tables) -> None:
     """Resolve and parse every listing page once for a job that reads all profiles."""
     from forumflow.session import materialize
     if "list_pages" not in t.shared:
-        t.shared["list_pages"] = materialize(effective_ok(t.captures, t.feeds, "kind = 'list'"), "list_pages")
+        t.shared["list_pages"] = materialize(effective_ok(t.captures, t.feeds, "kind = 'list' AND page IS NOT NULL"),
+                                             "list_pages")
 
 
 def json_items(pages: DataFrame) -> DataFrame:
