@@ -11,8 +11,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumflow.operators.listing import share_list_pages
 from forumflow.plans.collect import article_stages, board_stages, post_stages, question_stages
 from forumflow.profiles import ARTICLES, BOARD, COUNTER_COLUMNS, EXPORT_COLUMNS, POSTS, QUESTIONS
+from forumflow.session import materialize
 from forumflow.sources.tables import Tables
 
 BOM = "﻿"
@@ -41,6 +43,7 @@ def export_rows(source: str, records: DataFrame) -> DataFrame:
 
 
 def _all_records(t: Tables, include_board_year: bool = True) -> dict[str, list[DataFrame]]:
+    share_list_pages(t)
     boards = [board_stages(t, "range").records]
     if include_board_year:
         boards.append(board_stages(t, "year").records)
@@ -68,10 +71,11 @@ def folder_names(t: Tables) -> DataFrame:
     """Export folder name per crawl: <source>_<start>_to_<end>_<stamp>, <source>_<year>_<stamp>
     or <source>_<feed>_<stamp>, stamp = started_at as YYYYMMDD_HHMM."""
     from forumflow.operators.filters import crawl_parameters
-    p = crawl_parameters(t.crawls)
+    feed_of = t.feeds.groupBy("source").agg(F.min("feed").alias("feed"))
+    p = crawl_parameters(t.crawls).join(feed_of, "source", "left")
     stamp = F.date_format("started_at", "yyyyMMdd_HHmm")
     name = (F.when(F.col("mode") == "year", F.concat_ws("_", "source", F.col("target_year").cast("string"), stamp))
-            .when(F.col("source").isin(QUESTIONS, POSTS), F.concat_ws("_", "source", "source", stamp))
+            .when(F.col("source").isin(QUESTIONS, POSTS), F.concat_ws("_", "source", "feed", stamp))
             .otherwise(F.concat(F.col("source"), F.lit("_"), F.col("start_date").cast("string"), F.lit("_to_"),
                                 F.col("end_date").cast("string"), F.lit("_"), stamp)))
     return p.select("crawl_id", "source", name.alias("folder"))
@@ -88,6 +92,8 @@ def export_csv(t: Tables, out_dir: str) -> DataFrame:
     for source, frames in _all_records(t).items():
         rows = reduce(lambda a, b: a.unionByName(b), [export_rows(source, r) for r in frames])
         rows = rows.join(names.filter(F.col("source") == source).drop("source"), "crawl_id")
+        # Computed once: the range partitioning below samples its input before writing.
+        rows = materialize(rows, f"export_{source}")
         cols = list(EXPORT_COLUMNS[source])
         header = [BOM + cols[0], *cols[1:]]
         staged = os.path.join(out_dir, f"_{source}_{uuid.uuid4().hex}")

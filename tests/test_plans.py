@@ -34,3 +34,16 @@ def test_captures_from_json_lines(spark):
         fh.write(json.dumps(row) + "\n")
     got = read_captures(spark, folder, fmt="json").collect()
     assert len(got) == 1 and got[0]["status"] == 200 and got[0]["body"] == "{\"count\": 0}"
+
+
+def test_collect_job_does_not_depend_on_partitioning(spark, sf0001):
+    from forumflow.plans.collect import collect_posts
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = sorted(map(tuple, collect_posts(load_tables(spark, sf0001)).collect()), key=repr)
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = sorted(map(tuple, collect_posts(load_tables(spark, sf0001)).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many and one
