@@ -178,12 +178,17 @@ def unparsable_captures(t: Tables) -> DataFrame:
 
 
 def capture_duplicates(t: Tables) -> DataFrame:
-    """URLs with a capture delivered more than once, or fetched successfully more than once."""
-    agg = t.captures.groupBy("crawl_id", "url").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("capture_id").alias("n_captures"),
-        F.count_distinct(F.when(F.col("status") == 200, F.col("capture_id"))).alias("n_ok"))
-    return agg.filter((F.col("n_rows") > F.col("n_captures")) | (F.col("n_ok") > 1))
+    """URLs with a capture delivered more than once, or fetched successfully more than once.
+
+    Copies are first counted per capture (partial aggregation collapses them before the
+    shuffle), then per URL; no distinct aggregate multiplies the rows.
+    """
+    per_capture = t.captures.groupBy("crawl_id", "url", "capture_id").agg(
+        F.count("*").alias("copies"), F.expr("max(status = 200)").alias("ok"))
+    agg = per_capture.groupBy("crawl_id", "url").agg(
+        F.sum("copies").alias("n_rows"), F.count("*").alias("n_captures"),
+        F.expr("count_if(ok)").alias("n_ok"))
+    return agg.filter("n_rows > n_captures OR n_ok > 1")
 
 
 LATE_AFTER_SECONDS = 3600
