@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forumflow.operators import content, listing
 from forumflow.operators.filters import PARAMETER_COLUMNS, crawl_parameters as _crawl_parameters
 from forumflow.plans import analytics, collect, export, reports, steps
-from forumflow.session import apply_required_conf, checkpoint_dir
+from forumflow.session import apply_required_conf, require_checkpoint_dir
 from forumflow.sources import ingest
 from forumflow.sources.attempts import resolve_attempts as _resolve_attempts
 from forumflow.sources.tables import Tables, load_tables
@@ -29,20 +29,11 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a writing job, inside the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if base is None:
-        raise RuntimeError("jobs that write need a shared folder: set spark.checkpoint.dir")
-    return os.path.join(base, "forumflow", f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(require_checkpoint_dir(spark), "forumflow", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a job's output table and return it read back (the lineage ends at the table).
-
-    Without a shared folder configured the table is not written and the DataFrame is
-    returned as it is.
-    """
-    if checkpoint_dir(spark) is None:
-        return df
+    """Write a job's output table and return it read back (the lineage ends at the table)."""
     path = work_dir(spark, name)
     writer = df.write.mode("errorifexists")
     if partition_by:

@@ -55,16 +55,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder; jobs that write tables or stream state can't run without one."""
+    found = checkpoint_dir(spark)
+    if found is None:
+        raise RuntimeError("jobs that write need a shared folder: set spark.checkpoint.dir")
+    return found
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write an intermediate that several branches of a job read, and read it back.
 
-    With a shared checkpoint folder the rows are computed once and written there as a
-    parquet table (reliable against executor loss, and the lineage ends at the table);
-    without one the plan is left as it is and recomputed per branch.
+    The rows are computed once and written to the shared checkpoint folder as a parquet
+    table: it survives the loss of executors, and the lineage ends at the table.
     """
-    base = checkpoint_dir(df.sparkSession)
-    if base is None:
-        return df
-    path = os.path.join(base, "forumflow-stages", f"{name}-{uuid.uuid4().hex}")
+    path = os.path.join(require_checkpoint_dir(df.sparkSession), "forumflow-stages", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
