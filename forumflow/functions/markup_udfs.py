@@ -6,17 +6,13 @@ labels, dates, URLs) is computed with built-in expressions.
 
 from __future__ import annotations
 
-import io
-import os
-import tempfile
-import zipfile
-
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forumflow.functions import markup
+from forumflow.session import ship_package
 
 LISTING_ROW = T.StructType([
     T.StructField("row_class", T.StringType()),
@@ -54,43 +50,6 @@ DETAIL = T.StructType([
     T.StructField("tag_texts", T.ArrayType(T.StringType())),
 ])
 
-_shipped: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make the package importable by Python workers (once per application).
-
-    The package is zipped and added with ``addPyFile``; with a shared checkpoint folder
-    the zip is placed there, so every executor can fetch it.
-    """
-    app = spark.sparkContext.applicationId
-    if app in _shipped:
-        return
-    pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    shared = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if shared.isDefined():
-        target = os.path.join(shared.get(), f"forumflow-pkg-{app}", "forumflow.zip")
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(target)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        stream = fs.create(path, True)
-        stream.write(bytearray(buf.getvalue()))
-        stream.close()
-    else:
-        target = os.path.join(tempfile.mkdtemp(prefix="forumflow-pkg-"), "forumflow.zip")
-        with open(target, "wb") as fh:
-            fh.write(buf.getvalue())
-    spark.sparkContext.addPyFile(target)
-    _shipped.add(app)
-
-
 def _prepare() -> None:
     spark = SparkSession.getActiveSession()
     if spark is not None:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,3 +75,40 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = os.path.join(require_checkpoint_dir(df.sparkSession), "forumflow-stages", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable by Python workers (once per application).
+
+    The package is zipped and added with ``addPyFile``; with a shared checkpoint folder
+    the zip is placed there, so every executor can fetch it.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    shared = checkpoint_dir(spark)
+    if shared is not None:
+        target = os.path.join(shared, f"forumflow-pkg-{app}", "forumflow.zip")
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(target)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        stream = fs.create(path, True)
+        stream.write(bytearray(buf.getvalue()))
+        stream.close()
+    else:
+        target = os.path.join(tempfile.mkdtemp(prefix="forumflow-pkg-"), "forumflow.zip")
+        with open(target, "wb") as fh:
+            fh.write(buf.getvalue())
+    spark.sparkContext.addPyFile(target)
+    _shipped.add(app)
