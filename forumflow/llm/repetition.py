@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from forumflow.llm.texts import Texts, inside, mix, shingle_hashes, slices, span_hashes
+from forumflow.llm.texts import Texts, arrow_udf, inside, mix, shingle_hashes, slices, span_hashes
 
 # Largest share of a text's word characters that may lie in repeated runs of n words.
 RUN_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
@@ -97,7 +97,7 @@ def repetition_rules(documents: DataFrame) -> DataFrame:
     has no words and fails; repeated rows are judged each by itself.
     """
 
-    @F.arrow_udf("struct<" + ",".join(f"{name}:{kind}" for name, kind in MEASURES.items()) + ">")
+    @arrow_udf("struct<" + ",".join(f"{name}:{kind}" for name, kind in MEASURES.items()) + ">")
     def measures(text: pa.Array) -> pa.Array:
         parts = [measure(s) for s in slices(text)]
         return pa.StructArray.from_arrays(

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumflow.llm.components import connected_components
-from forumflow.llm.texts import slices
+from forumflow.llm.texts import arrow_udf, slices
 from forumflow.session import materialize
 
 SEED = 42
@@ -37,7 +37,7 @@ def fingerprint(text: bytes, shingle: int) -> int:
 def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
     """(doc_id, fingerprint) of every row; the fingerprint is a signed 64-bit integer."""
 
-    @F.arrow_udf("long")
+    @arrow_udf("long")
     def of(text: pa.Array) -> pa.Array:
         return pa.array([fingerprint(s.text(i), shingle) for s in slices(text) for i in range(len(s))], pa.int64())
 

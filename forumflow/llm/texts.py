@@ -12,6 +12,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession, functions as F
+
+from forumflow.session import ship_package
 
 SLICE_BYTES = 1 << 21
 _MASK = (1 << 64) - 1
@@ -21,6 +24,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_PUNCTUATION = _SPACE.copy()
+_PUNCTUATION[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = True
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -72,10 +77,13 @@ class Texts:
         np.cumsum(_BYTE_CODES[self.data] * powers(_BASE, len(self.data)), out=out[1:])
         return out
 
-    def words(self) -> Words:
-        """Words are runs of bytes other than space, tab, line feed, vertical tab, form feed and return."""
+    def words(self, punctuation: bool = False) -> Words:
+        """Words are runs of bytes other than space, tab, line feed, vertical tab, form feed and return.
+
+        With `punctuation`, ASCII punctuation separates words too.
+        """
         solid = np.zeros(len(self.data) + 2, dtype=bool)
-        solid[1:-1] = ~_SPACE[self.data]
+        solid[1:-1] = ~(_PUNCTUATION if punctuation else _SPACE)[self.data]
         starts, ends = solid[1:-1] & ~solid[:-2], solid[1:-1] & ~solid[2:]
         inner = self.offsets[1:-1]
         inner = inner[(inner > 0) & (inner < len(self.data))]
@@ -127,6 +135,12 @@ def inside(offsets: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def arrow_udf(returns: str):
+    """Decorator for functions from Arrow columns to an Arrow column; workers get this package first."""
+    ship_package(SparkSession.active())
+    return F.arrow_udf(returns)
+
+
 def slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
     """The column's texts in slices of bounded size; a null is an empty text."""
     column = column.cast(pa.large_string()).fill_null("")
