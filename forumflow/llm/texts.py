@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession, functions as F
 
 from forumflow.session import ship_package
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
