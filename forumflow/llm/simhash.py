@@ -92,6 +92,16 @@ def simhash_groups(documents: DataFrame, shingle: int = 4, distance: int = 4) ->
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def keep_one_per_group(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """The rows of `documents` whose doc_id is the smallest of its SimHash group.
+
+    Rows that share a doc_id are one document and stay or go together; rows without one stay.
+    """
+    groups = simhash_groups(documents, shingle, distance)
+    gone = materialize(groups.where("doc_id != component_id").select(F.col("doc_id").alias("gone_id")).distinct(), "gone")
+    return documents.join(gone, F.expr("doc_id = gone_id"), "left_anti")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash groups of all documents: four-word shingles, four bits."""
     return simhash_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), shingle=4, distance=4)

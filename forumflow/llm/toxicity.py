@@ -178,6 +178,11 @@ def flag_toxic(documents: DataFrame, labels: DataFrame, categories: Sequence[str
         "doc_id", *[F.col("p")[i].alias(f"p_{c}") for i, c in enumerate(categories)], (F.element_at("p", -1) > threshold).alias("toxic"))
 
 
+def without_toxic(documents: DataFrame, labels: DataFrame, categories: Sequence[str] = ("quality", "toxic"), threshold: float = 0.5) -> DataFrame:
+    """The rows of `documents` that `flag_toxic` would not flag."""
+    return documents.where(F.element_at(chances(train(documents, labels, categories)), -1) <= threshold)
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones."""
     return flag_toxic(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))
