@@ -70,10 +70,17 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write an intermediate that several branches of a job read, and read it back.
 
     The rows are computed once and written to the shared checkpoint folder as a parquet
-    table: it survives the loss of executors, and the lineage ends at the table.
+    table: it survives the loss of executors, and the lineage ends at the table. Shuffle
+    files are dropped as soon as it is written, as only the table is read from then on.
     """
     path = os.path.join(require_checkpoint_dir(df.sparkSession), "forumflow-stages", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    conf, clean_up = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(clean_up, "false")
+    conf.set(clean_up, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(clean_up, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
