@@ -19,7 +19,7 @@ from forumflow.session import ship_package
 SLICE_BYTES = 1 << 18
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
@@ -114,7 +114,7 @@ class Words:
 
 def span_hashes(rolling: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each byte span; equal bytes give equal hashes wherever they stand."""
-    return mix((rolling[ends] - rolling[starts]) * powers(_BASE_INVERSE, len(rolling))[starts])
+    return mix((rolling[ends] - rolling[starts]) * powers(BASE_INVERSE, len(rolling))[starts])
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
