@@ -385,7 +385,7 @@ def incremental_ingest(spark, data_dir):
 
 def stream_dedup(spark, data_dir):
     t = _tables(spark, data_dir)
-    return streaming.stream_dedup(spark, _stream_source(data_dir), t.feeds, t.crawls, work_dir(spark, "dedup_stream"))
+    return streaming.stream_dedup(spark, _stream_source(data_dir), t.feeds, work_dir(spark, "dedup_stream"))
 
 
 def stream_attempt_outcomes(spark, data_dir):

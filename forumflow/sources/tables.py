@@ -7,7 +7,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from forumflow.schemas import CAPTURES_SCHEMA, CRAWLS_SCHEMA, FEEDS_SCHEMA
 
@@ -27,19 +26,14 @@ class Tables:
     shared: dict = field(default_factory=dict, compare=False, repr=False)
 
 
-def read_captures(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_captures(spark: SparkSession, path: str, fmt: str = "parquet", partitions: int | None = None) -> DataFrame:
     """Captured responses with the fixed schema, from parquet or JSON-lines files.
 
-    Parsing bodies is the heaviest per-row work and happens right after the scan. When
-    the files yield fewer scan tasks than the cluster has cores (a small input stored as
-    one row group), the rows are spread round-robin first; a large input is left as the
-    scan splits it.
+    The rows stay as the scan splits them. ``partitions`` spreads them anew, which can help where
+    few large row groups meet many cores; it moves all bodies once.
     """
     df = spark.read.schema(CAPTURES_SCHEMA).format(fmt).load(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return df.repartition(partitions) if partitions else df
 
 
 def read_crawls(spark: SparkSession, path: str) -> DataFrame:
@@ -50,45 +44,12 @@ def read_feeds(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEEDS_SCHEMA).parquet(path)
 
 
-# Up to this many rows a settings table (feeds, crawls) is held as an inline local
-# relation: its size is known to the planner, which broadcasts it without a job per use.
-# Larger tables stay distributed and are joined by size (broadcast under the threshold,
-# shuffle beyond it).
-LOCAL_TABLE_MAX_ROWS = 10_000
-
-
-def _literal(value, data_type: T.DataType) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(data_type, T.StringType):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    if isinstance(data_type, T.BooleanType):
-        return "TRUE" if value else "FALSE"
-    if isinstance(data_type, T.TimestampType):
-        return f"timestamp_micros({int(value)})"
-    return str(value)
-
-
-def as_local_if_small(df: DataFrame, max_rows: int = LOCAL_TABLE_MAX_ROWS) -> DataFrame:
-    """The table as an inline local relation when it has at most ``max_rows`` rows, else unchanged."""
-    fields = df.schema.fields
-    probe = df.selectExpr(*[f"unix_micros(`{f.name}`) AS `{f.name}`" if isinstance(f.dataType, T.TimestampType)
-                            else f"`{f.name}`" for f in fields])
-    rows = probe.limit(max_rows + 1).collect()
-    if len(rows) > max_rows or not rows:
-        return df
-    values = ", ".join("(" + ", ".join(_literal(v, f.dataType) for v, f in zip(row, fields)) + ")" for row in rows)
-    names = ", ".join(f"c{i}" for i in range(len(fields)))
-    cols = ", ".join(f"CAST(c{i} AS {f.dataType.simpleString()}) AS `{f.name}`" for i, f in enumerate(fields))
-    return df.sparkSession.sql(f"SELECT {cols} FROM VALUES {values} AS t({names})")
-
-
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
     """Read ``captures``, ``crawls`` and ``feeds`` parquet data from one folder."""
     return Tables(
         captures=read_captures(spark, os.path.join(data_dir, "captures.parquet")),
-        crawls=as_local_if_small(read_crawls(spark, os.path.join(data_dir, "crawls.parquet"))),
-        feeds=as_local_if_small(read_feeds(spark, os.path.join(data_dir, "feeds.parquet"))),
+        crawls=read_crawls(spark, os.path.join(data_dir, "crawls.parquet")),
+        feeds=read_feeds(spark, os.path.join(data_dir, "feeds.parquet")),
         captures_path=os.path.join(data_dir, "captures.parquet"),
     )
 
