@@ -13,6 +13,7 @@ from forumflow.profiles import CONTENT_KEYS, CONTENT_SUBKEYS
 
 NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|DOUBLE|FLOAT)"
 INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
+END_OF_BODY = "end of the body"
 # A complete JSON scalar (or one of the non-standard number words lenient parsers accept).
 JSON_SCALAR = (r'^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null|NaN|-?Infinity'
                r'|"([^"\\]|\\.)*")$')
@@ -46,22 +47,16 @@ def string_value(v: str) -> str:
     return case((f"{vtype(v)} = 'STRING'", as_string(v)))
 
 
-def json_closed(body: str) -> str:
-    """True when the text's first and last non-blank characters can frame one JSON value.
+def parsed_json(body: str) -> str:
+    """The body parsed as VARIANT when it is one complete JSON value, else NULL.
 
-    Used with ``try_parse_json``, which reads the first value and ignores trailing text.
-    Only the two ends of the text are scanned.
+    ``try_parse_json`` reads the first value and ignores the text after it. The body is
+    therefore read as the first element of an array whose second one marks its end, and
+    counts only if the mark is found in its place.
     """
-    ws = lit(" \t\n\r")
-    first = f"left(TRIM(LEADING {ws} FROM {body}), 1)"
-    last = f"right(TRIM(TRAILING {ws} FROM {body}), 1)"
-    scalar = f"TRIM(BOTH {ws} FROM {body}) RLIKE {lit(JSON_SCALAR)}"
-    return case((f"{first} = '{{'", f"{last} = '}}'"), (f"{first} = '['", f"{last} = ']'"), otherwise=scalar)
-
-
-def parsed_json(body: str) -> str:
-    """The body parsed as VARIANT when it is one complete JSON value, else NULL."""
-    return case((json_closed(body), f"try_parse_json({body})"))
+    end = lit(f',"{END_OF_BODY}"]')
+    value = case((f"{as_string('lv_doc', '$[1]')} = {lit(END_OF_BODY)}", field("lv_doc", "$[0]")))
+    return f"get(transform(array(try_parse_json(concat('[', {body}, {end}))), lv_doc -> {value}), 0)"
 
 
 def number_counter(v: str) -> str:

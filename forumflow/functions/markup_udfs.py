@@ -31,19 +31,24 @@ LISTING_ROW = T.StructType([
 
 LISTING = T.StructType([
     T.StructField("has_table", T.BooleanType()),
-    T.StructField("max_page_link", T.LongType()),
+    T.StructField("page_links", T.ArrayType(T.StringType())),
     T.StructField("rows", T.ArrayType(LISTING_ROW)),
 ])
 
+ROW_SOURCES = T.ArrayType(T.StructType([
+    T.StructField("link_href", T.StringType()),
+    T.StructField("link_viewer", T.StringType()),
+    T.StructField("html", T.StringType()),
+]))
+
 DETAIL = T.StructType([
     T.StructField("has_content", T.BooleanType()),
     T.StructField("content_text", T.StringType()),
     T.StructField("content_html", T.StringType()),
     T.StructField("category", T.StringType()),
     T.StructField("date", T.StringType()),
-    T.StructField("has_counters", T.BooleanType()),
     T.StructField("spans", T.ArrayType(T.StructType([
-        T.StructField("label", T.StringType()),
+        T.StructField("text", T.StringType()),
         T.StructField("value_text", T.StringType()),
     ]))),
     T.StructField("votes", T.ArrayType(T.StringType())),
@@ -78,11 +83,16 @@ def _board_listing(values: pd.Series) -> pd.DataFrame:
     parsed = [markup.board_listing(v) if isinstance(v, str) else None for v in values]
     return pd.DataFrame({
         "has_table": [p["has_table"] if p else None for p in parsed],
-        "max_page_link": [p["max_page_link"] if p else None for p in parsed],
+        "page_links": [p["page_links"] if p else None for p in parsed],
         "rows": [p["rows"] if p else None for p in parsed],
     })
 
 
+@F.pandas_udf(ROW_SOURCES)
+def _board_row_sources(values: pd.Series) -> pd.Series:
+    return pd.Series([markup.board_row_sources(v) if isinstance(v, str) else None for v in values], dtype=object)
+
+
 @F.pandas_udf(DETAIL)
 def _board_detail(values: pd.Series) -> pd.DataFrame:
     parsed = [markup.board_detail(v) if isinstance(v, str) else None for v in values]
@@ -112,6 +122,12 @@ def board_listing(c: Column) -> Column:
     return _board_listing(c)
 
 
+def board_row_sources(c: Column) -> Column:
+    """Markup of each listing row, with the link parts that name its post."""
+    _prepare()
+    return _board_row_sources(c)
+
+
 def board_detail(c: Column) -> Column:
     _prepare()
     return _board_detail(c)

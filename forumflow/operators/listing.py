@@ -44,14 +44,15 @@ def share_list_pages(t: Tables) -> None:
                                              "list_pages")
 
 
-def json_items(pages: DataFrame) -> DataFrame:
+def json_items(pages: DataFrame, *page_columns: str) -> DataFrame:
     """One row per element of a JSON listing page's item array (content or results).
 
+    ``page_columns`` (SQL) are read from the page and repeated on its rows.
     ``pos`` is the 0-based array index and ``item`` the element (VARIANT). A page whose
     array is null, missing, empty or not an array gives one row with pos and item NULL.
     """
     return pages.selectExpr("crawl_id", "source", "feed", "feed_ord", "page", "url", "fetched_at",
-                            f"posexplode_outer({ITEMS_ARRAY}) AS (pos, item)")
+                            *page_columns, f"posexplode_outer({ITEMS_ARRAY}) AS (pos, item)")
 
 
 def explode_json_listing(t: Tables) -> DataFrame:
@@ -69,33 +70,35 @@ def _plan_rows(first_pages: DataFrame, feeds: DataFrame, first: int) -> DataFram
                             "CAST(n_pages AS INT) AS n_pages")
 
 
-def count_plan(pages: DataFrame) -> DataFrame:
-    """Page count of question and post feeds: ceil(count / size) from page 1.
+def pages_by_count() -> str:
+    """Page count that a question or post page states: ceil(count / size).
 
-    count is page 1's top-level count (missing or null is 0); size is the length of its
+    count is the page's top-level count (missing or null is 0); size is the length of its
     results, or 1 if results is empty or missing.
     """
     count = case((f"{vtype(field('doc', '$.count'))} RLIKE {lit(NUMERIC)}",
                   "try_variant_get(doc, '$.count', 'double')"))
     size = "greatest(coalesce(size(try_variant_get(doc, '$.results', 'array<variant>')), 0), 1)"
-    return pages.filter("page = 1").groupBy("crawl_id", "feed").agg(
-        F.expr(f"CAST(max(ceil(coalesce({count}, 0D) / {size})) AS INT)").alias("n_pages"))
+    return f"CAST(ceil(coalesce({count}, 0D) / {size}) AS INT)"
 
 
-def page_plan_count(t: Tables) -> DataFrame:
-    return _plan_rows(count_plan(list_pages(t, (QUESTIONS, POSTS))), t.feeds, 1)
+def pages_by_total() -> str:
+    """Page count that an article page states: totalPages (numbers only, truncated)."""
+    return case((f"{vtype(field('doc', '$.totalPages'))} RLIKE {lit(NUMERIC)}",
+                 "CAST(try_variant_get(doc, '$.totalPages', 'bigint') AS INT)"))
+
+
+def first_page_plan(pages: DataFrame, first: int, stated: str) -> DataFrame:
+    """Page count per (crawl, feed), as the feed's first page states it."""
+    return pages.filter(f"page = {first}").groupBy("crawl_id", "feed").agg(F.expr(f"max({stated})").alias("n_pages"))
 
 
-def total_plan(pages: DataFrame) -> DataFrame:
-    """Page count of article categories: totalPages of page 0 (numbers only, truncated)."""
-    total = case((f"{vtype(field('doc', '$.totalPages'))} RLIKE {lit(NUMERIC)}",
-                  "try_variant_get(doc, '$.totalPages', 'bigint')"))
-    return pages.filter("page = 0").groupBy("crawl_id", "feed").agg(
-        F.expr(f"CAST(max({total}) AS INT)").alias("n_pages"))
+def page_plan_count(t: Tables) -> DataFrame:
+    return _plan_rows(first_page_plan(list_pages(t, (QUESTIONS, POSTS)), 1, pages_by_count()), t.feeds, 1)
 
 
 def page_plan_total(t: Tables) -> DataFrame:
-    return _plan_rows(total_plan(list_pages(t, (ARTICLES,))), t.feeds, 0)
+    return _plan_rows(first_page_plan(list_pages(t, (ARTICLES,)), 0, pages_by_total()), t.feeds, 0)
 
 
 def links_plan(t: Tables, parsed_pages: DataFrame) -> DataFrame:
@@ -117,6 +120,10 @@ def page_plan_links(t: Tables) -> DataFrame:
     return links_plan(t, board_pages_of(t, page=1))
 
 
+# The number in a link to a listing page. 18 digits are plenty to tell that a longer one is absurd.
+LINKED_PAGE = "CAST(left(nullif(regexp_extract(lv_link, 'page=([0-9]+)', 1), ''), 18) AS BIGINT)"
+
+
 def board_pages_of(t: Tables, page: int | None = None) -> DataFrame:
     """Effective ok board listing pages with their parsed rows (one UDF call per page)."""
     pages = list_pages(t, (BOARD,))
@@ -124,7 +131,7 @@ def board_pages_of(t: Tables, page: int | None = None) -> DataFrame:
         pages = pages.filter(f"page = {int(page)}")
     parsed = pages.withColumn("parsed", markup_udfs.board_listing(F.col("body")))
     return parsed.selectExpr("crawl_id", "source", "feed", "feed_ord", "page", "url", "capture_id", "fetched_at",
-                             "parsed.has_table AS has_table", "parsed.max_page_link AS max_page_link",
+                             "parsed.has_table AS has_table", f"array_max(transform(parsed.page_links, lv_link -> {LINKED_PAGE})) AS max_page_link",
                              "parsed.rows AS rows")
 
 
@@ -154,13 +161,21 @@ def extract_build_id(t: Tables) -> DataFrame:
         F.expr("min_by(build_id, struct(fetched_at, capture_id))").alias("build_id"))
 
 
-NEXT_DATA = r"""(?is)<script\b[^>]*?\bid\s*=\s*["']?__NEXT_DATA__(?:["'\s>/]|$)[^>]*>(.*?)</script"""
+# Comments and whole script elements, whichever starts first, so that neither is looked for in the other.
+_ATTRIBUTE_VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s"'>]+)"""
+_SCRIPT_TAG = rf"""<script(?=[\s/>])(?:[^>=]++|=\s*{_ATTRIBUTE_VALUE}|=)*+>"""
+COMMENT_OR_SCRIPT = rf"(?is)<!--.*?-->|{_SCRIPT_TAG}.*?</script"
+SCRIPT_TEXT = rf"(?is)^{_SCRIPT_TAG}(.*)</script$"
+# A script tag whose attribute named id, after any others, holds the name of the page state.
+STATE_SCRIPT = (rf"(?is)^<script(?:[\s/]+(?!id[\s=])[^\s=>/]+(?:\s*=\s*{_ATTRIBUTE_VALUE})?)*+[\s/]+id\s*=\s*"
+                r"""(?-i:"__NEXT_DATA__"|'__NEXT_DATA__'|__NEXT_DATA__(?=[\s>]))""")
 
 
 def embedded_state(body: str = "body") -> str:
     """Parsed JSON held by a page's first __NEXT_DATA__ script; NULL when absent or invalid."""
-    text = f"regexp_extract({body}, {lit(NEXT_DATA)}, 1)"
-    return case((f"{body} RLIKE {lit(NEXT_DATA)}", parsed_json(text)))
+    scripts = f"filter(regexp_extract_all({body}, {lit(COMMENT_OR_SCRIPT)}, 0), lv_s -> lv_s RLIKE {lit(STATE_SCRIPT)})"
+    states = f"transform(slice({scripts}, 1, 1), lv_s -> regexp_extract(lv_s, {lit(SCRIPT_TEXT)}, 1))"
+    return f"get(transform({states}, lv_text -> {parsed_json('lv_text')}), 0)"
 
 
 def extract_embedded_json(t: Tables) -> DataFrame:

@@ -113,8 +113,10 @@ def _label_kind(label: str) -> str:
 def labelled_counters(spans: str, votes: str) -> dict[str, str]:
     """pivot_labelled_counters: the last span of each label kind gives its counter (even
     when empty); when assent and dissent are both empty, the vote buttons give them."""
+    first_line = f"substring_index(lv_s.text, {lit(chr(10))}, 1)"
+
     def last_of(name: str) -> str:
-        matches = f"filter({spans}, lv_s -> coalesce({_label_kind('lv_s.label')} = {lit(name)}, false))"
+        matches = f"filter({spans}, lv_s -> coalesce({_label_kind(first_line)} = {lit(name)}, false))"
         return digits_counter(f"try_element_at({matches}, -1).value_text")
 
     counters = {name: last_of(name) for _, name in COUNTER_LABELS}

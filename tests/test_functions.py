@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from forumflow.functions import json_values as J
 from forumflow.functions import text as X
 from forumflow.operators import records as R
+from forumflow.operators.listing import embedded_state
 
 
 def values(spark, sql_of, inputs, type_name="string"):
@@ -99,8 +100,8 @@ def test_page_props_root(spark):
 
 
 def test_labelled_counters_and_tags(spark):
-    schema = "spans array<struct<label:string,value_text:string>>, votes array<string>, tags array<string>"
-    rows = [([("조회 수", "1,300"), ("추천 수", "5"), ("비추천 수", "1"), ("댓글", "4")], ["9", "8"], ["##a", "#", "", "a"]),
+    schema = "spans array<struct<text:string,value_text:string>>, votes array<string>, tags array<string>"
+    rows = [([("조회 수\n1,300\n추천", "1,300"), ("추천 수", "5"), ("비추천 수", "1"), ("댓글", "4")], ["9", "8"], ["##a", "#", "", "a"]),
             ([("추천 수", "0")], ["9", "8"], []),
             ([("조회 수", "3"), ("조회 수", None)], ["9", "8"], None),
             ([], None, None)]
@@ -127,5 +128,19 @@ def test_board_urls(spark):
 
 def test_json_validity(spark):
     out = values(spark, lambda c: f"coalesce({J.parsed_json(c)} IS NOT NULL, false)",
-                 ['{"a": 1}', '{"a": 1', '123 abc', ' [1, 2] ', '', None, '{"a":1,"a":2}', '"s"'])
-    assert out == [True, False, False, True, False, False, True, True]
+                 ['{"a": 1}', '{"a": 1', '123 abc', ' [1, 2] ', '', None, '{"a":1,"a":2}', '"s"', "null"])
+    assert out == [True, False, False, True, False, False, True, True, True]
+    several = values(spark, lambda c: f"coalesce({J.parsed_json(c)} IS NOT NULL, false)",
+                     ['{"a":1}{"b":2}', "[1] 2]", "1,2", "{},{}", "{}],[{}", "1,"])
+    assert several == [False] * 6
+
+
+def test_embedded_state(spark):
+    # Made-up pages: where the state script stands, and what only looks like it.
+    state = '<script id="__NEXT_DATA__" type="application/json">{"a": "<!-- x -->"}</script>'
+    pages = [state, "<SCRIPT async id=__NEXT_DATA__>{\"a\": 1}</SCRIPT>",
+             '<script data-id="__NEXT_DATA__">{"a": 2}</script>', f"<!-- {state} -->", f"<!-- {state} --><p>{state}",
+             '<script id="other">var s = "<!--"</script><script title="a>b" id=\'__NEXT_DATA__\'>{"a": 3}</script>',
+             '<script id="__NEXT_DATA__">{"a": </script>', "<p>none</p>", None]
+    assert values(spark, lambda c: f"to_json({embedded_state(c)})", pages) == \
+        ['{"a":"<!-- x -->"}', '{"a":1}', None, None, '{"a":"<!-- x -->"}', '{"a":3}', None, None, None]
