@@ -376,25 +376,26 @@ def approx_view_quantiles(spark, data_dir):
     return analytics.approx_view_quantiles(_tables(spark, data_dir))
 
 
-# Streaming
+# Streaming: each job keeps its progress and its table in `folder`. Called again with the same
+# folder it reads only new files; without one it starts in a new folder.
 
-def incremental_ingest(spark, data_dir):
+def incremental_ingest(spark, data_dir, folder=None):
     t = _tables(spark, data_dir)
-    return streaming.incremental_ingest(spark, _stream_source(data_dir), t.feeds, work_dir(spark, "ingest_stream"))
+    return streaming.incremental_ingest(spark, _stream_source(data_dir), t.feeds, folder or work_dir(spark, "ingest_stream"))
 
 
-def stream_dedup(spark, data_dir):
+def stream_dedup(spark, data_dir, folder=None):
     t = _tables(spark, data_dir)
-    return streaming.stream_dedup(spark, _stream_source(data_dir), t.feeds, work_dir(spark, "dedup_stream"))
+    return streaming.stream_dedup(spark, _stream_source(data_dir), t.feeds, folder or work_dir(spark, "dedup_stream"))
 
 
-def stream_attempt_outcomes(spark, data_dir):
+def stream_attempt_outcomes(spark, data_dir, folder=None):
     t = _tables(spark, data_dir)
     return streaming.stream_attempt_outcomes(spark, _stream_source(data_dir), t.feeds,
-                                             work_dir(spark, "outcome_stream"))
+                                             folder or work_dir(spark, "outcome_stream"))
 
 
-def stream_page_hits(spark, data_dir):
+def stream_page_hits(spark, data_dir, folder=None):
     t = _tables(spark, data_dir)
     return streaming.stream_page_hits(spark, _stream_source(data_dir), t.feeds, t.crawls,
-                                      work_dir(spark, "page_hit_stream"))
+                                      folder or work_dir(spark, "page_hit_stream"))
