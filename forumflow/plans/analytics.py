@@ -163,11 +163,12 @@ def counter_deltas(t: Tables) -> DataFrame:
 
 
 def new_posts_per_crawl(t: Tables) -> DataFrame:
-    rows = unified_records(t, with_content=False).filter(F.col("item_id").isNotNull())
-    first = rows.groupBy("source", "item_id").agg(F.min(F.struct("as_of", "crawl_id")).alias("first"))
-    marked = rows.join(first, ["source", "item_id"])
+    rows = unified_records(t, with_content=False)
+    first = rows.filter("item_id IS NOT NULL").groupBy("source", "item_id").agg(
+        F.min(F.struct("as_of", "crawl_id")).alias("first"))
+    marked = rows.join(first, ["source", "item_id"], "left")
     return marked.groupBy("crawl_id", "source").agg(
-        F.count("*").alias("n_rows"),
+        F.count("item_id").alias("n_rows"),
         F.count_if(F.col("first.crawl_id") == F.col("crawl_id")).alias("n_new"))
 
 

@@ -2,7 +2,7 @@
 
 Every job follows the same plan:
 
-    effective ok listing pages -> page plan -> items with a hit flag
+    effective ok listing pages -> items with a hit flag -> page plan
       -> page stats -> stop pages -> cut -> first-wins dedup -> [detail join]
 
 The page plan, the stop pages and the dedup run on compact rows; detail pages are parsed
@@ -23,8 +23,8 @@ from forumflow.operators.content import detail_fallback
 from forumflow.operators.cutoffs import apply_cut, feed_stops, page_stats
 from forumflow.operators.dedup import first_wins
 from forumflow.operators.filters import crawl_parameters, date_hit, keyed, row_hit
-from forumflow.operators.listing import board_pages_of, board_rows, count_plan, json_items, links_plan, list_pages, \
-    share_list_pages, total_plan
+from forumflow.operators.listing import board_pages_of, board_rows, first_page_plan, json_items, links_plan, list_pages, \
+    pages_by_count, pages_by_total, share_list_pages
 from forumflow.operators.records import (BOARD_ROW_KEPT, article_fields, article_id, board_details,
                                          board_row_fields, post_fields, question_fields, with_post_description)
 from forumflow.profiles import ARTICLES, BOARD, POSTS, QUESTIONS
@@ -48,11 +48,12 @@ POST_COLUMNS = ["crawl_id", "id", "title", "description", "author", "author_head
 class Stages:
     """Intermediate results of a collect job, kept for reports.
 
-    items: every listing row of planned ok pages with its hit flag; stats: per page
-    counts; stops: stop page per feed; matched: hits that survive the cut (before dedup);
+    listed: every listing row of all ok pages with its hit flag (an empty page keeps one
+    row); items: those of the pages the crawler planned; stats: their counts per page; stops: stop page per feed; matched: hits that survive the cut (before dedup);
     records: the job's output rows with their discovery order (feed_ord, page, pos).
     """
 
+    listed: DataFrame
     items: DataFrame
     stats: DataFrame
     stops: DataFrame
@@ -81,17 +82,17 @@ def _cut(items: DataFrame, t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     return stats, stops, matched
 
 
-def article_stages(t: Tables, with_bodies: bool = True, planned: bool = True) -> Stages:
+def article_stages(t: Tables, with_bodies: bool = True) -> Stages:
     params = _params(t, ARTICLES, "range")
-    pages = list_pages(t, (ARTICLES,))
-    plan = total_plan(pages)
-    items = json_items(_planned(pages, plan, 0) if planned else pages).join(params, "crawl_id")
-    items = items.selectExpr(*ITEM_COLUMNS, "with_detail", "item", "valid", "start_date", "end_date",
+    items = json_items(list_pages(t, (ARTICLES,)), f"{pages_by_total()} AS stated_pages").join(params, "crawl_id")
+    items = items.selectExpr(*ITEM_COLUMNS, "stated_pages", "with_detail", "item", "valid", "start_date", "end_date",
                              f"{article_id()} AS article_id")
-    items = items.selectExpr(*ITEM_COLUMNS, "with_detail", "article_id", *article_fields(),
+    items = items.selectExpr(*ITEM_COLUMNS, "stated_pages", "with_detail", "article_id", *article_fields(),
                              f"article_id IS NOT NULL AND {date_hit(normalize_date(as_string('item', '$.dateCreated')))}"
                              " AS hit")
-    items = materialize(items, "article_items")
+    listed = materialize(items, "article_items")
+    plan = first_page_plan(listed, 0, "stated_pages")
+    items = _planned(listed.drop("stated_pages"), plan, 0)
     stats, stops, matched = _cut(items, t)
     records = first_wins(matched.drop("hit"), ["crawl_id", "article_id"])
     if with_bodies:
@@ -102,27 +103,27 @@ def article_stages(t: Tables, with_bodies: bool = True, planned: bool = True) ->
     else:
         records = records.withColumn("content_text", F.lit(None).cast("string"))
     records = records.withColumn("crawled_at", F.col("fetched_at"))
-    return Stages(items, stats, stops, matched, records, plan)
+    return Stages(listed, items, stats, stops, matched, records, plan)
 
 
 def collect_articles(t: Tables) -> DataFrame:
     return article_stages(t).records.select(*ARTICLE_COLUMNS)
 
 
-def board_stages(t: Tables, mode: str = "range", planned: bool = True, with_details: bool = True) -> Stages:
+def board_stages(t: Tables, mode: str = "range", with_details: bool = True) -> Stages:
     params = _params(t, BOARD, mode)
     parsed = parsed_board_pages(t)
     plan = links_plan(t, parsed).join(params.select("crawl_id", "max_pages"), "crawl_id") \
         .selectExpr("crawl_id", "feed", "coalesce(max_pages, n_pages) AS n_pages")
-    rows = board_rows(_planned(parsed, plan, 1) if planned else parsed).join(params, "crawl_id")
+    rows = board_rows(parsed).join(params, "crawl_id")
     recs = rows.selectExpr(*ITEM_COLUMNS, "with_detail", "mode", "valid", "start_date", "end_date", "target_year",
                            "as_of", f"{BOARD_ROW_KEPT} AS kept", *board_row_fields())
-    items = recs.selectExpr(*ITEM_COLUMNS, "with_detail", "document_srl", "title", "url", "category", "date",
-                            f"{normalize_date('date')} AS post_date", "views", "comments",
-                            f"kept AND {row_hit(normalize_date('date'), 'date')} AS hit")
+    listed = recs.selectExpr(*ITEM_COLUMNS, "with_detail", "document_srl", "title", "url", "category", "date",
+                             f"{normalize_date('date')} AS post_date", "views", "comments",
+                             f"kept AND {row_hit(normalize_date('date'), 'date')} AS hit")
+    items = _planned(listed, plan, 1)
     stats, stops, matched = _cut(items, t)
-    keyed_rows = matched.filter(keyed()).selectExpr("*", "coalesce(document_srl, url) AS item_key").drop("hit")
-    records = first_wins(keyed_rows, ["crawl_id", "item_key"])
+    records = first_wins(board_keys(matched).drop("hit"), ["crawl_id", "item_key"])
     if with_details:
         records = merge_board_details(t, records)
     else:
@@ -131,7 +132,12 @@ def board_stages(t: Tables, mode: str = "range", planned: bool = True, with_deta
                                      "CAST(array() AS ARRAY<STRING>) AS tags")
     records = records.withColumn("post_date", F.expr(normalize_date("date"))) \
         .withColumn("crawled_at", F.col("fetched_at"))
-    return Stages(items, stats, stops, matched, records, plan)
+    return Stages(listed, items, stats, stops, matched, records, plan)
+
+
+def board_keys(rows: DataFrame) -> DataFrame:
+    """Board rows that can be told apart, with the key that does it."""
+    return rows.filter(keyed()).selectExpr("*", "coalesce(document_srl, url) AS item_key")
 
 
 def parsed_board_pages(t: Tables) -> DataFrame:
@@ -178,29 +184,29 @@ def collect_board_year(t: Tables) -> DataFrame:
     return board_stages(t, "year").records.select(*BOARD_COLUMNS)
 
 
-def _feed_stages(t: Tables, source: str, planned: bool = True) -> tuple[Stages, DataFrame]:
+def _feed_stages(t: Tables, source: str) -> tuple[Stages, DataFrame]:
     params = _params(t, source)
-    pages = list_pages(t, (source,))
-    plan = count_plan(pages)
-    items = json_items(_planned(pages, plan, 1) if planned else pages).join(params, "crawl_id")
+    items = json_items(list_pages(t, (source,)), f"{pages_by_count()} AS stated_pages").join(params, "crawl_id")
     fields = question_fields() if source == QUESTIONS else post_fields()
-    items = items.selectExpr(*ITEM_COLUMNS, *fields, "valid", "start_date", "end_date", "item")
+    items = items.selectExpr(*ITEM_COLUMNS, "stated_pages", *fields, "valid", "start_date", "end_date", "item")
     items = items.selectExpr("*", f"{date_hit('post_date')} AS hit").drop("valid", "start_date", "end_date")
-    items = materialize(items, f"{source}_items")
+    listed = materialize(items, f"{source}_items")
+    plan = first_page_plan(listed, 1, "stated_pages")
+    items = _planned(listed.drop("stated_pages"), plan, 1)
     stats, stops, matched = _cut(items, t)
     records = first_wins(matched.drop("hit"), ["crawl_id", "id"])
-    return Stages(items, stats, stops, matched, records, plan), records
+    return Stages(listed, items, stats, stops, matched, records, plan), records
 
 
-def question_stages(t: Tables, planned: bool = True) -> Stages:
-    stages, records = _feed_stages(t, QUESTIONS, planned)
+def question_stages(t: Tables) -> Stages:
+    stages, records = _feed_stages(t, QUESTIONS)
     stages.records = records.drop("item")
     return stages
 
 
-def post_stages(t: Tables, planned: bool = True) -> Stages:
+def post_stages(t: Tables) -> Stages:
     """Posts: the description's HTML fallback is computed after dedup, for kept rows only."""
-    stages, records = _feed_stages(t, POSTS, planned)
+    stages, records = _feed_stages(t, POSTS)
     stages.records = with_post_description(records).drop("item")
     return stages
 
@@ -213,15 +219,15 @@ def collect_posts(t: Tables) -> DataFrame:
     return post_stages(t).records.select(*POST_COLUMNS)
 
 
-def all_stages(t: Tables, planned: bool = True, with_bodies: bool = True) -> dict[str, Stages]:
+def all_stages(t: Tables, with_bodies: bool = True) -> dict[str, Stages]:
     """Stages of every collect job, keyed by job name (listing pages resolved once)."""
     share_list_pages(t)
     return {
-        "articles": article_stages(t, with_bodies=with_bodies, planned=planned),
-        "board": board_stages(t, "range", planned=planned, with_details=with_bodies),
-        "board_year": board_stages(t, "year", planned=planned, with_details=with_bodies),
-        "questions": question_stages(t, planned=planned),
-        "posts": post_stages(t, planned=planned),
+        "articles": article_stages(t, with_bodies=with_bodies),
+        "board": board_stages(t, "range", with_details=with_bodies),
+        "board_year": board_stages(t, "year", with_details=with_bodies),
+        "questions": question_stages(t),
+        "posts": post_stages(t),
     }
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from forumflow.functions.json_values import field, id_text, parsed_json, vtype
 from forumflow.functions.sql import case, lit
-from forumflow.operators.cutoffs import empty_page_stop, zero_hit_stop
+from forumflow.operators.cutoffs import empty_page_stop, feed_stops, page_stats, zero_hit_stop
+from forumflow.operators.dedup import first_wins
 from forumflow.operators.listing import board_pages_of, board_rows, embedded_state, json_items, list_pages, \
     links_plan
 from forumflow.operators.records import BOARD_ROW_KEPT, article_id, board_row_fields
-from forumflow.plans.collect import Stages, all_stages, article_stages, board_stages, question_stages
+from forumflow.plans.collect import Stages, all_stages, article_stages, board_keys, board_stages, question_stages
 from forumflow.profiles import (ARTICLE_DETAIL_JSON_URL, ARTICLES, BOARD, BOARD_POST_URL_PREFIX,
                                 BOARD_SAVE_EVERY, JSON_LIST_SOURCES)
 from forumflow.sources.attempts import is_json_kind, resolve_attempts
@@ -25,10 +26,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _page_hits_of(stages: list[Stages]) -> DataFrame:
+    return _union([page_stats(s.listed).select("crawl_id", "feed", "page", "n_rows", "hits") for s in stages])
+
+
 def page_hits(t: Tables) -> DataFrame:
     """Raw rows and matching rows per ok listing page of every crawl, before dedup."""
-    stages = all_stages(t, planned=False, with_bodies=False)
-    return _union([s.stats.select("crawl_id", "feed", "page", "n_rows", "hits") for s in stages.values()])
+    return _page_hits_of(list(all_stages(t, with_bodies=False).values()))
 
 
 def zero_hit_cutoff(t: Tables) -> DataFrame:
@@ -37,13 +41,12 @@ def zero_hit_cutoff(t: Tables) -> DataFrame:
 
 
 def empty_page_cutoff(t: Tables) -> DataFrame:
-    stages = [board_stages(t, mode, planned=False, with_details=False) for mode in ("range", "year")]
-    stats = _union([s.stats.select("crawl_id", "feed", "page", "n_rows", "hits") for s in stages])
-    return empty_page_stop(stats, t.feeds)
+    stages = [board_stages(t, mode, with_details=False) for mode in ("range", "year")]
+    return empty_page_stop(_page_hits_of(stages), t.feeds)
 
 
 def feed_counts_of(stage: Stages) -> DataFrame:
-    feeds_seen = stage.stats.select("crawl_id", "feed").distinct()
+    feeds_seen = stage.listed.select("crawl_id", "feed").distinct()
     matched = stage.matched.groupBy("crawl_id", "feed").agg(F.count("*").alias("matched"))
     kept = stage.records.groupBy("crawl_id", "feed").agg(F.count("*").alias("kept"))
     return feeds_seen.join(matched, ["crawl_id", "feed"], "left").join(kept, ["crawl_id", "feed"], "left") \
@@ -83,7 +86,7 @@ def crawl_report(t: Tables) -> DataFrame:
     outcomes = resolve_attempts(t.captures.filter("kind = 'list'"), t.feeds) \
         .groupBy("crawl_id", "feed").agg(F.expr("count_if(outcome = 'ok')").alias("pages_ok"),
                                          F.expr("count_if(outcome != 'ok')").alias("pages_failed"))
-    stops = _union([s.stops.select("crawl_id", "feed", "stop_page") for s in stages.values()])
+    stops = feed_stops(_page_hits_of(list(stages.values())), t.feeds)
     matched = _union([s.matched.groupBy("crawl_id", "feed").agg(F.count("*").alias("matched"))
                       for s in stages.values()])
     kept = _union([s.records.groupBy("crawl_id", "feed").agg(
@@ -309,14 +312,23 @@ def limit_pages(t: Tables) -> DataFrame:
                 F.coalesce("captured", F.lit(False)).alias("captured"))
 
 
+ITEM_KEYS = {"articles": "article_id", "board": "item_key", "board_year": "item_key", "questions": "id", "posts": "id"}
+
+
 def dedup_first(t: Tables) -> DataFrame:
-    """Kept occurrence per key of each profile's filtered records."""
-    stages = all_stages(t, with_bodies=False)
+    """First occurrence per crawl and key among the matching items of all ok pages."""
     parts = []
-    for name, s in stages.items():
-        key = {"articles": "article_id", "board": "item_key", "board_year": "item_key"}.get(name, "id")
-        parts.append(s.records.select("crawl_id", "source", F.col(key).alias("item_key"), "feed", "page", "pos"))
-    return _union(parts)
+    for name, s in all_stages(t, with_bodies=False).items():
+        hits = s.listed.filter("hit")
+        hits = board_keys(hits) if name.startswith("board") else hits
+        parts.append(hits.select("crawl_id", "source", F.col(ITEM_KEYS[name]).alias("item_key"), "feed", "feed_ord", "page", "pos"))
+    return first_wins(_union(parts), ["crawl_id", "source", "item_key"]).drop("feed_ord")
+
+
+def output_keys(t: Tables) -> DataFrame:
+    """Where each output row of the collect jobs was first listed."""
+    return _union([s.records.select("crawl_id", "source", F.col(ITEM_KEYS[name]).alias("item_key"), "feed", "page", "pos")
+                   for name, s in all_stages(t, with_bodies=False).items()])
 
 
 def order_first_seen(t: Tables) -> DataFrame:
@@ -326,7 +338,7 @@ def order_first_seen(t: Tables) -> DataFrame:
     running sum over those page counts gives each page's offset, and a window over the
     rows of one page (about 20) adds the position. No window holds a whole crawl's rows.
     """
-    keyed = dedup_first(t).join(t.feeds.select("feed", "feed_ord"), "feed")
+    keyed = output_keys(t).join(t.feeds.select("feed", "feed_ord"), "feed")
     pages = keyed.groupBy("crawl_id", "feed_ord", "page").agg(F.count("*").alias("n"))
     before = Window.partitionBy("crawl_id").orderBy("feed_ord", "page") \
         .rowsBetween(Window.unboundedPreceding, -1)

@@ -1,169 +1,101 @@
-"""The board jobs against a sequential Python model of the board crawler's rules."""
+"""The board jobs on a small board written for the test, with the records it must give."""
 
 import datetime
-import os
-import re
-
-import duckdb
-
-from forumflow import jobs
-from forumflow.functions.markup import board_detail, board_listing
-
-PREFIX = "https://board-b.example/xe/index.php?mid=jobqna&document_srl="
-RELATIVE = ("분 전", "시간 전", "일 전", "방금", "오늘")
-LABELS = (("조회", "views"), ("비추천", "dissent"), ("추천", "assent"), ("댓글", "comments"))
-
-
-def digits(text):
-    d = re.sub(r"[^0-9]", "", text or "")
-    return int(d) if d else None
-
-
-def ymd(text):
-    m = re.search(r"(20[0-9]{2}-[0-9]{2}-[0-9]{2})", (text or "").replace(".", "-").replace("/", "-"))
-    if not m:
-        return None
-    try:
-        return datetime.date.fromisoformat(m.group(1))
-    except ValueError:
-        return None
-
-
-def year_of(text, as_of):
-    m = re.search(r"(20[0-9]{2})", text or "")
-    if m:
-        return int(m.group(1))
-    if any(k in (text or "") for k in RELATIVE):
-        return (as_of + datetime.timedelta(hours=9)).year
-    return None
-
-
-def srl_of(href, viewer):
-    for v in (href, viewer):
-        m = re.search(r"document_srl=([0-9]+)", v or "")
-        if m:
-            return m.group(1)
-    return None
-
-
-def effective(con, kind):
-    return con.execute(f"""
-        WITH c AS (SELECT DISTINCT * FROM captures WHERE source = 'board' AND kind = '{kind}'),
-        k AS (SELECT c.* FROM c JOIN feeds f USING (source, feed)
-              WHERE c.attempt <= CASE WHEN c.kind = 'list' THEN f.list_attempts ELSE f.detail_attempts END),
-        t AS (SELECT *, row_number() OVER (PARTITION BY crawl_id, url ORDER BY fetched_at, capture_id) rn
-              FROM k WHERE status = 200 AND body IS NOT NULL)
-        SELECT crawl_id, page, item_id, body, fetched_at FROM t WHERE rn = 1""").fetchall()
-
-
-def model(data_dir, mode):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in ("captures", "crawls", "feeds"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name)}.parquet')")
-    crawls = {r[0]: r for r in con.execute(
-        "SELECT crawl_id, start_text, end_text, target_year, as_of, max_pages, with_detail FROM crawls "
-        f"WHERE source = 'board' AND mode = '{mode}'").fetchall()}
-    pages = {}
-    for crawl_id, page, _, body, fetched_at in effective(con, "list"):
-        pages.setdefault(crawl_id, {})[page] = (board_listing(body), fetched_at.replace(tzinfo=None))
-    details = {}
-    for crawl_id, _, item_id, body, _ in effective(con, "detail_html"):
-        details[(crawl_id, item_id)] = board_detail(body)
-    out = {}
-    for crawl_id, (_, start, end, target, as_of, max_pages, with_detail) in crawls.items():
-        got = pages.get(crawl_id, {})
-        first = got.get(1)
-        link = first[0]["max_page_link"] if first else None
-        n = link if link is not None and link < 5000 else 1100
-        n = max_pages or n
-        lo, hi = ymd(start), ymd(end)
-        if lo and hi and lo > hi:
-            lo, hi = hi, lo
-        zero = empty = 0
-        kept = []
-        for page in sorted(p for p in got if p is not None and 1 <= p <= n):
-            parsed, fetched_at = got[page]
-            rows = parsed["rows"]
-            hits = 0
-            for pos, r in enumerate(rows):
-                klass = r["row_class"] or ""
-                if any(x in klass for x in ("notice", "head", "bd_hd")) or not r["has_title_cell"] \
-                        or not r["has_link"] or len(r["link_text"]) < 2:
-                    continue
-                date = None if r["time_text"] is None else (
-                    f"{r['time_text']} {r['time_title']}" if re.match(r"^[0-9]{2}:[0-9]{2}$", r["time_title"] or "")
-                    else r["time_text"])
-                if mode == "range":
-                    d = ymd(date)
-                    hit = lo is not None and hi is not None and d is not None and lo <= d <= hi
-                else:
-                    hit = year_of(date, as_of) == target
-                if not hit:
-                    continue
-                hits += 1
-                srl = srl_of(r["link_href"], r["link_viewer"])
-                href = r["link_href"]
-                url = PREFIX + srl if srl else (None if href is None else
-                                                ("https://board-b.example" + href if href.startswith("/") else href))
-                kept.append((page, pos, dict(document_srl=srl, title=r["link_text"], url=url, category=r["cate_text"],
-                                             date=date, views=digits(r["views_text"]),
-                                             comments=digits(r["reply_text"]) if r["reply_text"] is not None else None,
-                                             crawled_at=fetched_at)))
-            empty = 0 if rows else empty + 1
-            zero = 0 if hits else zero + 1
-            if empty >= 3 or zero >= 5:
-                break
-        seen = set()
-        for page, pos, rec in sorted(kept, key=lambda x: (x[0], x[1])):
-            if with_detail and rec["document_srl"] is None:
-                continue
-            key = rec["document_srl"] or rec["url"]
-            if key in seen:
-                continue
-            seen.add(key)
-            rec.update(assent=None, dissent=None, tags=[], content_text=None)
-            d = details.get((crawl_id, rec["document_srl"])) if with_detail else None
-            if d:
-                merge(rec, d)
-            rec["post_date"] = ymd(rec["date"])
-            out[(crawl_id, key)] = rec
-    return out
-
-
-def merge(rec, d):
-    counters = {"views": None, "assent": None, "dissent": None, "comments": None}
-    for span in d["spans"]:
-        for word, name in LABELS:
-            if word in span["label"]:
-                counters[name] = digits(span["value_text"]) if span["value_text"] is not None else None
-                break
-    if counters["assent"] is None and counters["dissent"] is None and d["votes"] is not None:
-        counters["assent"] = digits(d["votes"][0]) if len(d["votes"]) > 0 else None
-        counters["dissent"] = digits(d["votes"][1]) if len(d["votes"]) > 1 else None
-    tags = [t.lstrip("#") for t in d["tag_texts"] if t]
-    if d["content_text"]:
-        rec["content_text"] = d["content_text"]
-    if tags:
-        rec["tags"] = tags
-    for name in ("category", "date"):
-        if rec[name] is None and d[name]:
-            rec[name] = d[name]
-    for name in ("views", "comments"):
-        if rec[name] is None:
-            rec[name] = counters[name]
-    rec["assent"], rec["dissent"] = counters["assent"], counters["dissent"]
-
-
-def test_board_jobs_match_model(spark, sf001):
-    for mode, job in (("range", jobs.collect_board), ("year", jobs.collect_board_year)):
-        expected = model(sf001, mode)
-        got = {}
-        for r in job(spark, sf001).collect():
-            d = r.asDict()
-            got[(d.pop("crawl_id"), d["document_srl"] or d["url"])] = d
-        assert set(got) == set(expected)
-        for key, rec in expected.items():
-            row = got[key]
-            for name, value in rec.items():
-                assert row[name] == value, (key, name, row[name], value)
+
+import pytest
+
+from forumflow.plans import reports
+from forumflow.plans.collect import collect_board, collect_board_year
+from forumflow.schemas import CAPTURES_SCHEMA, CRAWLS_SCHEMA, FEEDS_SCHEMA
+from forumflow.sources.tables import Tables
+
+NOW = datetime.datetime(2026, 1, 20, 3, 0)
+POST = "https://board-b.example/xe/index.php?mid=jobqna&document_srl="
+RANGE, YEAR = 1, 2
+
+
+def row(srl, title, date, views="", replies="", css="", category="Jobs"):
+    link = f'<a class="hx" href="/xe/jobqna?page=1&amp;document_srl={srl}">{title}</a>' if srl else f'<a href="/xe/about">{title}</a>'
+    return (f'<tr class="{css}"><td class="cate">{category}</td><td class="title">{link}<a class="replyNum">{replies}</a></td>'
+            f'<td class="time">{date}</td><td class="m_no">{views}</td></tr>')
+
+
+def listing(*rows, links=""):
+    return f"<table><tbody>{''.join(rows)}</tbody></table>{links}"
+
+
+# Made-up board: page 3 is beyond the last linked page, post 12 moves to page 2 while the crawl runs.
+PAGES = {
+    1: listing(row(10, "Rules", "2026.01.15", css="notice"), row(11, "Overtime", "2026.01.15", "1,204", "[3]"),
+               row(12, "Notice period", "2026.01.14", "7"), row(None, "No number", "2026.01.14"),
+               links='<a href="/xe/jobqna?page=2">2</a><a href="/xe/jobqna?page=x">next</a>'),
+    2: listing(row(12, "Notice period", "2026.01.14", "8"), row(13, "Old", "2025.12.31", "5"),
+               row(14, "Recent", "2시간 전", "2"), row(15, "x", "2026.01.14")),
+    3: listing(row(16, "Not planned", "2026.01.14")),
+}
+DETAIL = """<strong class="cate">Law</strong><div class="btm_area"><div class="side fr"><span>조회 수 <b>9,999</b></span>
+<span>댓글 <b>4</b></span></div></div><div class="xe_content"><p>Paid<!-- x --> hours</p><script>a()</script></div>
+<div class="rd_vote"><a><b>6</b></a><a><b>1</b></a></div><div class="tag_list"><a>#pay</a><a>#</a></div>"""
+
+
+@pytest.fixture(scope="module")
+def board(spark):
+    captures = []
+
+    def fetched(crawl, kind, page, item, body, status=200):
+        url = f"{POST}{item}" if item else f"https://board-b.example/xe/jobqna?page={page}"
+        captures.append((len(captures), crawl, "board", "jobqna", 1, kind, page, item, url, 1, status, body,
+                         NOW + datetime.timedelta(seconds=len(captures))))
+
+    for crawl in (RANGE, YEAR):
+        for page, body in PAGES.items():
+            fetched(crawl, "list", page, None, body)
+    fetched(RANGE, "detail_html", None, "11", DETAIL)
+    fetched(RANGE, "detail_html", None, "12", None, status=500)
+    crawls = [(RANGE, "board", "range", "2026.01.16", "2026-01-01", None, NOW, None, True, NOW, None),
+              (YEAR, "board", "year", None, None, 2026, NOW, None, False, NOW, None)]
+    feeds = [("board", "jobqna", 1, "Jobs", 1, 20, "https://board-b.example/xe/jobqna?page={page}", 1, 1, 5, 3)]
+    return lambda: Tables(spark.createDataFrame(captures, CAPTURES_SCHEMA), spark.createDataFrame(crawls, CRAWLS_SCHEMA),
+                          spark.createDataFrame(feeds, FEEDS_SCHEMA))
+
+
+def by_title(df):
+    return {r["title"]: r.asDict() for r in df.collect()}
+
+
+def test_range_crawl_with_details(board):
+    got = by_title(collect_board(board()))
+    assert set(got) == {"Overtime", "Notice period"}
+    first = got["Overtime"]
+    assert first["url"] == POST + "11" and first["post_date"] == datetime.date(2026, 1, 15)
+    assert (first["views"], first["comments"], first["assent"], first["dissent"]) == (1204, 3, 6, 1)
+    assert first["category"] == "Jobs" and first["tags"] == ["pay", ""] and first["content_text"] == "Paid\nhours"
+    second = got["Notice period"]
+    assert (second["views"], second["comments"], second["assent"], second["content_text"], second["tags"]) == (7, None, None, None, [])
+
+
+def test_year_crawl_without_details(board):
+    got = by_title(collect_board_year(board()))
+    assert set(got) == {"Overtime", "Notice period", "No number", "Recent"}
+    assert got["No number"]["document_srl"] is None and got["No number"]["url"] == "https://board-b.example/xe/about"
+    assert got["Recent"]["date"] == "2시간 전" and got["Recent"]["post_date"] is None
+
+
+def test_reports_count_all_ok_pages(board):
+    hits = {(r["crawl_id"], r["page"]): (r["n_rows"], r["hits"]) for r in reports.page_hits(board()).collect()}
+    assert hits == {(RANGE, 1): (4, 3), (RANGE, 2): (4, 1), (RANGE, 3): (1, 1),
+                    (YEAR, 1): (4, 3), (YEAR, 2): (4, 2), (YEAR, 3): (1, 1)}
+    first = {(r["crawl_id"], r["item_key"]): r["page"] for r in reports.dedup_first(board()).collect()}
+    assert first == {(RANGE, "11"): 1, (RANGE, "12"): 1, (RANGE, "16"): 3, (YEAR, "11"): 1, (YEAR, "12"): 1,
+                     (YEAR, "https://board-b.example/xe/about"): 1, (YEAR, "14"): 2, (YEAR, "16"): 3}
+
+
+def test_crawl_report_and_fill_rate(board):
+    got = {r["crawl_id"]: tuple(r)[2:] for r in reports.crawl_report(board()).collect()}
+    assert got == {RANGE: (2, 3, 0, None, 4, 2, 1), YEAR: (2, 3, 0, None, 5, 4, 0)}
+    assert [tuple(r) for r in reports.content_fill_rate(board()).collect()] == [(RANGE, 1, 2, 0.5)]
+
+
+def test_selected_detail_pages(board):
+    got = {r["item_id"]: (r["captured"], r["outcome"]) for r in reports.select_detail_pages(board()).collect()}
+    assert got == {"11": (True, "ok"), "12": (True, "exhausted")}
