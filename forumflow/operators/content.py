@@ -33,7 +33,7 @@ def with_containers(docs: DataFrame) -> DataFrame:
 
 
 def detail_docs(t: Tables, ids: DataFrame | None = None) -> DataFrame:
-    """Parsed article detail documents: (crawl_id, item_id, kind, doc, fetched_at, capture_id).
+    """Parsed article detail documents: (crawl_id, feed, item_id, kind, doc, fetched_at, capture_id).
 
     detail_json responses give their JSON; detail_html responses the JSON of their
     embedded page state. ``ids`` (crawl_id, item_id) limits the work to wanted articles
@@ -44,7 +44,7 @@ def detail_docs(t: Tables, ids: DataFrame | None = None) -> DataFrame:
         captures = captures.join(ids, ["crawl_id", "item_id"], "left_semi")
     pages = effective_ok(captures, t.feeds, by_item=True)
     doc = f"CASE WHEN kind = 'detail_json' THEN doc ELSE {embedded_state('body')} END"
-    return pages.selectExpr("crawl_id", "item_id", "kind", "fetched_at", "capture_id", f"{doc} AS doc") \
+    return pages.selectExpr("crawl_id", "feed", "item_id", "kind", "fetched_at", "capture_id", f"{doc} AS doc") \
         .filter("doc IS NOT NULL")
 
 
@@ -63,13 +63,25 @@ def locate_content(t: Tables) -> DataFrame:
     return one.select("crawl_id", "item_id", "kind", "body")
 
 
-def pick_content(t: Tables) -> DataFrame:
-    """Per detail document and container that is an object: its cleaned body (NULL if none)."""
+def _post_objects(t: Tables) -> DataFrame:
+    """Per detail document and container that is an object: ``c`` with the container's name and its raw body (NULL if none)."""
     names = "array(" + ", ".join(lit(n) for n in CONTAINERS) + ")"
     objs = (f"transform(containers, (lv_c, lv_i) -> struct(get({names}, lv_i) AS container, "
             f"{is_object_cheap('lv_c')} AS is_object, {raw_content('lv_c')} AS raw))")
-    rows = with_containers(detail_docs(t)).selectExpr("crawl_id", "item_id", "kind", "fetched_at", "capture_id",
+    return with_containers(detail_docs(t)).selectExpr("crawl_id", "feed", "item_id", "kind", "fetched_at", "capture_id",
                                                       f"explode({objs}) AS c").filter("c.is_object")
+
+
+def raw_bodies(t: Tables) -> DataFrame:
+    """Article bodies before cleaning: (crawl_id, feed, item_id, kind, container, html), from the first document of each kind."""
+    one = _post_objects(t).groupBy("crawl_id", "item_id", "kind", F.col("c.container").alias("container")).agg(
+        F.expr("min_by(struct(feed, c.raw AS html), struct(fetched_at, capture_id))").alias("b"))
+    return one.select("crawl_id", "b.feed", "item_id", "kind", "container", "b.html").filter("html IS NOT NULL")
+
+
+def pick_content(t: Tables) -> DataFrame:
+    """Per detail document and container that is an object: its cleaned body (NULL if none)."""
+    rows = _post_objects(t)
     rows = rows.select("crawl_id", "item_id", "kind", "fetched_at", "capture_id", F.col("c.container").alias("container"),
                        markup_udfs.html_text_guarded(F.col("c.raw")).alias("content"))
     return rows.groupBy("crawl_id", "item_id", "container").agg(

@@ -16,6 +16,7 @@ from forumflow.functions import markup_udfs
 from forumflow.functions.json_values import as_string, decode_author, field, number_counter, plain_counter
 from forumflow.functions.sql import lit
 from forumflow.functions.text import digits_counter, infer_year, normalize_date, strip_text, wall_date
+from forumflow.operators.content import raw_bodies
 from forumflow.operators.filters import crawl_parameters, date_hit, keyed, year_hit
 from forumflow.operators.listing import board_pages_of, board_rows, json_items, list_pages
 from forumflow.operators.records import (BOARD_DATE_TEXT, BOARD_ROW_KEPT, article_fields, article_id, board_details,
@@ -162,11 +163,16 @@ def decode_authors(t: Tables) -> DataFrame:
 
 
 def html_to_text(t: Tables) -> DataFrame:
-    """Text of every post item's descriptionhtml (unguarded mode)."""
+    """Text of every post item's descriptionhtml (unguarded mode) and of every article body (guarded mode)."""
     items = _items(t, POSTS).selectExpr("crawl_id", "feed", "page", "pos",
                                         f"{as_string('item', '$.descriptionhtml')} AS html").filter("html IS NOT NULL")
-    return items.select("crawl_id", "feed", "page", "pos", F.lit("unguarded").alias("mode"),
-                        markup_udfs.html_text(F.col("html")).alias("text"))
+    posts = items.selectExpr("crawl_id", "feed", "'list' AS kind", "page", "pos", "CAST(NULL AS STRING) AS item_id",
+                             "CAST(NULL AS STRING) AS container", "'unguarded' AS mode", "html") \
+        .withColumn("text", markup_udfs.html_text(F.col("html"))).drop("html")
+    bodies = raw_bodies(t).selectExpr("crawl_id", "feed", "kind", "CAST(NULL AS INT) AS page", "CAST(NULL AS INT) AS pos",
+                                      "item_id", "container", "'guarded' AS mode", "html") \
+        .withColumn("text", markup_udfs.html_text_guarded(F.col("html"))).drop("html")
+    return posts.unionByName(bodies)
 
 
 def _board_detail_rows(t: Tables) -> DataFrame:
