@@ -12,7 +12,8 @@ from forumflow.functions.text import has_text, integer_text, strip, strip_text
 from forumflow.profiles import CONTENT_KEYS, CONTENT_SUBKEYS
 
 NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|DOUBLE|FLOAT)"
-INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
+# Integers; those beyond 64 bits are parsed as decimals of 19 digits or more.
+INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\((19|[23][0-9]),0\))$"
 END_OF_BODY = "end of the body"
 # A complete JSON scalar (or one of the non-standard number words lenient parsers accept).
 JSON_SCALAR = (r'^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null|NaN|-?Infinity'
@@ -85,8 +86,8 @@ def id_text(v: str) -> str:
 def article_id_text(v: str) -> str:
     """Article ids as text: an integer as its digits, a string as is; fractions and others NULL.
 
-    A parsed JSON number written with a fraction (1.0) is a DECIMAL even when the
-    fraction is zero, so only integer types count as digits.
+    A JSON number written with a fraction (1.0) is parsed as a short DECIMAL even when the fraction is
+    zero, so it doesn't count as digits. An integer of more than 38 digits loses them and gives NULL.
     """
     t = vtype(v)
     return case((f"{t} = 'STRING'", as_string(v)), (f"{t} RLIKE {lit(INTEGRAL)}", as_string(v)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumflow.operators import content, listing
 from forumflow.operators.filters import PARAMETER_COLUMNS, crawl_parameters as _crawl_parameters
-from forumflow.plans import analytics, collect, export, reports, steps
+from forumflow.plans import analytics, collect, coverage, export, reports, requests, steps, texts
 from forumflow.session import apply_required_conf, require_checkpoint_dir
 from forumflow.sources import ingest
 from forumflow.sources.attempts import resolve_attempts as _resolve_attempts
@@ -302,6 +302,11 @@ def collect_posts(spark, data_dir):
     return _written(spark, collect.collect_posts(_tables(spark, data_dir)), "posts")
 
 
+def collect_between(spark, data_dir, start="2025.03.20", end="2026/03/15"):
+    """Every post dated between two typed dates; also written as one CSV file per profile."""
+    return requests.collect_between(_tables(spark, data_dir), start, end, work_dir(spark, "collect_between"))
+
+
 def export_csv(spark, data_dir):
     return export.export_csv(_tables(spark, data_dir), work_dir(spark, "export_csv"))
 
@@ -336,6 +341,18 @@ def shifted_items(spark, data_dir):
     return reports.shifted_items(_tables(spark, data_dir))
 
 
+def coverage_gaps(spark, data_dir):
+    return coverage.coverage_gaps(_tables(spark, data_dir))
+
+
+def vanished_posts(spark, data_dir):
+    return coverage.vanished_posts(_tables(spark, data_dir))
+
+
+def listing_backlog(spark, data_dir):
+    return _written(spark, coverage.listing_backlog(_tables(spark, data_dir)), "listing_backlog")
+
+
 # Analytics across crawls
 
 def merge_latest_records(spark, data_dir):
@@ -360,6 +377,14 @@ def top_viewed_posts(spark, data_dir):
     return analytics.top_viewed_posts(_tables(spark, data_dir))
 
 
+def word_trends(spark, data_dir):
+    return texts.word_trends(_tables(spark, data_dir))
+
+
+def body_changes(spark, data_dir):
+    return texts.body_changes(_tables(spark, data_dir))
+
+
 def counter_deltas(spark, data_dir):
     return analytics.counter_deltas(_tables(spark, data_dir))
 

@@ -22,6 +22,7 @@ from forumflow.sources.tables import Tables
 
 CONTAINERS = CONTENT_CONTAINERS
 KIND_RANK = "CASE WHEN kind = 'detail_json' THEN 0 ELSE 1 END"
+DETAIL_DOC = f"CASE WHEN kind = 'detail_json' THEN doc ELSE {embedded_state('body')} END"
 DETAIL_KINDS_SQL = f"source = {lit(ARTICLES)} AND kind IN ('detail_json', 'detail_html')"
 
 
@@ -36,25 +37,23 @@ def detail_docs(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     """Parsed article detail documents: (crawl_id, feed, item_id, kind, doc, fetched_at, capture_id).
 
     detail_json responses give their JSON; detail_html responses the JSON of their
-    embedded page state. ``ids`` (crawl_id, item_id) limits the work to wanted articles
-    before responses are resolved.
+    embedded page state. ``ids`` (crawl_id and item_id, or item_id alone) limits the work to
+    wanted articles before responses are resolved.
     """
     captures = t.captures.filter(DETAIL_KINDS_SQL)
     if ids is not None:
-        captures = captures.join(ids, ["crawl_id", "item_id"], "left_semi")
+        captures = captures.join(ids, ids.columns, "left_semi")
     pages = effective_ok(captures, t.feeds, by_item=True)
-    doc = f"CASE WHEN kind = 'detail_json' THEN doc ELSE {embedded_state('body')} END"
-    return pages.selectExpr("crawl_id", "feed", "item_id", "kind", "fetched_at", "capture_id", f"{doc} AS doc") \
+    return pages.selectExpr("crawl_id", "feed", "item_id", "kind", "fetched_at", "capture_id", f"{DETAIL_DOC} AS doc") \
         .filter("doc IS NOT NULL")
 
 
 def located(docs: DataFrame) -> DataFrame:
-    """locate_content per document: (crawl_id, item_id, kind, fetched_at, capture_id, body)."""
-    raws = with_containers(docs).selectExpr("crawl_id", "item_id", "kind", "fetched_at", "capture_id",
-                                            f"transform(containers, lv_c -> {raw_content('lv_c')}) AS raws")
+    """locate_content per document: ``doc`` gives way to ``body``, the text of the first container that has one."""
+    rest = [c for c in docs.columns if c != "doc"]
+    raws = with_containers(docs).selectExpr(*rest, f"transform(containers, lv_c -> {raw_content('lv_c')}) AS raws")
     cleaned = raws.withColumn("cleaned", markup_udfs.html_text_guarded_array(F.col("raws")))
-    return cleaned.selectExpr("crawl_id", "item_id", "kind", "fetched_at", "capture_id",
-                              "get(filter(cleaned, lv_x -> coalesce(length(lv_x) > 0, false)), 0) AS body")
+    return cleaned.selectExpr(*rest, "get(filter(cleaned, lv_x -> coalesce(length(lv_x) > 0, false)), 0) AS body")
 
 
 def locate_content(t: Tables) -> DataFrame:
@@ -80,12 +79,13 @@ def raw_bodies(t: Tables) -> DataFrame:
 
 
 def pick_content(t: Tables) -> DataFrame:
-    """Per detail document and container that is an object: its cleaned body (NULL if none)."""
-    rows = _post_objects(t)
-    rows = rows.select("crawl_id", "item_id", "kind", "fetched_at", "capture_id", F.col("c.container").alias("container"),
-                       markup_udfs.html_text_guarded(F.col("c.raw")).alias("content"))
-    return rows.groupBy("crawl_id", "item_id", "container").agg(
-        F.expr(f"min_by(content, struct({KIND_RANK}, fetched_at, capture_id))").alias("content"))
+    """Per detail document and container that is an object: its cleaned body (NULL if none).
+
+    An article with a JSON document and an embedded page state gives rows for both, told apart by ``kind``.
+    """
+    rows = _post_objects(t).groupBy("crawl_id", "item_id", "kind", F.col("c.container").alias("container")).agg(
+        F.expr("min_by(struct(c.raw), struct(fetched_at, capture_id))").alias("b"))
+    return rows.select("crawl_id", "item_id", "kind", "container", markup_udfs.html_text_guarded(F.col("b.raw")).alias("content"))
 
 
 def detail_fallback(t: Tables, ids: DataFrame | None = None) -> DataFrame:
@@ -93,7 +93,7 @@ def detail_fallback(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     embedded state of the detail HTML page; source_kind says which (json, html or NULL)."""
     details = t.captures.filter(DETAIL_KINDS_SQL).filter("item_id IS NOT NULL").select("crawl_id", "item_id")
     if ids is not None:
-        details = details.join(ids, ["crawl_id", "item_id"], "left_semi")
+        details = details.join(ids, ids.columns, "left_semi")
     details = details.distinct()
     bodies = located(detail_docs(t, ids)).filter("coalesce(length(body) > 0, false)")
     best = bodies.groupBy("crawl_id", "item_id").agg(

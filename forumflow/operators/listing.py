@@ -16,7 +16,8 @@ from forumflow.functions.json_values import NUMERIC, field, parsed_json, vtype
 from forumflow.functions.sql import case, lit
 from forumflow.profiles import ARTICLES, BOARD, BOARD_ABSURD_PAGES, BOARD_FALLBACK_PAGES, JSON_LIST_SOURCES, \
     POSTS, QUESTIONS
-from forumflow.sources.attempts import effective_ok
+from forumflow.session import materialize
+from forumflow.sources.attempts import classified, effective, effective_ok
 from forumflow.sources.tables import Tables
 
 ITEMS_ARRAY = case((f"source = {lit(ARTICLES)}", "try_variant_get(doc, '$.content', 'array<variant>')"),
@@ -31,17 +32,21 @@ def list_pages(t: Tables, sources: tuple[str, ...]) -> DataFrame:
     profiles' pages are taken from there instead of being resolved again.
     """
     where = f"source IN ({', '.join(lit(s) for s in sources)})"
-    if "list_pages" in t.shared:
-        return t.shared["list_pages"].filter(where)
+    if "list_responses" in t.shared:
+        return t.shared["list_responses"].filter(f"outcome = 'ok' AND page IS NOT NULL AND {where}").drop("outcome")
     return effective_ok(t.captures, t.feeds, f"kind = 'list' AND page IS NOT NULL AND {where}")
 
 
 def share_list_pages(t: Tables) -> None:
-    """Resolve and parse every listing page once for a job that reads all profiles."""
-    from forumflow.session import materialize
-    if "list_pages" not in t.shared:
-        t.shared["list_pages"] = materialize(effective_ok(t.captures, t.feeds, "kind = 'list' AND page IS NOT NULL"),
-                                             "list_pages")
+    """Resolve and parse every listing response once for a job that reads all profiles."""
+    if "list_responses" not in t.shared:
+        t.shared["list_responses"] = materialize(effective(classified(t.captures, t.feeds, "kind = 'list'")), "list_responses")
+
+
+def list_outcomes(t: Tables) -> DataFrame:
+    """Outcome of every listing URL of every crawl: (crawl_id, source, feed, page, url, outcome)."""
+    share_list_pages(t)
+    return t.shared["list_responses"].select("crawl_id", "source", "feed", "page", "url", "outcome")
 
 
 def json_items(pages: DataFrame, *page_columns: str) -> DataFrame:

@@ -147,19 +147,23 @@ def parsed_board_pages(t: Tables) -> DataFrame:
     return t.shared["board_pages"]
 
 
+def details_of(t: Tables, wanted: DataFrame) -> DataFrame:
+    """Parsed detail page ``d`` per (crawl_id, item_id) of the board posts in ``wanted`` (crawl_id and
+    item_id, or item_id alone), from the first ok response."""
+    captures = t.captures.filter(f"source = {lit(BOARD)} AND kind = 'detail_html'").join(wanted, wanted.columns, "left_semi")
+    details = board_details(effective_ok(captures, t.feeds, by_item=True))
+    rest = ", ".join(c for c in details.columns if c not in ("crawl_id", "item_id"))
+    return details.groupBy("crawl_id", "item_id").agg(
+        F.expr(f"min_by(struct({rest}), struct(fetched_at, capture_id))").alias("d"))
+
+
 def merge_board_details(t: Tables, records: DataFrame) -> DataFrame:
     """merge_detail: detail body and tags overwrite when non-empty; detail counters,
     category and date only fill the record's NULLs. Records of crawls that want no
     details keep their listing values, with empty tags."""
     wanted = records.filter("with_detail AND document_srl IS NOT NULL") \
         .selectExpr("crawl_id", "document_srl AS item_id")
-    captures = t.captures.filter(f"source = {lit(BOARD)} AND kind = 'detail_html'") \
-        .join(wanted, ["crawl_id", "item_id"], "left_semi")
-    details = board_details(effective_ok(captures, t.feeds, by_item=True))
-    rest = ", ".join(c for c in details.columns if c not in ("crawl_id", "item_id"))
-    one = details.groupBy("crawl_id", "item_id").agg(
-        F.expr(f"min_by(struct({rest}), struct(fetched_at, capture_id))").alias("d")) \
-        .selectExpr("crawl_id", "item_id AS document_srl", "d")
+    one = details_of(t, wanted).withColumnRenamed("item_id", "document_srl")
     merged = records.join(one, ["crawl_id", "document_srl"], "left")
     keep = [c for c in records.columns if c not in ("category", "date", "views", "comments")]
     return merged.selectExpr(

@@ -18,6 +18,8 @@ from forumflow.session import materialize
 from forumflow.sources.tables import Tables
 
 BOM = "﻿"
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "emptyValue": "", "nullValue": "", "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -33,12 +35,17 @@ def _text(source: str, name: str) -> Column:
     return c.cast("string")
 
 
-def export_rows(source: str, records: DataFrame) -> DataFrame:
-    """(source, crawl_id, feed_ord, page, pos, *export columns as strings, NULL as '')."""
+def header_of(columns: tuple[str, ...]) -> list[str]:
+    """Column names as written: the first one starts with the byte-order mark."""
+    return [BOM + columns[0], *columns[1:]]
+
+
+def export_rows(source: str, records: DataFrame, *keep: str) -> DataFrame:
+    """(source, crawl_id, feed_ord, page, pos, *keep, *export columns as strings, NULL as '')."""
     cols = EXPORT_COLUMNS[source]
     if source == ARTICLES and "tags" not in records.columns:
         records = records.withColumn("tags", F.array().cast("array<string>"))
-    return records.select(F.lit(source).alias("source"), "crawl_id", "feed_ord", "page", "pos",
+    return records.select(F.lit(source).alias("source"), "crawl_id", "feed_ord", "page", "pos", *keep,
                           *[F.coalesce(_text(source, c), F.lit("")).alias(c) for c in cols])
 
 
@@ -95,7 +102,7 @@ def export_csv(t: Tables, out_dir: str) -> DataFrame:
         # Computed once: the range partitioning below samples its input before writing.
         rows = materialize(rows, f"export_{source}")
         cols = list(EXPORT_COLUMNS[source])
-        header = [BOM + cols[0], *cols[1:]]
+        header = header_of(cols)
         staged = os.path.join(out_dir, f"_{source}_{uuid.uuid4().hex}")
         # Range partitioning keeps each folder's rows in discovery order across part files
         # (part-00000, part-00001, ...) and splits a large crawl over several tasks.
@@ -103,9 +110,7 @@ def export_csv(t: Tables, out_dir: str) -> DataFrame:
         (rows.repartitionByRange(parts, "folder", "feed_ord", "page", "pos")
          .sortWithinPartitions("folder", "feed_ord", "page", "pos")
          .select("folder", *[F.col(c).alias(h) for c, h in zip(cols, header)])
-         .write.partitionBy("folder").option("header", True).option("quote", '"').option("escape", '"')
-         .option("emptyValue", "").option("nullValue", "").option("ignoreLeadingWhiteSpace", False)
-         .option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8").mode("errorifexists").csv(staged))
+         .write.partitionBy("folder").options(**CSV_OPTIONS).mode("errorifexists").csv(staged))
         _promote_partitions(spark, staged, out_dir)
         if source in (QUESTIONS, POSTS):
             with_rows = rows.select("crawl_id").distinct()
@@ -121,14 +126,15 @@ def export_summary(spark: SparkSession, names: DataFrame, out_dir: str) -> DataF
             .option("recursiveFileLookup", True).csv(out_dir))
     folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
     counts = back.select(F.url_decode(folder).alias("folder")).groupBy("folder").agg(F.count("*").alias("n_rows"))
-    fs, hpath, _ = _fs(spark, out_dir)
+    fs, hpath, _ = file_system(spark, out_dir)
     present = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
     listed = spark.createDataFrame([(p,) for p in present], "folder string")
     return names.join(listed, "folder").join(counts, "folder", "left") \
         .select("crawl_id", "source", "folder", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """Hadoop file system of a path, the path and the JVM."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
@@ -136,7 +142,7 @@ def _fs(spark: SparkSession, path: str):
 
 def _promote_partitions(spark: SparkSession, staged: str, out_dir: str) -> None:
     """Rename the writer's folder=<name> directories to <name> directly under out_dir."""
-    fs, hpath, jvm = _fs(spark, staged)
+    fs, hpath, jvm = file_system(spark, staged)
     if not fs.exists(hpath):
         return
     for status in fs.listStatus(hpath):
@@ -154,7 +160,7 @@ def _unescape(name: str) -> str:
 
 def _write_header_only(spark: SparkSession, empty: DataFrame, out_dir: str, header: list[str]) -> None:
     """A header-only file for each crawl without rows (a handful of small files)."""
-    fs, _, jvm = _fs(spark, out_dir)
+    fs, _, jvm = file_system(spark, out_dir)
     line = (",".join(header) + "\n").encode("utf-8")
     for row in empty.select("folder").toLocalIterator():
         folder = jvm.org.apache.hadoop.fs.Path(out_dir, row["folder"])

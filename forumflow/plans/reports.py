@@ -12,8 +12,8 @@ from forumflow.functions.json_values import field, id_text, parsed_json, vtype
 from forumflow.functions.sql import case, lit
 from forumflow.operators.cutoffs import empty_page_stop, feed_stops, page_stats, zero_hit_stop
 from forumflow.operators.dedup import first_wins
-from forumflow.operators.listing import board_pages_of, board_rows, embedded_state, json_items, list_pages, \
-    links_plan
+from forumflow.operators.listing import board_pages_of, board_rows, embedded_state, json_items, list_outcomes, \
+    list_pages, links_plan
 from forumflow.operators.records import BOARD_ROW_KEPT, article_id, board_row_fields
 from forumflow.plans.collect import Stages, all_stages, article_stages, board_keys, board_stages, question_stages
 from forumflow.profiles import (ARTICLE_DETAIL_JSON_URL, ARTICLES, BOARD, BOARD_POST_URL_PREFIX,
@@ -83,9 +83,8 @@ def crawl_report(t: Tables) -> DataFrame:
     and kept rows with a body."""
     stages = all_stages(t)
     plans = _plans(stages).groupBy("crawl_id", "feed").agg(F.max("pages_planned").alias("pages_planned"))
-    outcomes = resolve_attempts(t.captures.filter("kind = 'list'"), t.feeds) \
-        .groupBy("crawl_id", "feed").agg(F.expr("count_if(outcome = 'ok')").alias("pages_ok"),
-                                         F.expr("count_if(outcome != 'ok')").alias("pages_failed"))
+    outcomes = list_outcomes(t).groupBy("crawl_id", "feed").agg(F.expr("count_if(outcome = 'ok')").alias("pages_ok"),
+                                                                F.expr("count_if(outcome != 'ok')").alias("pages_failed"))
     stops = feed_stops(_page_hits_of(list(stages.values())), t.feeds)
     matched = _union([s.matched.groupBy("crawl_id", "feed").agg(F.count("*").alias("matched"))
                       for s in stages.values()])

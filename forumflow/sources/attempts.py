@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from forumflow.functions.json_values import parsed_json
 from forumflow.functions.sql import lit
-from forumflow.profiles import ARTICLES, JSON_LIST_SOURCES, POSTS, QUESTIONS
+from forumflow.profiles import ARTICLES, JSON_LIST_SOURCES, KINDS, POSTS, QUESTIONS
 
 RESOLVE_COLUMNS = ["crawl_id", "url", "source", "feed", "kind", "page", "item_id", "outcome",
                    "capture_id", "status", "n_attempts"]
@@ -29,6 +29,8 @@ def is_json_kind(source: str = "source", kind: str = "kind") -> str:
             f"({', '.join(lit(x) for x in JSON_LIST_SOURCES)})))")
 
 
+KNOWN_KIND = f"kind IN ({', '.join(lit(k) for k in KINDS)})"
+
 OUTCOME_OF_OK = (f"CASE WHEN ok THEN 'ok' "
                  f"WHEN source = {lit(ARTICLES)} AND status IN (403, 404) THEN 'missing' "
                  f"WHEN source IN ({lit(QUESTIONS)}, {lit(POSTS)}) AND status = 401 THEN 'auth_error' END")
@@ -51,7 +53,7 @@ def resolve_attempts(captures: DataFrame, feeds: DataFrame, detail: bool = False
                                        "url", "attempt", "status", "body", "fetched_at"), feeds)
     c = c.selectExpr("crawl_id", "url", "source", "feed", "kind", "page", "item_id", "capture_id", "status",
                      "fetched_at",
-                     f"status = 200 AND CASE WHEN {is_json_kind()} THEN coalesce({parsed_json('body')} IS NOT NULL,"
+                     f"status = 200 AND {KNOWN_KIND} AND CASE WHEN {is_json_kind()} THEN coalesce({parsed_json('body')} IS NOT NULL,"
                      f" false) ELSE body IS NOT NULL END AS ok")
     c = c.selectExpr("crawl_id", "url", "source", "feed", "kind", "page", "item_id", "capture_id", "status",
                      "fetched_at", f"{OUTCOME_OF_OK} AS outcome")
@@ -73,35 +75,46 @@ def resolve_attempts(captures: DataFrame, feeds: DataFrame, detail: bool = False
     return out if detail else out.select(*RESOLVE_COLUMNS)
 
 
-def effective_ok(captures: DataFrame, feeds: DataFrame, where: str | None = None,
-                 by_item: bool = False) -> DataFrame:
-    """Effective responses whose outcome is ok, one per (crawl_id, url).
+def classified(captures: DataFrame, feeds: DataFrame, where: str | None = None) -> DataFrame:
+    """Attempts within the policy with their ``outcome`` (NULL for a failed one).
 
-    JSON kinds carry the parsed body as ``doc`` (VARIANT, parsed once, before the
-    shuffle) and a NULL ``body``; HTML kinds carry ``body`` and a NULL ``doc``.
+    Only ok attempts keep their content: JSON kinds as ``doc`` (VARIANT, parsed once), HTML kinds as
+    ``body``. What is derived from it before ``effective`` never has to be shuffled.
     ``where`` (SQL) narrows the captures first and is pushed down to the scan.
-
-    ``by_item`` groups detail pages by (crawl_id, item_id, url): the same result, since a
-    detail URL belongs to one item, but captures already partitioned by (crawl_id,
-    item_id) for a join with wanted ids are then aggregated without a second shuffle.
     """
     c = captures if where is None else captures.filter(where)
     c = _within_policy(c.select("capture_id", "crawl_id", "source", "feed", "feed_ord", "kind", "page",
                                 "item_id", "url", "attempt", "status", "body", "fetched_at"), feeds)
     json_kind = is_json_kind()
     c = c.selectExpr("*", f"CASE WHEN {json_kind} AND status = 200 THEN {parsed_json('body')} END AS doc")
-    c = c.selectExpr("*", f"status = 200 AND CASE WHEN {json_kind} THEN doc IS NOT NULL "
-                          f"ELSE body IS NOT NULL END AS ok")
-    c = c.selectExpr("*", f"{OUTCOME_OF_OK} AS outcome")
-    payload = (f"struct(capture_id, source, feed, feed_ord, kind, page, item_id, status, fetched_at, outcome, "
-               f"CASE WHEN NOT {json_kind} THEN body END AS body, doc)")
+    c = c.selectExpr("*", f"coalesce(status = 200 AND {KNOWN_KIND} AND CASE WHEN {json_kind} THEN doc IS NOT NULL "
+                          f"ELSE body IS NOT NULL END, false) AS ok")
+    return c.selectExpr("capture_id", "crawl_id", "source", "feed", "feed_ord", "kind", "page", "item_id", "url",
+                        "fetched_at", f"CASE WHEN ok AND NOT {json_kind} THEN body END AS body", "doc",
+                        f"{OUTCOME_OF_OK} AS outcome")
+
+
+def effective(attempts: DataFrame, by_item: bool = False) -> DataFrame:
+    """The attempt that settles each (crawl_id, url), with all columns of ``attempts`` (see ``classified``).
+
+    A URL that no attempt settled keeps its first one, with outcome ``exhausted``.
+
+    ``by_item`` groups detail pages by (crawl_id, item_id, url): the same result, since a
+    detail URL belongs to one item, but captures already partitioned by (crawl_id,
+    item_id) for a join with wanted ids are then aggregated without a second shuffle.
+    """
     keys = ["crawl_id", "item_id", "url"] if by_item else ["crawl_id", "url"]
-    agg = c.groupBy(*keys).agg(
-        F.expr(f"min_by({payload}, CASE WHEN outcome IS NOT NULL THEN struct(fetched_at, capture_id) END)")
-        .alias("eff"))
-    return agg.filter("eff.outcome = 'ok'").selectExpr(
-        "crawl_id", "url", "eff.capture_id", "eff.source", "eff.feed", "eff.feed_ord", "eff.kind", "eff.page",
-        "eff.item_id", "eff.fetched_at", "eff.body", "eff.doc")
+    rest = [c for c in attempts.columns if c not in keys]
+    one = attempts.groupBy(*keys).agg(
+        F.expr(f"min_by(struct({', '.join(rest)}), struct(outcome IS NULL, fetched_at, capture_id))").alias("eff"))
+    return one.selectExpr(*keys, *[f"eff.{c}" for c in rest if c != "outcome"],
+                          "coalesce(eff.outcome, 'exhausted') AS outcome")
+
+
+def effective_ok(captures: DataFrame, feeds: DataFrame, where: str | None = None,
+                 by_item: bool = False) -> DataFrame:
+    """Effective responses whose outcome is ok, one per (crawl_id, url), with ``doc`` or ``body``."""
+    return effective(classified(captures, feeds, where), by_item).filter("outcome = 'ok'").drop("outcome")
 
 
 # Reference SQL (DuckDB) for resolve_attempts over tables named captures and feeds.
