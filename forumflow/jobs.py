@@ -18,6 +18,7 @@ from forumflow.plans import analytics, collect, coverage, export, reports, reque
 from forumflow.session import apply_required_conf, require_checkpoint_dir
 from forumflow.sources import ingest
 from forumflow.sources.attempts import resolve_attempts as _resolve_attempts
+from forumflow.sources.standing import StandingTable
 from forumflow.sources.tables import Tables, load_tables
 from forumflow.streaming import jobs as streaming
 
@@ -355,10 +356,13 @@ def listing_backlog(spark, data_dir):
 
 # Analytics across crawls
 
-def merge_latest_records(spark, data_dir):
-    state = analytics.merge_latest(None, analytics.unified_records(_tables(spark, data_dir), with_content=False))
-    standing = _written(spark, state, "latest_records")
-    return analytics.latest_view(standing)
+def merge_latest_records(spark, data_dir, folder=None):
+    """Each post's latest state. With a ``folder``, the records are merged into the table that stands there."""
+    records = analytics.unified_records(_tables(spark, data_dir), include_board_year=True, with_content=False)
+    table = StandingTable(spark, folder or work_dir(spark, "latest_records"), ["source", "item_id"])
+    table.upsert(analytics.latest_state(records), analytics.merge_states)
+    state = table.read()
+    return analytics.latest_view(analytics.latest_state(records) if state is None else state)
 
 
 def daily_post_counts(spark, data_dir):

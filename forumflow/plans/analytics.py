@@ -12,11 +12,10 @@ from forumflow.functions.json_values import as_string, decode_author, field, is_
     plain_counter
 from forumflow.functions.sql import case, lit
 from forumflow.functions.text import normalize_date, strip_text, wall_date
-from forumflow.operators.listing import board_pages_of, board_rows, json_items, list_pages, share_list_pages
+from forumflow.operators.listing import board_pages_of, board_rows, json_items, list_pages
 from forumflow.operators.records import BOARD_ROW_KEPT, board_row_fields
 from forumflow.operators.topk import top_k
-from forumflow.plans.collect import (ARTICLE_COLUMNS, article_stages, collect_articles, collect_board,
-                                     collect_board_year, collect_posts,
+from forumflow.plans.collect import (article_stages, collect_articles, collect_board, collect_board_year, collect_posts,
                                      collect_questions)
 from forumflow.profiles import ARTICLES, BOARD, POSTS, QUESTIONS
 from forumflow.sources.tables import Tables
@@ -28,34 +27,34 @@ def _null(type_name: str):
     return F.lit(None).cast(type_name)
 
 
-def unified_records(t: Tables, include_board_year: bool = False, with_content: bool = True) -> DataFrame:
-    """Rows of the collect jobs in one shape with counters and the crawl's clock.
+def unified_records(t: Tables, include_board_year: bool = False, with_content: bool = True,
+                    sources: tuple[str, ...] = (ARTICLES, BOARD, QUESTIONS, POSTS)) -> DataFrame:
+    """Rows of the collect jobs of ``sources`` in one shape with counters and the crawl's clock.
 
     Columns: source, crawl_id, item_id, title, author, post_date, url, content, views,
     comments, crawled_at (listing fetch time; NULL for questions and posts), as_of, tags.
     """
-    share_list_pages(t)
-    arts = (collect_articles(t) if with_content else
-            article_stages(t, with_bodies=False).records.select(*ARTICLE_COLUMNS)).select(
-        F.lit(ARTICLES).alias("source"), "crawl_id", F.col("article_id").alias("item_id"), "title", "author",
-        "post_date", "url", F.col("content_text").alias("content"), "views", "comments", "crawled_at",
-        F.array().cast("array<string>").alias("tags"))
-    boards = [collect_board(t)] + ([collect_board_year(t)] if include_board_year else [])
-    boards = [b.select(
-        F.lit(BOARD).alias("source"), "crawl_id", F.col("document_srl").alias("item_id"), "title",
-        _null("string").alias("author"), "post_date", "url", F.col("content_text").alias("content"), "views",
-        "comments", "crawled_at", "tags") for b in boards]
-    questions = collect_questions(t).select(
-        F.lit(QUESTIONS).alias("source"), "crawl_id", F.col("id").alias("item_id"), "title", "author", "post_date",
-        _null("string").alias("url"), F.col("description").alias("content"), F.col("view_count").alias("views"),
-        F.col("answer_count").alias("comments"), _null("timestamp").alias("crawled_at"),
-        F.array().cast("array<string>").alias("tags"))
-    posts = collect_posts(t).select(
-        F.lit(POSTS).alias("source"), "crawl_id", F.col("id").alias("item_id"), "title", "author", "post_date",
-        _null("string").alias("url"), F.col("description").alias("content"), F.col("view_count").alias("views"),
-        F.col("comment_count").alias("comments"), _null("timestamp").alias("crawled_at"),
-        F.array().cast("array<string>").alias("tags"))
-    rows = reduce(lambda a, b: a.unionByName(b), [arts, *boards, questions, posts])
+    frames = []
+    if ARTICLES in sources:
+        articles = collect_articles(t) if with_content else article_stages(t, with_bodies=False).records
+        frames.append(articles.select(
+            F.lit(ARTICLES).alias("source"), "crawl_id", F.col("article_id").alias("item_id"), "title", "author",
+            "post_date", "url", F.col("content_text").alias("content"), "views", "comments", "crawled_at",
+            F.array().cast("array<string>").alias("tags")))
+    if BOARD in sources:
+        frames += [rows.select(
+            F.lit(BOARD).alias("source"), "crawl_id", F.col("document_srl").alias("item_id"), "title",
+            _null("string").alias("author"), "post_date", "url", F.col("content_text").alias("content"), "views",
+            "comments", "crawled_at", "tags")
+            for rows in [collect_board(t), *([collect_board_year(t)] if include_board_year else [])]]
+    for source, collect, comments in ((QUESTIONS, collect_questions, "answer_count"), (POSTS, collect_posts, "comment_count")):
+        if source in sources:
+            frames.append(collect(t).select(
+                F.lit(source).alias("source"), "crawl_id", F.col("id").alias("item_id"), "title", "author", "post_date",
+                _null("string").alias("url"), F.col("description").alias("content"), F.col("view_count").alias("views"),
+                F.col(comments).alias("comments"), _null("timestamp").alias("crawled_at"),
+                F.array().cast("array<string>").alias("tags")))
+    rows = reduce(lambda a, b: a.unionByName(b), frames)
     return rows.join(t.crawls.select("crawl_id", "as_of"), "crawl_id", "left")
 
 
@@ -63,7 +62,7 @@ def unified_posts(t: Tables) -> DataFrame:
     return unified_records(t).select(*UNIFIED_COLUMNS)
 
 
-def _state(records: DataFrame) -> DataFrame:
+def latest_state(records: DataFrame) -> DataFrame:
     """Per-(source, item_id) state rows of a set of records (one crawl's or many)."""
     keyed = records.filter(F.col("item_id").isNotNull())
     latest_order = F.struct(F.coalesce("crawled_at", "as_of").alias("ts"), F.col("crawl_id"))
@@ -75,23 +74,25 @@ def _state(records: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("crawl_id")).alias("crawl_ids"))
 
 
-def merge_latest(standing: DataFrame | None, records: DataFrame) -> DataFrame:
-    """Upsert records into a standing latest-state table (the output of this function).
+def merge_states(standing: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Merge state rows into those of a standing table.
 
-    The standing table keeps, per (source, item_id): the latest row by (crawled_at or
+    The table keeps, per (source, item_id): the latest row by (crawled_at or
     the crawl's as_of, crawl_id), the first crawl by (as_of, crawl_id) and the set of
     crawls holding the id. Merging is a union followed by the same reduction, so merging
     a crawl that is already in the table changes nothing.
     """
-    new = _state(records)
     if standing is None:
-        merged = new
-    else:
-        merged = standing.select(*new.columns).unionByName(new).groupBy("source", "item_id").agg(
-            F.max_by("latest", "latest_order").alias("latest"), F.max("latest_order").alias("latest_order"),
-            F.min("first").alias("first"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("crawl_ids")))).alias("crawl_ids"))
-    return merged
+        return new
+    return standing.select(*new.columns).unionByName(new).groupBy("source", "item_id").agg(
+        F.max_by("latest", "latest_order").alias("latest"), F.max("latest_order").alias("latest_order"),
+        F.min("first").alias("first"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("crawl_ids")))).alias("crawl_ids"))
+
+
+def merge_latest(standing: DataFrame | None, records: DataFrame) -> DataFrame:
+    """Upsert records into a table of latest states (the output of this function)."""
+    return merge_states(standing, latest_state(records))
 
 
 def latest_view(state: DataFrame) -> DataFrame:
@@ -101,8 +102,8 @@ def latest_view(state: DataFrame) -> DataFrame:
 
 
 def merge_latest_records(t: Tables) -> DataFrame:
-    """Each post's latest captured state over all crawls, merged crawl by crawl."""
-    return latest_view(merge_latest(None, unified_records(t, with_content=False)))
+    """Each post's latest captured state over all crawls."""
+    return latest_view(latest_state(unified_records(t, include_board_year=True, with_content=False)))
 
 
 def daily_post_counts(t: Tables) -> DataFrame:
@@ -120,7 +121,7 @@ def _latest_crawl_rows(rows: DataFrame) -> DataFrame:
 
 
 def author_activity(t: Tables) -> DataFrame:
-    rows = unified_records(t, with_content=False).filter(F.col("source") != BOARD)
+    rows = unified_records(t, with_content=False, sources=(ARTICLES, QUESTIONS, POSTS))
     latest = _latest_crawl_rows(rows).filter(F.col("author").isNotNull())
     return latest.groupBy("source", "author").agg(
         F.count_distinct("item_id").alias("n_posts"),
@@ -172,8 +173,8 @@ def new_posts_per_crawl(t: Tables) -> DataFrame:
         F.count_if(F.col("first.crawl_id") == F.col("crawl_id")).alias("n_new"))
 
 
-def listing_authors_and_views(t: Tables) -> DataFrame:
-    """Every ok listing item of all crawls: (source, feed, author, post_date, views)."""
+def listing_authors_and_views(t: Tables, with_board: bool = True) -> DataFrame:
+    """Every ok listing item of all crawls: (source, feed, author, post_date, views). Board items have no author."""
     items = json_items(list_pages(t, (ARTICLES, QUESTIONS, POSTS))).filter("item IS NOT NULL")
     author = case((f"source = {lit(ARTICLES)}",
                    case((is_object(field("item", "$.displayAuthor")), as_string("item", "$.displayAuthor.nickname")))),
@@ -185,6 +186,8 @@ def listing_authors_and_views(t: Tables) -> DataFrame:
                  otherwise=number_counter(field("item", "$.view_count")))
     json_rows = items.selectExpr("source", "feed", f"{author} AS author", f"{post_date} AS post_date",
                                  f"{views} AS views")
+    if not with_board:
+        return json_rows
     board = board_rows(board_pages_of(t)).filter(BOARD_ROW_KEPT).selectExpr("source", "feed", *board_row_fields()) \
         .selectExpr("source", "feed", "CAST(NULL AS STRING) AS author", f"{normalize_date('date')} AS post_date",
                     "views")
@@ -192,7 +195,7 @@ def listing_authors_and_views(t: Tables) -> DataFrame:
 
 
 def approx_distinct_authors(t: Tables, rsd: float = 0.01) -> DataFrame:
-    rows = listing_authors_and_views(t).filter((F.col("source") != BOARD) & F.col("post_date").isNotNull())
+    rows = listing_authors_and_views(t, with_board=False).filter(F.col("post_date").isNotNull())
     return rows.groupBy("source", F.trunc("post_date", "month").alias("month")).agg(
         F.approx_count_distinct("author", rsd).cast("long").alias("authors"))
 

@@ -24,7 +24,7 @@ from forumflow.operators.cutoffs import apply_cut, feed_stops, page_stats
 from forumflow.operators.dedup import first_wins
 from forumflow.operators.filters import crawl_parameters, date_hit, keyed, row_hit
 from forumflow.operators.listing import board_pages_of, board_rows, first_page_plan, json_items, links_plan, list_pages, \
-    pages_by_count, pages_by_total, share_list_pages
+    pages_by_count, pages_by_total
 from forumflow.operators.records import (BOARD_ROW_KEPT, article_fields, article_id, board_details,
                                          board_row_fields, post_fields, question_fields, with_post_description)
 from forumflow.profiles import ARTICLES, BOARD, POSTS, QUESTIONS
@@ -192,7 +192,8 @@ def _feed_stages(t: Tables, source: str) -> tuple[Stages, DataFrame]:
     params = _params(t, source)
     items = json_items(list_pages(t, (source,)), f"{pages_by_count()} AS stated_pages").join(params, "crawl_id")
     fields = question_fields() if source == QUESTIONS else post_fields()
-    items = items.selectExpr(*ITEM_COLUMNS, "stated_pages", *fields, "valid", "start_date", "end_date", "item")
+    # Posts keep the item: the HTML of a blank description is read after dedup.
+    items = items.selectExpr(*ITEM_COLUMNS, "stated_pages", *fields, "valid", "start_date", "end_date", *(["item"] if source == POSTS else []))
     items = items.selectExpr("*", f"{date_hit('post_date')} AS hit").drop("valid", "start_date", "end_date")
     listed = materialize(items, f"{source}_items")
     plan = first_page_plan(listed, 1, "stated_pages")
@@ -204,7 +205,7 @@ def _feed_stages(t: Tables, source: str) -> tuple[Stages, DataFrame]:
 
 def question_stages(t: Tables) -> Stages:
     stages, records = _feed_stages(t, QUESTIONS)
-    stages.records = records.drop("item")
+    stages.records = records
     return stages
 
 
@@ -224,8 +225,7 @@ def collect_posts(t: Tables) -> DataFrame:
 
 
 def all_stages(t: Tables, with_bodies: bool = True) -> dict[str, Stages]:
-    """Stages of every collect job, keyed by job name (listing pages resolved once)."""
-    share_list_pages(t)
+    """Stages of every collect job, keyed by job name. Each profile reads its own listing pages, once."""
     return {
         "articles": article_stages(t, with_bodies=with_bodies),
         "board": board_stages(t, "range", with_details=with_bodies),

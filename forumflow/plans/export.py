@@ -4,14 +4,12 @@ needed (doubled inside), NULL as an empty field, values untrimmed."""
 
 from __future__ import annotations
 
-import os
-import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forumflow.operators.listing import share_list_pages
+from forumflow.operators.filters import crawl_parameters
 from forumflow.plans.collect import article_stages, board_stages, post_stages, question_stages
 from forumflow.profiles import ARTICLES, BOARD, COUNTER_COLUMNS, EXPORT_COLUMNS, POSTS, QUESTIONS
 from forumflow.session import materialize
@@ -50,7 +48,6 @@ def export_rows(source: str, records: DataFrame, *keep: str) -> DataFrame:
 
 
 def _all_records(t: Tables, include_board_year: bool = True) -> dict[str, list[DataFrame]]:
-    share_list_pages(t)
     boards = [board_stages(t, "range").records]
     if include_board_year:
         boards.append(board_stages(t, "year").records)
@@ -75,9 +72,9 @@ def project_export(t: Tables) -> DataFrame:
 
 
 def folder_names(t: Tables) -> DataFrame:
-    """Export folder name per crawl: <source>_<start>_to_<end>_<stamp>, <source>_<year>_<stamp>
-    or <source>_<feed>_<stamp>, stamp = started_at as YYYYMMDD_HHMM."""
-    from forumflow.operators.filters import crawl_parameters
+    """Export name per crawl: <source>_<start>_to_<end>_<stamp>, <source>_<year>_<stamp>
+    or <source>_<feed>_<stamp>, stamp = started_at as YYYYMMDD_HHMM. Where several crawls would
+    share a name, all but the first one get their crawl_id added."""
     feed_of = t.feeds.groupBy("source").agg(F.min("feed").alias("feed"))
     p = crawl_parameters(t.crawls).join(feed_of, "source", "left")
     stamp = F.date_format("started_at", "yyyyMMdd_HHmm")
@@ -85,52 +82,42 @@ def folder_names(t: Tables) -> DataFrame:
             .when(F.col("source").isin(QUESTIONS, POSTS), F.concat_ws("_", "source", "feed", stamp))
             .otherwise(F.concat(F.col("source"), F.lit("_"), F.col("start_date").cast("string"), F.lit("_to_"),
                                 F.col("end_date").cast("string"), F.lit("_"), stamp)))
-    return p.select("crawl_id", "source", name.alias("folder"))
+    first = F.min("crawl_id").over(Window.partitionBy("folder"))
+    return p.select("crawl_id", "source", name.alias("folder")).select(
+        "crawl_id", "source", F.when(F.col("crawl_id") == first, F.col("folder")).otherwise(F.concat_ws("_", "folder", "crawl_id")).alias("folder"))
 
 
 def export_csv(t: Tables, out_dir: str) -> DataFrame:
-    """Write one CSV folder per crawl under ``out_dir``; returns (crawl_id, source, folder, n_rows).
+    """Write one CSV folder ``folder=<name>`` per crawl under ``out_dir``; returns (crawl_id, source, folder, n_rows).
 
     Articles and board crawls without rows write nothing; question and post crawls
-    without rows get a header-only file. Rows are written in discovery order.
+    without rows get a header-only file. Rows are written in discovery order. Rows are counted
+    on the table that the files are written from, and tasks write all files.
     """
     spark = t.captures.sparkSession
-    names = folder_names(t)
+    names = materialize(folder_names(t), "export_names")
+    written = []
     for source, frames in _all_records(t).items():
+        own = names.filter(F.col("source") == source)
         rows = reduce(lambda a, b: a.unionByName(b), [export_rows(source, r) for r in frames])
-        rows = rows.join(names.filter(F.col("source") == source).drop("source"), "crawl_id")
         # Computed once: the range partitioning below samples its input before writing.
-        rows = materialize(rows, f"export_{source}")
+        rows = materialize(rows.join(own.drop("source"), "crawl_id"), f"export_{source}")
         cols = list(EXPORT_COLUMNS[source])
         header = header_of(cols)
-        staged = os.path.join(out_dir, f"_{source}_{uuid.uuid4().hex}")
         # Range partitioning keeps each folder's rows in discovery order across part files
         # (part-00000, part-00001, ...) and splits a large crawl over several tasks.
         parts = max(1, spark.sparkContext.defaultParallelism)
         (rows.repartitionByRange(parts, "folder", "feed_ord", "page", "pos")
          .sortWithinPartitions("folder", "feed_ord", "page", "pos")
          .select("folder", *[F.col(c).alias(h) for c, h in zip(cols, header)])
-         .write.partitionBy("folder").options(**CSV_OPTIONS).mode("errorifexists").csv(staged))
-        _promote_partitions(spark, staged, out_dir)
+         .write.partitionBy("folder").options(**CSV_OPTIONS).mode("append").csv(out_dir))
+        counts = rows.groupBy("crawl_id").agg(F.count("*").alias("n_rows"))
         if source in (QUESTIONS, POSTS):
-            with_rows = rows.select("crawl_id").distinct()
-            empty = names.filter(F.col("source") == source).join(with_rows, "crawl_id", "left_anti")
-            _write_header_only(spark, empty, out_dir, header)
-    return export_summary(spark, names, out_dir)
-
-
-def export_summary(spark: SparkSession, names: DataFrame, out_dir: str) -> DataFrame:
-    """(crawl_id, source, folder, n_rows) of the folders written under ``out_dir``, counted
-    from the files themselves."""
-    back = (spark.read.option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
-            .option("recursiveFileLookup", True).csv(out_dir))
-    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
-    counts = back.select(F.url_decode(folder).alias("folder")).groupBy("folder").agg(F.count("*").alias("n_rows"))
-    fs, hpath, _ = file_system(spark, out_dir)
-    present = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-    listed = spark.createDataFrame([(p,) for p in present], "folder string")
-    return names.join(listed, "folder").join(counts, "folder", "left") \
-        .select("crawl_id", "source", "folder", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
+            empty = own.join(counts, "crawl_id", "left_anti").select("folder", *[F.lit(h).alias(c) for c, h in zip(cols, header)])
+            empty.write.partitionBy("folder").options(**CSV_OPTIONS | {"header": False}).mode("append").csv(out_dir)
+        written.append(own.join(counts, "crawl_id", "left" if source in (QUESTIONS, POSTS) else "inner"))
+    return reduce(lambda a, b: a.unionByName(b), written).select(
+        "crawl_id", "source", "folder", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
 
 
 def file_system(spark: SparkSession, path: str):
@@ -140,36 +127,6 @@ def file_system(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def _promote_partitions(spark: SparkSession, staged: str, out_dir: str) -> None:
-    """Rename the writer's folder=<name> directories to <name> directly under out_dir."""
-    fs, hpath, jvm = file_system(spark, staged)
-    if not fs.exists(hpath):
-        return
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("folder="):
-            target = jvm.org.apache.hadoop.fs.Path(out_dir, _unescape(name[len("folder="):]))
-            fs.rename(status.getPath(), target)
-    fs.delete(hpath, True)
-
-
-def _unescape(name: str) -> str:
-    from urllib.parse import unquote
-    return unquote(name)
-
-
-def _write_header_only(spark: SparkSession, empty: DataFrame, out_dir: str, header: list[str]) -> None:
-    """A header-only file for each crawl without rows (a handful of small files)."""
-    fs, _, jvm = file_system(spark, out_dir)
-    line = (",".join(header) + "\n").encode("utf-8")
-    for row in empty.select("folder").toLocalIterator():
-        folder = jvm.org.apache.hadoop.fs.Path(out_dir, row["folder"])
-        fs.mkdirs(folder)
-        stream = fs.create(jvm.org.apache.hadoop.fs.Path(folder, "part-00000.csv"), True)
-        stream.write(bytearray(line))
-        stream.close()
-
-
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read an exported folder back as strings (empty fields as '')."""
     df = (spark.read.option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')

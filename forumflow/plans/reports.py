@@ -81,9 +81,10 @@ def _plans(stages: dict[str, Stages]) -> DataFrame:
 def crawl_report(t: Tables) -> DataFrame:
     """Per (crawl_id, feed): pages planned, ok and failed, stop page, matches, kept rows
     and kept rows with a body."""
+    outcomes = list_outcomes(t)  # first, as it resolves the listing pages that all stages read
     stages = all_stages(t)
     plans = _plans(stages).groupBy("crawl_id", "feed").agg(F.max("pages_planned").alias("pages_planned"))
-    outcomes = list_outcomes(t).groupBy("crawl_id", "feed").agg(F.expr("count_if(outcome = 'ok')").alias("pages_ok"),
+    outcomes = outcomes.groupBy("crawl_id", "feed").agg(F.expr("count_if(outcome = 'ok')").alias("pages_ok"),
                                                                 F.expr("count_if(outcome != 'ok')").alias("pages_failed"))
     stops = feed_stops(_page_hits_of(list(stages.values())), t.feeds)
     matched = _union([s.matched.groupBy("crawl_id", "feed").agg(F.count("*").alias("matched"))

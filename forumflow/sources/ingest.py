@@ -2,17 +2,16 @@
 
 Repeated deliveries of one capture (identical rows sharing a capture_id) collapse to
 one row by a grouped aggregation, which reduces copies map-side before the shuffle.
-Rows failing validation go to a quarantine table with their reason; the rest are written
+Rows failing validation are set apart with their reason; all are written
 partitioned by source and kind, so that jobs reading one profile or one kind prune
 whole folders.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forumflow.functions.sql import case, lit
 from forumflow.functions.text import has_text
@@ -56,13 +55,19 @@ def validate(captures: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def ingest_captures(spark: SparkSession, captures_path: str, feeds: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``out_dir/clean`` (partitioned by source and kind) and ``out_dir/quarantine``;
-    return the clean rows with ``is_ok`` read back from what was written."""
-    checked = validate(read_captures(spark, captures_path), feeds)
-    clean = checked.filter(F.col("reason").isNull()).drop("reason") \
-        .withColumn("is_ok", F.coalesce(F.col("status") == 200, F.lit(False)))
-    clean_dir, quarantine_dir = os.path.join(out_dir, "clean"), os.path.join(out_dir, "quarantine")
-    clean.write.mode("overwrite").partitionBy("source", "kind").parquet(clean_dir)
-    checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_dir)
-    back = spark.read.parquet(clean_dir)
-    return back.select(*CAPTURE_COLUMNS, "is_ok")
+    """Write all distinct captures under ``out_dir``: good rows to ``state=clean``, bad ones with their reason
+    to ``state=quarantine``, both partitioned by source and kind. Returns the clean rows with ``is_ok``.
+
+    One scan and one dedup feed a single write that splits the rows.
+    """
+    checked = validate(read_captures(spark, captures_path), feeds).selectExpr(
+        "*", "coalesce(status = 200, false) AS is_ok", "CASE WHEN reason IS NULL THEN 'clean' ELSE 'quarantine' END AS state")
+    checked.write.mode("overwrite").partitionBy("state", "source", "kind").parquet(out_dir)
+    return read_ingested(spark, out_dir, "clean").select(*CAPTURE_COLUMNS, "is_ok")
+
+
+def read_ingested(spark: SparkSession, out_dir: str, state: str) -> DataFrame:
+    """Rows that ``ingest_captures`` wrote as ``clean`` or ``quarantine``."""
+    schema = T.StructType([*CAPTURES_SCHEMA.fields, T.StructField("is_ok", T.BooleanType()),
+                           T.StructField("reason", T.StringType()), T.StructField("state", T.StringType())])
+    return spark.read.schema(schema).parquet(out_dir).filter(F.col("state") == state).drop("state")

@@ -19,7 +19,7 @@ def test_export_round_trip(spark, sf0001):
                                                                   board_stages(t, "year").records],
                "questions": [question_stages(t).records], "posts": [post_stages(t).records]}
     for row in summary:
-        folder = os.path.join(out, row["folder"])
+        folder = os.path.join(out, f"folder={row['folder']}")
         files = sorted(glob.glob(os.path.join(folder, "*.csv")))
         assert files
         with open(files[0], "rb") as fh:
