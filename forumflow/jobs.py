@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumflow.operators import content, listing
 from forumflow.operators.filters import PARAMETER_COLUMNS, crawl_parameters as _crawl_parameters
-from forumflow.plans import analytics, collect, coverage, export, reports, requests, steps, texts
+from forumflow.plans import analytics, collect, coverage, export, fields, reports, requests, steps, texts
 from forumflow.session import apply_required_conf, require_checkpoint_dir
 from forumflow.sources import ingest
 from forumflow.sources.attempts import resolve_attempts as _resolve_attempts
@@ -312,6 +312,13 @@ def export_csv(spark, data_dir):
     return export.export_csv(_tables(spark, data_dir), work_dir(spark, "export_csv"))
 
 
+def merge_exports(spark, data_dir):
+    """Export all crawls as CSV and merge the files into one table that holds each post once."""
+    t, folder = _tables(spark, data_dir), work_dir(spark, "export_csv")
+    export.export_csv(t, folder)
+    return _written(spark, export.merge_exports(spark, folder, export.folder_names(t)), "merged_exports")
+
+
 # Reports
 
 def crawl_report(spark, data_dir):
@@ -354,6 +361,14 @@ def listing_backlog(spark, data_dir):
     return _written(spark, coverage.listing_backlog(_tables(spark, data_dir)), "listing_backlog")
 
 
+def field_drift(spark, data_dir):
+    return fields.field_drift(_tables(spark, data_dir))
+
+
+def payload_fields(spark, data_dir):
+    return fields.payload_fields(_tables(spark, data_dir))
+
+
 # Analytics across crawls
 
 def merge_latest_records(spark, data_dir, folder=None):
@@ -385,6 +400,14 @@ def word_trends(spark, data_dir):
     return texts.word_trends(_tables(spark, data_dir))
 
 
+def search_posts(spark, data_dir, searches=None, k=10):
+    """The posts that match each search text best; without ``searches``, a list of texts, every board tag is looked up."""
+    t = _tables(spark, data_dir)
+    asked = analytics.tag_frequency(t).selectExpr("tag AS search") if searches is None else \
+        spark.createDataFrame([(s,) for s in searches], "search string")
+    return texts.search_posts(t, asked, k)
+
+
 def body_changes(spark, data_dir):
     return texts.body_changes(_tables(spark, data_dir))
 

@@ -183,18 +183,19 @@ def embedded_state(body: str = "body") -> str:
     return f"get(transform({states}, lv_text -> {parsed_json('lv_text')}), 0)"
 
 
-def extract_embedded_json(t: Tables) -> DataFrame:
+def embedded_states(t: Tables) -> DataFrame:
+    """(crawl_id, item_id, state, fetched_at): the first page state of each article as JSON text."""
     pages = effective_ok(t.captures, t.feeds, f"source = {lit(ARTICLES)} AND kind = 'detail_html'")
     states = pages.selectExpr("crawl_id", "item_id", "fetched_at", "capture_id", f"{embedded_state()} AS state") \
         .filter("state IS NOT NULL")
-    one = states.groupBy("crawl_id", "item_id").agg(
-        F.expr("min_by(to_json(state), struct(fetched_at, capture_id))").alias("state"))
-    return one.selectExpr("crawl_id", "item_id", "state",
-                          f"coalesce(startswith({vtype(field('try_parse_json(state)', '$.props.pageProps'))}, "
-                          f"'OBJECT'), false) AS has_props")
-
+    return states.groupBy("crawl_id", "item_id").agg(
+        F.expr("min_by(struct(to_json(state) AS state, fetched_at), struct(fetched_at, capture_id))").alias("s")).select("crawl_id", "item_id", "s.*")
 
 
+def extract_embedded_json(t: Tables) -> DataFrame:
+    return embedded_states(t).selectExpr("crawl_id", "item_id", "state",
+                                         f"coalesce(startswith({vtype(field('try_parse_json(state)', '$.props.pageProps'))}, "
+                                         f"'OBJECT'), false) AS has_props")
 
 
 # Reference SQL (DuckDB) for extract_build_id over a table named captures.

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forumflow.functions.sql import lit
+from forumflow.functions.text import normalize_date, wall_date
 from forumflow.operators.filters import crawl_parameters
 from forumflow.plans.collect import article_stages, board_stages, post_stages, question_stages
 from forumflow.profiles import ARTICLES, BOARD, COUNTER_COLUMNS, EXPORT_COLUMNS, POSTS, QUESTIONS
@@ -134,3 +136,38 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
           .option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8").csv(folder))
     first = df.columns[0]
     return df.withColumnRenamed(first, first.lstrip(BOM))
+
+
+# Where the merged table's columns stand in each profile's files.
+MERGED = {ARTICLES: ("url", "author", "created_at", "views", "comments", "content_text"), BOARD: ("url", "NULL", "date", "views", "comments", "content_text"),
+          QUESTIONS: ("id", "author", "created_at", "view_count", "answer_count", "description"),
+          POSTS: ("id", "author", "created_at", "view_count", "comment_count", "description")}
+
+
+def merge_exports(spark: SparkSession, out_dir: str, names: DataFrame) -> DataFrame:
+    """Read the exports under ``out_dir`` into one table that holds each post once, from the latest export that has it.
+
+    ``names`` (crawl_id, source, folder) tells which crawl an export is from. Posts are told apart by source and
+    ``post_key``, their URL or, for questions and posts, their id; rows without one are left out. Values come from the files alone.
+    """
+    fs, _, jvm = file_system(spark, out_dir)
+    rows = None
+    for source, (key, author, date, views, comments, content) in MERGED.items():
+        pattern = f"{out_dir}/folder={source}_*"
+        if not fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)):
+            continue
+        schema = ", ".join(f"{c} string" for c in EXPORT_COLUMNS[source])
+        files = spark.read.schema(f"{schema}, folder string").options(**CSV_OPTIONS | {"multiLine": True, "basePath": out_dir}).csv(pattern)
+        day = normalize_date(date) if source in (ARTICLES, BOARD) else wall_date(date)
+        values = [f"nullif({c}, '')" if c != "NULL" else "CAST(NULL AS STRING)" for c in (key, "title", author, content)]
+        part = files.selectExpr("folder", f"{lit(source)} AS source", f"{values[0]} AS post_key", f"{values[1]} AS title", f"{values[2]} AS author",
+                                f"{day} AS post_date", f"try_cast({views} AS BIGINT) AS views", f"try_cast({comments} AS BIGINT) AS comments", f"{values[3]} AS content")
+        rows = part if rows is None else rows.unionByName(part)
+    if rows is None:
+        rows = spark.createDataFrame([], "folder string, source string, post_key string, title string, author string, post_date date, "
+                                         "views long, comments long, content string")
+    stamped = rows.filter("post_key IS NOT NULL").join(names.select("crawl_id", "folder"), "folder") \
+        .withColumn("stamp", F.regexp_extract("folder", r"_([0-9]{8}_[0-9]{4})(_[0-9]+)?$", 1))
+    return stamped.groupBy("source", "post_key").agg(
+        F.expr("max_by(struct(title, author, post_date, views, comments, content), struct(stamp, crawl_id))").alias("r"),
+        F.count_distinct("crawl_id").alias("n_exports")).select("source", "post_key", "r.*", "n_exports")

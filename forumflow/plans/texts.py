@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forumflow.functions import markup_udfs
 from forumflow.functions.sql import lit
 from forumflow.operators.content import DETAIL_DOC, DETAIL_KINDS_SQL, KIND_RANK, detail_fallback, located
+from forumflow.operators.topk import top_k
 from forumflow.plans.collect import all_stages, details_of
 from forumflow.profiles import ARTICLES, BOARD
 from forumflow.session import materialize
@@ -62,6 +63,29 @@ def word_trends(t: Tables) -> DataFrame:
     return counts.join(months, ["source", "month"]).selectExpr("source", "month", "word", "n_posts", "n_posts / n_all AS share")
 
 
+def search_posts(t: Tables, searches: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` posts that match each text of ``searches`` (search) best: (search, rank, source, item_id, title, score).
+
+    A post matches if it holds every word of the text; a text without words matches nothing. Scores weigh rare
+    words and frequent mentions higher and long posts lower (BM25). Only words that are searched for are
+    counted and shuffled.
+    """
+    posts = materialize(latest_posts(t).selectExpr("source", "item_id", "title", f"{words_of('title', 'content')} AS words"), "post_words")
+    n_all, mean = posts.agg(F.count("*"), F.avg(F.size("words"))).first()
+    asked = searches.select("search").distinct().selectExpr("search", f"array_distinct({words_of('search')}) AS asked") \
+        .selectExpr("search", "size(asked) AS n_words", "explode(asked) AS word")
+    held = posts.selectExpr("source", "item_id", "size(words) AS length", "explode(words) AS word") \
+        .join(asked.select("word").distinct(), "word").groupBy("source", "item_id", "length", "word").agg(F.count("*").alias("f"))
+    held = materialize(held, "searched_words")
+    rarity = held.groupBy("word").agg(F.expr(f"ln(1 + ({n_all} - count(*) + 0.5D) / (count(*) + 0.5D))").alias("rarity"))
+    gains = held.join(rarity, "word").selectExpr("source", "item_id", "word", f"rarity * 2.2D * f / (f + 0.3D + 0.9D * length / {mean or 1.0}D) AS gain")
+    # Gains are added in a fixed order, so that posts with equal words have equal scores.
+    matched = asked.join(gains, "word").groupBy("search", "n_words", "source", "item_id").agg(F.array_sort(F.collect_list("gain")).alias("gains")) \
+        .filter("size(gains) = n_words").selectExpr("search", "source", "item_id", "aggregate(gains, 0D, (s, x) -> s + x) AS score")
+    best = top_k(matched, ["search"], [F.desc("score"), F.asc("source"), F.asc("item_id")], k, F.col("item_id"))
+    return best.join(posts.select("source", "item_id", "title"), ["source", "item_id"]).select("search", "rank", "source", "item_id", "title", "score")
+
+
 def text_digest(text: str) -> str:
     """SQL for a digest of a text without its white space; NULL for a blank or missing one."""
     return f"sha2(nullif(regexp_replace({text}, {lit(r'(?U)[\s\x1c-\x1f]+')}, ''), ''), 256)"

@@ -1,12 +1,14 @@
 """Words per month against plain Python, and changed bodies on hand-written detail pages."""
 
+import math
+import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from forumflow.plans.collect import collect_articles, collect_board, collect_board_year, collect_posts, collect_questions
-from forumflow.plans.texts import body_changes, word_trends
+from forumflow.plans.texts import body_changes, search_posts, word_trends
 from forumflow.sources.tables import load_tables
 from tests.made_up import Crawls
 
@@ -64,3 +66,25 @@ def test_article_body_falls_back_to_the_page(spark):
     made.detail(2, "articles", 5, " ")
     made.detail(1, "articles", 5, "from the data")
     assert [r.changed for r in body_changes(made.tables(spark)).collect()] == [True]
+
+
+def test_search_matches_plain_ranking(spark):
+    rng = random.Random(4)
+    made = Crawls()
+    made.crawl(1, "questions")
+    words = ["pay", "Law", "한국", "tax", "x1", "raise"]
+    titles = {i: " ".join(rng.choices(words, k=rng.randint(1, 9))) for i in range(60)}
+    made.listing(1, "questions", "q", 1, [(i, "2026-01-05", title) for i, title in titles.items()], pages=1)
+    posts = {str(i): [w.lower() for w in f"{title} about {title}".split()] for i, title in titles.items()}
+    mean = sum(map(len, posts.values())) / len(posts)
+    searches, expected = ["LAW pay law", "한국", "nothing pay", "!?", "tax"], []
+    for search in searches:
+        asked, scored = {w.lower() for w in re.findall(r"\w+", search)}, []
+        for item, own in posts.items():
+            if asked and asked <= set(own):
+                n = {w: sum(w in p for p in posts.values()) for w in asked}
+                score = sum(math.log(1 + (len(posts) - n[w] + 0.5) / (n[w] + 0.5)) * 2.2 * own.count(w) / (own.count(w) + 0.3 + 0.9 * len(own) / mean) for w in asked)
+                scored.append((-round(score, 9), item))
+        expected += [(search, rank, item, -score) for rank, (score, item) in enumerate(sorted(scored)[:5], 1)]
+    found = search_posts(made.tables(spark), spark.createDataFrame([(s,) for s in searches * 2], "search string"), k=5)
+    assert sorted((r.search, r["rank"], r.item_id, round(r.score, 9)) for r in found.collect()) == sorted(expected)
