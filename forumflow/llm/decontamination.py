@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from forumflow.llm.texts import Texts, arrow_udf, mix, slices
 
-# Characters in a q-gram; edits allowed per character of a benchmark text.
-Q = 12
+# Characters in a q-gram, for benchmark texts under SHORT characters and for others; edits allowed per character of a benchmark text.
+SHORT_Q, Q = 4, 12
+SHORT = 24
 EDIT_RATE = 0.05
 # Benchmark texts are sought in blocks of this many characters, one pass over the documents for each.
 BLOCK_CHARACTERS = 4_000_000
+# Hits that are counted at a time.
+HITS = 1 << 20
 _TABLE_BITS = 24
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -34,13 +37,13 @@ def characters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), dtype=np.uint32), starts[texts.offsets]
 
 
-def gram_hashes(codes: np.ndarray) -> np.ndarray:
-    """Hash of the Q characters from each position on; runs of one, two, four and eight are put together."""
-    if len(codes) < Q:
+def gram_hashes(codes: np.ndarray, q: int = Q) -> np.ndarray:
+    """Hash of the `q` characters from each position on; runs of one, two, four and eight are put together."""
+    if len(codes) < q:
         return np.zeros(0, dtype=np.uint64)
-    runs, size, out, done = codes.astype(np.uint64), 1, np.zeros(len(codes) - Q + 1, dtype=np.uint64), 0
-    while size <= Q:
-        if Q & size:
+    runs, size, out, done = codes.astype(np.uint64), 1, np.zeros(len(codes) - q + 1, dtype=np.uint64), 0
+    while size <= q:
+        if q & size:
             out = out * np.uint64(pow(_FACTOR, size, 1 << 64)) + runs[done : done + len(out)]
             done += size
         runs, size = runs[:-size] * np.uint64(pow(_FACTOR, size, 1 << 64)) + runs[size:], 2 * size
@@ -49,8 +52,9 @@ def gram_hashes(codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Index:
-    """The q-grams of a block of benchmark texts: sorted hashes, and the text and position of each."""
+    """The q-grams of benchmark texts: sorted hashes, and the text and position of each."""
 
+    q: int
     codes: list[np.ndarray]
     budgets: np.ndarray
     hashes: np.ndarray
@@ -59,53 +63,94 @@ class Index:
     table: np.ndarray
 
     @staticmethod
-    def of(items: list[str]) -> Index:
-        codes = []
-        for item in items:
-            raw = np.frombuffer(item.strip().encode(), dtype=np.uint8)
-            codes.append(characters(Texts(0, raw, np.array([0, len(raw)])))[0])
+    def of(codes: list[np.ndarray], q: int) -> Index:
         sizes = np.array([len(c) for c in codes], dtype=np.int64)
-        grams = [gram_hashes(c) for c in codes]
+        grams = [gram_hashes(c, q) for c in codes]
         hashes = np.concatenate([np.zeros(0, dtype=np.uint64), *grams])
         order = np.argsort(hashes, kind="stable")
         table = np.zeros(1 << _TABLE_BITS, dtype=bool)
         table[hashes >> np.uint64(64 - _TABLE_BITS)] = True
         return Index(
-            codes, np.minimum((EDIT_RATE * sizes).astype(np.int64), np.maximum(0, (sizes - Q) // Q)), hashes[order],
-            np.repeat(np.arange(len(items)), [len(g) for g in grams])[order],
+            q, codes, np.minimum((EDIT_RATE * sizes).astype(np.int64), np.maximum(0, (sizes - q) // q)), hashes[order],
+            np.repeat(np.arange(len(codes)), [len(g) for g in grams])[order],
             np.concatenate([np.zeros(0, dtype=np.int64), *[np.arange(len(g)) for g in grams]])[order], table)
 
-    def find(self, texts: Texts) -> Iterator[tuple[int, int, int]]:
+    def bands(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(text, item, band) columns and their hits; a q-gram that both sides repeat often is counted step by step."""
+        at = np.flatnonzero(self.table[hashes >> np.uint64(64 - _TABLE_BITS)])
+        first, last = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
+        at, first, times = at[last > first], first[last > first], (last - first)[last > first]
+        cuts = np.flatnonzero(np.diff(np.cumsum(times) // HITS, prepend=0)).tolist()
+        parts = [(np.zeros((3, 0), dtype=np.int64), np.zeros(0, dtype=np.int64))]
+        for a, b in zip([0, *cuts], [*cuts, len(at)], strict=True):
+            hit = np.repeat(first[a:b] - np.cumsum(times[a:b]) + times[a:b], times[a:b]) + np.arange(times[a:b].sum())
+            here = np.repeat(at[a:b], times[a:b])
+            text, item = np.searchsorted(offsets, here, "right") - 1, self.items[hit]
+            band = (here - self.places[hit]) // (self.budgets[item] + 1)
+            both = np.stack([np.concatenate([text, text]), np.concatenate([item, item]), np.concatenate([band, band - 1])])
+            parts.append(_summed(both, np.ones(both.shape[1], dtype=np.int64)))
+        return _summed(np.concatenate([k for k, _ in parts], axis=1), np.concatenate([c for _, c in parts]))
+
+    def find(self, codes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(text, item, edits) for every benchmark text that a text holds within its budget.
 
-        A copy with k edits keeps at least length - Q + 1 - k * Q of an item's q-grams, on diagonals
+        A copy with k edits keeps at least length - q + 1 - k * q of an item's q-grams, on diagonals
         (place in the text less place in the item) at most k apart. Hits are counted in bands of
         2 * (k + 1) diagonals, each overlapping half of the next, so one band holds them all.
         """
-        codes, offsets = characters(texts)
-        hashes = gram_hashes(codes)
-        at = np.flatnonzero(self.table[hashes >> np.uint64(64 - _TABLE_BITS)])
-        first, last = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
-        times = last - first
-        at, hit = np.repeat(at, times), np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-        text, item = np.searchsorted(offsets, at, "right") - 1, self.items[hit]
-        step = self.budgets[item] + 1
-        band = (at - self.places[hit]) // step
-        bands = np.stack([np.concatenate([text, text]), np.concatenate([item, item]), np.concatenate([band, band - 1])])
-        order = np.lexsort(bands[::-1])
-        bands = bands[:, order]
-        new = np.flatnonzero(np.concatenate([[True], (bands[:, 1:] != bands[:, :-1]).any(axis=0)])) if bands.shape[1] else np.zeros(0, dtype=np.int64)
-        counts = np.diff(np.append(new, bands.shape[1]))
         best: dict[tuple[int, int], int] = {}
-        for (text, item, band), count in zip(bands[:, new].T.tolist(), counts.tolist(), strict=True):
+        keys, counts = self.bands(gram_hashes(codes, self.q), offsets)
+        for (text, item, band), count in zip(keys.T.tolist(), counts.tolist(), strict=True):
             budget = int(self.budgets[item])
-            if count >= len(self.codes[item]) - Q + 1 - budget * Q and best.get((text, item), budget + 1) > 0:
+            if count >= len(self.codes[item]) - self.q + 1 - budget * self.q and best.get((text, item), budget + 1) > 0:
                 edits = banded_edits(self.codes[item], codes[offsets[text] : offsets[text + 1]], band * (budget + 1) - int(offsets[text]) - budget, 2 * (budget + 1) + 2 * budget)
                 if edits <= budget:
                     best[text, item] = min(edits, best.get((text, item), edits))
         return ((text, item, edits) for (text, item), edits in best.items())
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different columns of `keys` with the sum of their counts."""
+    if not len(counts):
+        return keys, counts
+    order = np.lexsort(keys[::-1])
+    keys = keys[:, order]
+    new = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
+    return keys[:, new], np.add.reduceat(counts[order], new)
+
+
+@dataclass
+class Benchmark:
+    """A block of benchmark texts: long and short ones in an index each, and those too short for any q-gram as they are."""
+
+    indexes: list[tuple[Index, np.ndarray]]
+    tiny: list[tuple[int, np.ndarray]]
+
+    @staticmethod
+    def of(items: list[str]) -> Benchmark:
+        codes = []
+        for item in items:
+            raw = np.frombuffer(item.strip().encode(), dtype=np.uint8)
+            codes.append(characters(Texts(0, raw, np.array([0, len(raw)])))[0])
+        sizes = np.array([len(c) for c in codes])
+        groups = [(Q, np.flatnonzero(sizes >= SHORT)), (SHORT_Q, np.flatnonzero((sizes >= SHORT_Q) & (sizes < SHORT)))]
+        return Benchmark([(Index.of([codes[i] for i in at], q), at) for q, at in groups if len(at)],
+                         [(i, codes[i]) for i in np.flatnonzero((sizes > 0) & (sizes < SHORT_Q)).tolist()])
+
+    def find(self, texts: Texts) -> Iterator[tuple[int, int, int]]:
+        """(text, item, edits) for every benchmark text that a text holds."""
+        codes, offsets = characters(texts)
+        for index, numbers in self.indexes:
+            for text, item, edits in index.find(codes, offsets):
+                yield text, int(numbers[item]), edits
+        for item, own in self.tiny:
+            count = max(0, len(codes) - len(own) + 1)
+            at = np.flatnonzero(np.logical_and.reduce([codes[j : j + count] == code for j, code in enumerate(own)]))
+            text = np.searchsorted(offsets, at, "right") - 1
+            for i in np.unique(text[at + len(own) <= offsets[text + 1]]).tolist():
+                yield i, item, 0
+
+
 def banded_edits(item: np.ndarray, text: np.ndarray, diagonal: int, width: int) -> int:
     """Fewest edits that turn `item` into some part of `text`, over paths within `width` diagonals from `diagonal` on."""
     far = len(item) + width + 1
@@ -125,7 +170,7 @@ def banded_edits(item: np.ndarray, text: np.ndarray, diagonal: int, width: int)
 
 
 def _found(items: list[str]) -> Column:
-    index = Index.of(items)
+    index = Benchmark.of(items)
 
     @arrow_udf("array<struct<item:int,edits:int>>")
     def found(text: pa.Array) -> pa.Array:
@@ -154,8 +199,8 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple]]:
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits): the benchmark texts that each document holds, with at most one edit per 20 characters.
 
-    Case (A-Z) and the kind and amount of white space don't count. Texts under 12 characters can't
-    be found, nor can edits in texts under 24. Null texts match nothing; repeated rows are each reported.
+    Case (A-Z) and the kind and amount of white space don't count. Null and blank texts match nothing;
+    repeated rows are each reported.
     """
     out = documents.sparkSession.createDataFrame([], documents.select("doc_id").schema.add(benchmark.schema["item_id"]).add("edits", "integer"))
     for block in _blocks(benchmark):
@@ -166,7 +211,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of `documents` that hold no benchmark text."""
+    """The rows of `documents` that hold no benchmark text; null and empty texts hold none. All columns stay."""
     for block in _blocks(benchmark):
         documents = documents.where(F.size(_found([text for _, text in block])) == 0)
     return documents

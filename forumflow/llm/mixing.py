@@ -47,13 +47,14 @@ def _copies(seed: int) -> tuple[str, str]:
     return chances, f"aggregate(sequence(1L, ceil(rate / {MEAN_AT_ONCE})), 0, (n, j) -> n + size(filter(chances, c -> c <= {uniform})))"
 
 
-def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0, copy_column: str | None = "copy") -> DataFrame:
     """Repeat each row of `documents` (doc_id, text, source) by a Poisson count, in a new random order.
 
     `rates` has the mean count of each source (source, rate). The count follows from the seed, the
     document's id and text alone, so a lost task draws it again alike; whole repeated rows get the
     same count each. A null source is a source like any other, a document whose source has no
-    rate is left out. All columns stay, and `copy` numbers a document's copies from 1.
+    rate is left out. All columns stay, and `copy_column` numbers a document's copies from 1; with None
+    there is no such column.
 
     The rates are written first: where they are small they are broadcast and no text moves for the join.
     Rows then move once, to the place that a hash of document and copy gives them.
@@ -61,18 +62,19 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     chances, copies = _copies(seed)
     rates = materialize(rates.where("rate > 0").select(F.col("source").alias("rate_source"), "rate", F.expr(chances).alias("chances")), "rates")
     rows = documents.select(
-        F.struct(*[c for c in documents.columns if c != "copy"]).alias("document"), "source", F.xxhash64("doc_id", "text").alias("row_key"))
+        F.struct(*[c for c in documents.columns if c != copy_column]).alias("document"), "source", F.xxhash64("doc_id", "text").alias("row_key"))
     return (
         rows.join(rates, F.expr("source <=> rate_source"))
         .select("document", "row_key", F.expr(f"explode(sequence(0, {copies}))").alias("copy")).where("copy > 0")
         .withColumn("place", F.xxhash64(F.lit(seed + 1), "row_key", "copy"))
-        .repartition("place").sortWithinPartitions("place").select("document.*", "copy"))
+        .repartition("place").sortWithinPartitions("place").select("document.*", *([F.col("copy").alias(copy_column)] if copy_column else [])))
 
 
-def balanced_mix(documents: DataFrame, exponent: float = 0.5, epochs: float = 1.0, seed: int = 0) -> DataFrame:
+def balanced_mix(documents: DataFrame, exponent: float = 0.5, epochs: float = 1.0, seed: int = 0,
+                 copy_column: str | None = "copy") -> DataFrame:
     """Mix all sources with weights of size^exponent, which repeats small sources and thins large ones."""
     sizes = materialize(source_sizes(documents), "sizes")
-    return mix_sources(documents, repetition_rates(sizes, smoothed_weights(sizes, exponent), epochs), seed)
+    return mix_sources(documents, repetition_rates(sizes, smoothed_weights(sizes, exponent), epochs), seed, copy_column)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,8 +98,8 @@ def keep_one_per_group(documents: DataFrame, shingle: int = 4, distance: int = 4
     Rows that share a doc_id are one document and stay or go together; rows without one stay.
     """
     groups = simhash_groups(documents, shingle, distance)
-    gone = materialize(groups.where("doc_id != component_id").select(F.col("doc_id").alias("gone_id")).distinct(), "gone")
-    return documents.join(gone, F.expr("doc_id = gone_id"), "left_anti")
+    gone = materialize(groups.where("doc_id != component_id").select("doc_id").distinct(), "gone")
+    return documents.join(gone, "doc_id", "left_anti")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

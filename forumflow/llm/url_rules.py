@@ -52,9 +52,9 @@ def apply_url_rules(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_V
     short = lambda column: F.substring(column, 1, PREFIX_DIGITS)
     fits = expressions.join(rules, (short("digest") == short("rule_digest")) & F.expr("digest = rule_digest AND startswith(path, rule_path)"))
     best = fits.groupBy("host", "path").agg(F.expr(
-        "max(struct(length(rule_host) AS a, length(rule_path) AS b, rule_verdict AS verdict, concat(rule_host, rule_path) AS rule))").alias("best"))
+        "max(struct(length(rule_host) AS a, length(rule_path) AS b, rule_verdict AS verdict, concat(rule_host, rule_path) AS rule))").alias("best")).select("host", "path", "best.rule", "best.verdict")
     return pages.join(best, ["host", "path"], "left").select(
-        *[pages[c] for c in pages.columns], F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+        *[pages[c] for c in pages.columns], "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,3 +39,19 @@ def test_decisions_take_effect(spark, kept):
 def test_run_returns_sequences(spark):
     out = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert {len(r.tokens) for r in out.collect()} == {SEQUENCE_TOKENS}
+
+
+def test_odd_rows_and_clashing_columns(spark):
+    """Null and repeated rows, an empty table and columns that the stages' own ones could be mixed up with."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    odd = spark.createDataFrame([(-1, None, None, None, None), (-2, "", "en", "web", 0), (-3, "own text", None, None, 8), (-3, "own text", None, None, 8)], documents.schema)
+    extra = documents.unionByName(odd).selectExpr("*", "doc_id AS gone_id", "doc_id AS copy", "source AS best", "'x' AS place", "1 AS document")
+    for docs in (extra, extra.limit(0)):
+        columns, empty = docs.columns, docs.isEmpty()
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, folder)
+            assert docs.columns == columns
+        rows = docs.collect()
+        assert bool(rows) != empty and all(r.gone_id == r.copy == r.doc_id and r.best == r.source and r.place == "x" for r in rows)
+        corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from forumflow.llm import decontamination
-from forumflow.llm.decontamination import EDIT_RATE, Q, banded_edits, benchmark_matches, without_benchmark
+from forumflow.llm.decontamination import EDIT_RATE, banded_edits, benchmark_matches, without_benchmark
 
 
 def plain_edits(item, text):
@@ -45,9 +45,9 @@ def test_matches_equal_plain_alignment(spark, monkeypatch, block):
     for i, text in enumerate(texts):
         for j, item in enumerate(items):
             item = clean(item)
-            if len(item) >= Q and i != 4:
+            if item and i != 4:
                 edits = plain_edits(item, clean(text))
-                if edits <= min(int(EDIT_RATE * len(item)), (len(item) - Q) // Q):
+                if edits <= int(EDIT_RATE * len(item)):
                     expected[i, j] = edits
     expected[4, 4] = 0
     assert found == expected and len(expected) > 15
@@ -67,3 +67,11 @@ def test_empty_tables(spark):
     documents, benchmark = (spark.createDataFrame([], f"{c} long, text string") for c in ("doc_id", "item_id"))
     assert benchmark_matches(documents, benchmark).count() == 0
     assert without_benchmark(spark.createDataFrame([(1, "a")], "doc_id long, text string"), benchmark).count() == 1
+
+
+def test_short_texts_and_runs_of_one_character(spark):
+    items = ["x+y", "Kim Lee", "the answer is forty2", "-" * 500, " "]
+    docs = ["so x+y it is", "x +y", "x+", "kim  lee.", "kim le", "now the answer is fourty2!", "the answer forty2", "-" * 100_000, "-" * 400, None, ""]
+    expected = {(0, 0, 0), (3, 1, 0), (5, 2, 1), (7, 3, 0)}
+    found = benchmark_matches(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == expected

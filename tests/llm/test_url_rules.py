@@ -35,3 +35,9 @@ def test_verdicts_match_plain_version(spark, rules):
 def test_empty_table(spark):
     rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
     assert apply_url_rules(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
+
+
+def test_columns_with_the_names_of_steps_stay(spark):
+    pages = spark.createDataFrame([("https://a.example.net/x", "mine", 1)], "url string, best string, digest int")
+    found = apply_url_rules(pages, spark.createDataFrame(RULES, "host string, path string, verdict string")).first()
+    assert (found.best, found.digest, found.rule) == ("mine", 1, "net/")
