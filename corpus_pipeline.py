@@ -1,7 +1,9 @@
 """Turn raw documents into training data: drop what must not be learned, balance the sources, write token ids.
 
 Each stage takes (spark, docs, data_dir), works on every document that the stage before it kept, and
-returns a DataFrame; all but the last return the columns of `documents`. `run` writes each result to
+returns a DataFrame; all but the last return the columns of `documents`, whatever they are called. Null and
+empty texts are neither toxic nor leaks and count as copies of each other; whole repeated rows stay or go
+together; an empty table gives an empty table. `run` writes each result to
 the shared checkpoint folder and reads it again, so a lost executor costs no more than one stage.
 """
 
@@ -30,7 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of small sources and thin out large ones."""
-    return mixing.balanced_mix(docs).select(*docs.columns)
+    return mixing.balanced_mix(docs, copy_column=None)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
