@@ -1,16 +1,20 @@
-"""Score texts with a probabilistic suffix tree over words.
+"""Score texts with a probabilistic suffix tree over words, kept as a Spark table.
 
-The tree holds contexts of up to DEPTH words. A token's probability comes from the longest context
-in the tree that ends right before it; what that context has not seen often gets the probability of
-the next shorter one, and at the root the share of the word itself. All limits are shares of the
-corpus, so the tree stays within 1 / share entries however much text it learns from, and what is
-counted covers all of it. Words too rare for the tree are looked up by a join.
+A context of up to DEPTH words is a state of the tree if its next words differ from those of the
+next shorter context by more than chance. A token's probability comes from the longest state that
+ends right before it; what that state has not seen gets the probability of the next shorter one,
+and at the root the share of the word itself.
+
+The table holds one value per run of words (`gram`), chosen so that a text's score is the sum of
+the values of all its runs: a run that ends in a seen next word corrects what the shorter state
+says, and a run that is a state adds the weight of what it has not seen. So texts are scored by an
+equi-join and a sum, and the tree grows with the corpus: it keeps every run that occurs MIN_COUNT times.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +23,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from forumflow.llm.texts import Texts, arrow_udf, shingle_hashes, slices
 from forumflow.session import materialize, ship_package
 
-DEPTH = 2
-# Least share of all training tokens for a word, or a context with its next word, to be in the tree, and for a context.
-ENTRY_SHARE = 1e-6
-CONTEXT_SHARE = 1e-5
+DEPTH = 3
+# A run of words seen less often says nothing that the divergence test could keep.
+MIN_COUNT = 4
 DISCOUNT = 0.75
+# Runs with at least this share of all tokens are looked up in memory, at most 1 / share per length; all others by a join.
+COMMON_SHARE = 2e-6
+# Size of the filter that spares lookups of absent runs. A full filter lets all of them through, which changes no result.
+FILTER_BITS = 27
 # Stands for the end of a text, which counts as a token.
 END = np.uint64(1)
 
@@ -37,6 +44,20 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return out, words.offsets + np.arange(len(texts) + 1)
 
 
+def runs(found: np.ndarray, size: int) -> np.ndarray:
+    """Key of the `size` tokens that end at each token, also where they reach into the text before."""
+    if size == 1:
+        return found
+    out = np.zeros(len(found), dtype=np.uint64)
+    out[size - 1 :] = shingle_hashes(found, size)
+    return out
+
+
+def long_enough(starts: np.ndarray, size: int) -> np.ndarray:
+    """Places of the tokens at which a run of `size` tokens of the same text ends."""
+    return np.flatnonzero(np.arange(starts[-1]) - np.repeat(starts[:-1], np.diff(starts)) >= size - 1)
+
+
 def find(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Place of each key in the sorted `known`, or -1."""
     if not len(known):
@@ -45,50 +66,18 @@ def find(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(known[at] == keys, at, -1)
 
 
-@dataclass
-class Level:
-    """Contexts of one length with the weight of what they have not seen, and their next words with probabilities."""
-
-    contexts: np.ndarray
-    rest: np.ndarray
-    entries: np.ndarray
-    chances: np.ndarray
-
-
-@dataclass
-class Tree:
-    """Natural logarithms throughout; `root` is that of each word's own share."""
+def key_filter(grams: DataFrame) -> np.ndarray:
+    """A bit set for every `gram`: 2^FILTER_BITS bits, however many there are."""
+    at = F.expr(f"shiftrightunsigned(gram, {64 - FILTER_BITS + 6})").alias("at")
+    rows = grams.groupBy(at).agg(F.expr("bit_or(shiftleft(1L, int(gram & 63)))").alias("bits")).toArrow()
+    out = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
+    out[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return out
 
-    words: np.ndarray
-    counts: np.ndarray
-    root: np.ndarray
-    levels: list[Level] = field(default_factory=list)
 
-    def log_chances(self, contexts: list[np.ndarray], entries: list[np.ndarray], root: np.ndarray) -> np.ndarray:
-        """Probability of each token after its contexts of length 1, 2, ..., with `root` as its own share.
-
-        Only words of the tree are ever in an entry, so the share of any other word can also be added later.
-        """
-        out, open_ = np.zeros(len(root)), np.ones(len(root), dtype=bool)
-        for level, context, entry in reversed(list(zip(self.levels, contexts, entries, strict=False))):
-            if len(level.contexts):
-                at, seen = find(context, level.contexts), find(entry, level.entries)
-                here = open_ & (at >= 0)
-                out += np.where(here, np.where(seen >= 0, level.chances[seen], level.rest[at]), 0)
-                open_ &= ~(here & (seen >= 0))
-        return out + np.where(open_, root, 0)
-
-
-def windows(found: np.ndarray, starts: np.ndarray, depth: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """For every token its contexts of length 1 to depth, and each context with the token; 0 where the text began later."""
-    since = np.arange(len(found)) - np.repeat(starts[:-1], np.diff(starts))
-    contexts, entries = [], []
-    for n in range(1, depth + 1):
-        for out, size in ((contexts, n), (entries, n + 1)):
-            keys = np.zeros(len(found), dtype=np.uint64)
-            keys[n:] = shingle_hashes(found, size)[: max(0, len(found) - n)]
-            out.append(np.where(since >= n, keys, 0))
-    return contexts, entries
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False only for keys that were not put in the filter."""
+    return (bits[keys >> np.uint64(65 - len(bits).bit_length())] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def _counted(documents: DataFrame, names: list[str], keys) -> DataFrame:
@@ -97,9 +86,8 @@ def _counted(documents: DataFrame, names: list[str], keys) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            parts = [keys(s) for s in slices(rows.column(0))]
-            if parts:
-                columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
+            for texts in slices(rows.column(0)):
+                columns = keys(texts)
                 _, first, n = np.unique(columns[0], return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([*(pa.array(c[first].view(np.int64)) for c in columns), pa.array(n)], [*names, "n"])
 
@@ -108,52 +96,53 @@ def _counted(documents: DataFrame, names: list[str], keys) -> DataFrame:
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
-    """(word, n): how often each word hash and the end of a text occur."""
-    return _counted(documents, ["word"], lambda texts: [tokens(texts)[0]])
+    """(gram, n): how often each word and the end of a text occur."""
+    return _counted(documents, ["gram"], lambda texts: [tokens(texts)[0]])
+
+
+def run_counts(documents: DataFrame, size: int, often: np.ndarray) -> DataFrame:
+    """(gram, context, shorter, n) of runs of `size` tokens: all but the last token, all but the first, and how often.
+
+    Runs whose two parts are not both in the filter `often` are left out, as they can't occur more often than these.
+    """
 
+    def keys(texts: Texts) -> list[np.ndarray]:
+        found, starts = tokens(texts)
+        at, parts = long_enough(starts, size), runs(found, size - 1)
+        at = at[may_hold(often, parts[at - 1]) & may_hold(often, parts[at])]
+        return [runs(found, size)[at], parts[at - 1], parts[at]]
 
-def _arrays(counts: DataFrame, names: list[str]) -> dict[str, np.ndarray]:
-    rows = counts.select(*names, "n").toArrow()
-    return {name: rows[name].to_numpy().view(np.uint64) if name != "n" else rows[name].to_numpy().astype(float) for name in [*names, "n"]}
+    return _counted(documents, ["gram", "context", "shorter"], keys)
 
 
-def grow(documents: DataFrame, counts: DataFrame, total: int, unknown: float) -> Tree:
-    """Learn a tree from all texts; `counts` are their word counts, `total` the sum, `unknown` the share kept for new words.
+def grow(documents: DataFrame, counts: DataFrame, total: int, unknown: float) -> DataFrame:
+    """The tree learned from all texts: (gram, n, word_n, value), `word_n` null for runs of several words.
 
-    A context is kept where its next words differ from those of the next shorter context by more than
-    chance: the gain in log likelihood must exceed half the logarithm of `total` per next word.
+    `counts` are the texts' word counts, `total` their sum, `unknown` the share kept for new words. A context
+    becomes a state if the gain in log likelihood exceeds half the logarithm of `total` per next word.
+    A text's score is the logarithm of `unknown` for each token plus the values of all its runs.
     """
-    common = _arrays(counts.where(F.col("n") >= ENTRY_SHARE * total), ["word"])
-    order = np.argsort(common["word"])
-    tree = Tree(common["word"][order], common["n"][order], np.log((1 - unknown) * common["n"][order] / max(total, 1)))
-    often = common["n"] >= CONTEXT_SHARE * total
-    contexts, times = shingle_hashes(common["word"][often & (common["word"] != END)], 1), common["n"][often & (common["word"] != END)]
-    for depth in range(1, DEPTH + 1):
-        order = np.argsort(contexts)
-        contexts, times, words = contexts[order], times[order], tree.words
-        names = [f"entry{depth}", "word", *(f"context{n}" for n in range(1, depth + 1)), *(f"entry{n}" for n in range(1, depth))]
-
-        def keys(texts: Texts, depth=depth, contexts=contexts) -> list[np.ndarray]:
-            found, starts = tokens(texts)
-            own, entries = windows(found, starts, depth)
-            at = np.flatnonzero((find(own[-1], contexts) >= 0) & (find(found, words) >= 0))
-            return [c[at] for c in (entries[-1], found, *own, *entries[:-1])]
-
-        seen = _arrays(_counted(documents, names, keys).where(F.col("n") >= ENTRY_SHARE * total), names)
-        parent = find(seen[f"context{depth}"], contexts)
-        chance = np.maximum(seen["n"] - DISCOUNT, 0.1) / times[parent]
-        shorter = tree.log_chances(
-            [seen[f"context{n}"] for n in range(1, depth)], [seen[f"entry{n}"] for n in range(1, depth)], tree.root[find(seen["word"], tree.words)])
-        total_of = lambda values: np.bincount(parent, values, len(contexts))
-        gain = total_of(seen["n"] * (np.log(chance) - shorter))
-        left, before = 1 - total_of(chance), 1 - total_of(np.exp(shorter))
-        keep = (gain > 0.5 * np.log(max(total, 2)) * total_of(np.ones(len(parent)))) & (left > 1e-9) & (before > 1e-9)
-        entries = np.argsort(seen[names[0]])
-        entries = entries[keep[parent[entries]]]
-        tree.levels.append(Level(contexts[keep], np.log(left[keep] / before[keep]), seen[names[0]][entries], np.log(chance[entries])))
-        longer = (seen["n"] >= CONTEXT_SHARE * total) & (seen["word"] != END)
-        contexts, times = seen[names[0]][longer], seen["n"][longer]
-    return tree
+    share = f"ln({1 - unknown}D * n / {max(total, 1)})"
+    known = counts.where(f"n >= {MIN_COUNT}").selectExpr("gram", "n", f"{share} AS chance")
+    values = [counts.selectExpr("gram", "n", "n AS word_n", f"{share} - ln({unknown}D) AS value")]
+    for size in range(2, DEPTH + 2):
+        # `before` is what the next shorter context says about the last word, `after` what this one says.
+        grams = materialize(
+            run_counts(documents, size, key_filter(known)).where(f"n >= {MIN_COUNT}")
+            .join(known.selectExpr("gram AS shorter", "chance AS before"), "shorter")
+            .join(known.selectExpr("gram AS context", "n AS times"), "context")
+            .selectExpr("gram", "context", "n", "times", "before", f"ln((n - {DISCOUNT}D) / times) AS after"), f"runs-{size}")
+        states = materialize(
+            grams.groupBy("context").agg(
+                F.max("times").alias("times"), F.count("*").alias("words"), F.expr("sum(n * (after - before))").alias("gain"),
+                F.expr("1 - sum(exp(after))").alias("unseen"), F.expr("1 - sum(exp(before))").alias("unseen_before"))
+            .where(f"gain > 0.5 * ln({max(total, 2)}D) * words AND unseen > 1e-9 AND unseen_before > 1e-9")
+            .selectExpr("context", "times", "ln(unseen / unseen_before) AS rest"), f"states-{size}")
+        grams = grams.join(states.select("context", "rest"), "context", "left")
+        known = grams.selectExpr("gram", "n", "if(rest IS NULL, before, after) AS chance")
+        values += [grams.where("rest IS NOT NULL").selectExpr("gram", "n", "NULL AS word_n", "after - before - rest AS value"),
+                   states.selectExpr("context AS gram", "times AS n", "NULL AS word_n", "rest AS value")]
+    return reduce(DataFrame.union, values).groupBy("gram").agg(F.max("n").alias("n"), F.max("word_n").alias("word_n"), F.sum("value").alias("value"))
 
 
 def score_texts(documents: DataFrame, training: str) -> DataFrame:
@@ -170,34 +159,48 @@ def score_texts(documents: DataFrame, training: str) -> DataFrame:
     counts = materialize(word_counts(learned), "word-counts")
     total, distinct, once = (int(v or 0) for v in counts.agg(F.sum("n"), F.count("*"), F.sum(F.expr("if(n = 1, 1, 0)"))).first())
     unknown = (once + 0.5) / (total + 1) if total else 1.0
-    tree = grow(learned, counts, total, unknown)
+    tree = materialize(grow(learned, counts, total, unknown), "suffix-tree")
+    common = tree.where(F.col("n") >= COMMON_SHARE * total).selectExpr("gram", "coalesce(word_n, 0) AS word_n", "value").toArrow()
+    keys = common["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    keys, bases, values = keys[order], np.log10(common["word_n"].to_numpy()[order] + 1.0), common["value"].to_numpy()[order]
+    longer = key_filter(tree.where("word_n IS NULL"))
 
     @arrow_udf("struct<n_tokens:long,known:long,base:double,chance:double,rare:array<long>>")
     def scored(text: pa.Array) -> pa.Array:
         out = []
         for s in slices(text):
             found, starts = tokens(s)
-            at = find(found, tree.words)
-            common, root, base = at >= 0, np.zeros(len(at)), np.zeros(len(at))
-            root[common], base[common] = tree.root[at[common]], np.log10(tree.counts[at[common]] + 1)
-            sums = [np.add.reduceat(v, starts[:-1]) for v in (common.astype(np.int64), base, tree.log_chances(*windows(found, starts, DEPTH), root))]
-            rare = np.split(found[~common].view(np.int64), np.cumsum(np.diff(starts) - sums[0])[:-1])
-            out.append(pa.StructArray.from_arrays(
-                [pa.array(np.diff(starts)), *map(pa.array, sums), pa.array(rare, pa.list_(pa.int64()))], names=["n_tokens", "known", "base", "chance", "rare"]))
+            known, base, chance, places, rare = np.zeros(len(found), dtype=np.int64), np.zeros(len(found)), np.zeros(len(found)), [], []
+            for size in range(1, DEPTH + 2):
+                at, own = long_enough(starts, size), runs(found, size)
+                if size > 1:
+                    at = at[may_hold(longer, own[at])]
+                place = find(own[at], keys)
+                here, place = at[place >= 0], place[place >= 0]
+                chance[here] += values[place]
+                if size == 1:
+                    known[here], base[here] = 1, bases[place]
+                at = np.setdiff1d(at, here, assume_unique=True)
+                places.append(at)
+                rare.append(own[at])
+            places, rare = np.concatenate(places), np.concatenate(rare)
+            order = np.argsort(places, kind="stable")
+            rare = pa.ListArray.from_arrays(np.searchsorted(places[order], starts).astype(np.int32), rare[order].view(np.int64))
+            sums = [pa.array(np.add.reduceat(v, starts[:-1])) for v in (known, base, chance)]
+            out.append(pa.StructArray.from_arrays([pa.array(np.diff(starts)), *sums, rare], fields=list(_SCORED)))
         return pa.chunked_array(out, _SCORED).combine_chunks()
 
     # The row numbers are written with the table, so they stay the same when it is read again.
     texts = materialize(documents.select(
         "doc_id", (~F.coalesce(F.expr(training), F.lit(False))).alias("held_out"), F.monotonically_increasing_id().alias("row"), scored("text").alias("s")
     ).select("doc_id", "held_out", "row", "s.*"), "scored")
-    rare = texts.select("row", F.explode("rare").alias("rare_word")).join(counts, F.expr("rare_word = word"), "left")
-    rare = rare.groupBy(F.col("row").alias("rare_row")).agg(
-        F.count("n").alias("rare_known"), F.sum(F.expr("log10(coalesce(n, 0) + 1)")).alias("rare_base"),
-        F.sum(F.expr(f"if(n IS NULL, ln({unknown}D), ln({1 - unknown}D * n / {max(total, 1)}))")).alias("rare_chance"))
+    rare = texts.select("row", F.explode("rare").alias("gram")).join(tree, "gram").groupBy(F.col("row").alias("rare_row")).agg(
+        F.count("word_n").alias("rare_known"), F.sum(F.expr("log10(coalesce(word_n, 0) + 1)")).alias("rare_base"), F.sum("value").alias("rare_chance"))
     return texts.join(rare, F.expr("row = rare_row"), "left").select(
         "doc_id", "held_out", "n_tokens", F.expr("known + coalesce(rare_known, 0)").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         F.expr(f"base + coalesce(rare_base, 0) - n_tokens * log10({total + distinct + 1}D)").alias("base_score"),
-        F.expr("(chance + coalesce(rare_chance, 0)) / ln(10D)").alias("score"))
+        F.expr(f"(n_tokens * ln({unknown}D) + chance + coalesce(rare_chance, 0)) / ln(10D)").alias("score"))
 
 
 _SCORED = pa.struct([("n_tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("chance", pa.float64()), ("rare", pa.list_(pa.int64()))])

@@ -1,22 +1,27 @@
-"""Suffix tree scores: the unigram part against plain counts, the tree as a probability, and the gain on held-out texts."""
+"""Suffix tree scores: against a plain version of the unigram model and of the tree, and the gain on held-out texts."""
 
 import math
 import os
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from forumflow.llm import suffix_tree
-from forumflow.llm.suffix_tree import TRAINING, find, grow, score_texts, tokens, windows, word_counts
-from forumflow.llm.texts import Texts
+from forumflow.llm.suffix_tree import DEPTH, DISCOUNT, MIN_COUNT, TRAINING, score_texts
+
+
+def learned(doc_id):
+    return zlib.crc32(str(doc_id).encode()) % 7 != 2
+
+
+def split(text):
+    return (*(text or "").encode().lower().split(), None)
 
 
 def plain_base(rows):
-    learned = lambda doc_id: zlib.crc32(str(doc_id).encode()) % 7 != 2
-    split = lambda t: [*(t or "").encode().lower().split(), None]
     counts = Counter(w for i, t in rows if learned(i) for w in split(t))
     total = sum(counts.values())
     for i, t in rows:
@@ -24,9 +29,40 @@ def plain_base(rows):
         yield i, (not learned(i), len(words), sum(counts[w] > 0 for w in words), total), sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
 
 
-@pytest.mark.parametrize("share", [1e-6, 0.02])
+class PlainTree:
+    """Looks for the longest state before every token, one token at a time."""
+
+    def __init__(self, texts):
+        self.counts = Counter(tuple(t[i:i + n]) for t in texts for n in range(1, DEPTH + 2) for i in range(len(t) - n + 1))
+        self.words = {g[0]: n for g, n in self.counts.items() if len(g) == 1}
+        self.total = sum(self.words.values())
+        self.unknown = (sum(n == 1 for n in self.words.values()) + 0.5) / (self.total + 1)
+        self.states = {}
+        following = defaultdict(dict)
+        for gram, n in self.counts.items():
+            if len(gram) > 1 and n >= MIN_COUNT:
+                following[gram[:-1]][gram[-1]] = n
+        for context in sorted(following, key=len):
+            after = {w: (n - DISCOUNT) / self.counts[context] for w, n in following[context].items()}
+            before = {w: self.chance(context[1:], w) for w in after}
+            gain = sum(n * math.log(after[w] / before[w]) for w, n in following[context].items())
+            unseen, unseen_before = 1 - sum(after.values()), 1 - sum(before.values())
+            if gain > 0.5 * math.log(self.total) * len(after) and min(unseen, unseen_before) > 1e-9:
+                self.states[context] = after, unseen / unseen_before
+
+    def chance(self, context, word):
+        if not context:
+            return (1 - self.unknown) * self.words[word] / self.total if word in self.words else self.unknown
+        after, rest = self.states.get(context, ({}, 1))
+        return after[word] if word in after else rest * self.chance(context[1:], word)
+
+    def score(self, text):
+        return sum(math.log10(self.chance(text[max(0, i - DEPTH):i], w)) for i, w in enumerate(text))
+
+
+@pytest.mark.parametrize("share", [2e-6, 0.02, 2])
 def test_base_matches_plain_counts(spark, monkeypatch, share):
-    monkeypatch.setattr(suffix_tree, "ENTRY_SHARE", share)
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", share)
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choices(["the", "The", "of", "é", *map(str, range(60))], k=rng.randint(0, 40)))) for i in range(90)]
     rows += [(90, None), (91, ""), (92, " \n"), (93, "the " * 30_000), (94, "only here " * 4)]
@@ -39,28 +75,24 @@ def test_base_matches_plain_counts(spark, monkeypatch, share):
         assert r.score < 0
 
 
-def test_chances_after_each_context_sum_to_one(spark):
-    # "b" mostly follows "a", and "c" follows "a b".
+@pytest.mark.parametrize("share, bits", [(2e-6, 27), (0.01, 27), (2, 8)])
+def test_scores_match_a_plain_tree(spark, monkeypatch, share, bits):
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", share)
+    monkeypatch.setattr(suffix_tree, "FILTER_BITS", bits)
+    # What follows "b" depends on the word before it, and what follows "d d" on the one before these.
     rng = random.Random(2)
-    rows = [(i, " ".join(rng.choice(["a b c", "a b c", "b", "c a", "d", "c b d", "d d"]) for _ in range(60))) for i in range(60)]
-    documents = spark.createDataFrame(rows, "doc_id long, text string")
-    counts = word_counts(documents)
-    total = sum(r.n for r in counts.collect())
-    tree = grow(documents, counts, total, unknown=0.01)
-    assert all(len(level.contexts) for level in tree.levels)
-    chance = {}
-    for start in ("d", "a", "a b", "c b", "d d"):
-        texts = Texts(0, np.frombuffer(start.encode(), dtype=np.uint8), np.array([0, len(start)]))
-        before = tokens(texts)[0][:-1]
-        after = []
-        for word in tree.words:
-            found = np.append(before, word)
-            contexts, entries = windows(found, np.array([0, len(found)]), 2)
-            after.append(tree.log_chances([c[-1:] for c in contexts], [e[-1:] for e in entries], tree.root[find(np.array([word]), tree.words)])[0])
-        # What is missing to one is the share of new words, which shorter contexts pass on.
-        assert 0.9 < sum(np.exp(after)) <= 1 + 1e-9
-        chance[start] = np.exp(after[int(find(tokens(Texts(0, np.frombuffer(b"c", dtype=np.uint8), np.array([0, 1])))[0][:1], tree.words)[0])])
-    assert chance["a b"] > 0.7 > 0.2 > chance["c b"]
+    rows = [(i, " ".join(rng.choice(["a b c", "a b c", "e b a", "c a", "d d", "c d d b", f"x{rng.randint(0, 40)}"]) for _ in range(rng.randint(0, 60)))) for i in range(80)]
+    rows += [(80, None), (81, "new b words a b"), (82, "a b"), (82, "a b")]
+    tree = PlainTree([split(t) for i, t in rows if learned(i)])
+    assert {len(context) for context in tree.states} == set(range(1, DEPTH + 1))
+    for context in tree.states:
+        # New words share what is missing to one.
+        assert 0.8 < sum(tree.chance(context, w) for w in tree.words) <= 1 + 1e-9
+    out = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), TRAINING).collect()
+    texts = dict(rows)
+    assert len(out) == len(rows)
+    for r in out:
+        assert math.isclose(r.score, tree.score(split(texts[r.doc_id])), rel_tol=1e-9), r.doc_id
 
 
 def test_tree_beats_the_unigram_model_on_held_out_texts(spark):
