@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from forumflow.llm.texts import Texts, arrow_udf, shingle_hashes, slices
+from forumflow.llm.texts import Texts, arrow_udf, mix, slices
 from forumflow.session import materialize, ship_package
 
 DEPTH = 3
@@ -31,6 +31,7 @@ DISCOUNT = 0.75
 COMMON_SHARE = 2e-6
 # Size of the filter that spares lookups of absent runs. A full filter lets all of them through, which changes no result.
 FILTER_BITS = 27
+COUNTED_TOGETHER = 1 << 20
 # Stands for the end of a text, which counts as a token.
 END = np.uint64(1)
 
@@ -44,13 +45,16 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return out, words.offsets + np.arange(len(texts) + 1)
 
 
+def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Key of a run of words from those of the run without its last and without its first word."""
+    return mix(context * np.uint64(0xD6E8FEB86659FD93) + shorter)
+
+
 def runs(found: np.ndarray, size: int) -> np.ndarray:
     """Key of the `size` tokens that end at each token, also where they reach into the text before."""
-    if size == 1:
-        return found
-    out = np.zeros(len(found), dtype=np.uint64)
-    out[size - 1 :] = shingle_hashes(found, size)
-    return out
+    for _ in range(size - 1):
+        found = joined(np.roll(found, 1), found)
+    return found
 
 
 def long_enough(starts: np.ndarray, size: int) -> np.ndarray:
@@ -81,18 +85,32 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _counted(documents: DataFrame, names: list[str], keys) -> DataFrame:
-    """Sum over all texts of what `keys(texts)` counts: arrays under `names`, equal in all if equal in the first."""
+    """How often each combination of the arrays `names` that `keys(texts)` returns occurs in all texts.
+
+    Tasks add up COUNTED_TOGETHER tokens before the shuffle, so no key sends more rows than that allows.
+    Most runs of words are rare: adding up a whole task's once more would cost more than it saves.
+    """
     ship_package(documents.sparkSession)
 
+    def added(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+        columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
+        _, first, n = np.unique(reduce(joined, columns), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([*(pa.array(c[first].view(np.int64)) for c in columns), pa.array(n)], [*names, "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
         for rows in batches:
             for texts in slices(rows.column(0)):
-                columns = keys(texts)
-                _, first, n = np.unique(columns[0], return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([*(pa.array(c[first].view(np.int64)) for c in columns), pa.array(n)], [*names, "n"])
+                parts.append(keys(texts))
+                size += len(parts[-1][0])
+                if size >= COUNTED_TOGETHER:
+                    yield added(parts)
+                    parts, size = [], 0
+        if parts:
+            yield added(parts)
 
     counts = documents.select("text").mapInArrow(count, ", ".join(f"{name} long" for name in [*names, "n"]))
-    return counts.groupBy(names[0]).agg(*[F.first(name).alias(name) for name in names[1:]], F.sum("n").alias("n"))
+    return counts.repartition(*names).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -103,16 +121,22 @@ def word_counts(documents: DataFrame) -> DataFrame:
 def run_counts(documents: DataFrame, size: int, often: np.ndarray) -> DataFrame:
     """(gram, context, shorter, n) of runs of `size` tokens: all but the last token, all but the first, and how often.
 
-    Runs whose two parts are not both in the filter `often` are left out, as they can't occur more often than these.
+    Only runs that occur MIN_COUNT times are returned. `often` is a filter of the next shorter ones that do;
+    a run can't occur more often than its parts.
     """
 
     def keys(texts: Texts) -> list[np.ndarray]:
         found, starts = tokens(texts)
         at, parts = long_enough(starts, size), runs(found, size - 1)
-        at = at[may_hold(often, parts[at - 1]) & may_hold(often, parts[at])]
-        return [runs(found, size)[at], parts[at - 1], parts[at]]
+        held = may_hold(often, parts)
+        at = at[held[at - 1] & held[at]]
+        return [parts[at - 1], parts[at]]
+
+    @arrow_udf("long")
+    def gram(context: pa.Array, shorter: pa.Array) -> pa.Array:
+        return pa.array(joined(context.to_numpy().view(np.uint64), shorter.to_numpy().view(np.uint64)).view(np.int64))
 
-    return _counted(documents, ["gram", "context", "shorter"], keys)
+    return _counted(documents, ["context", "shorter"], keys).where(f"n >= {MIN_COUNT}").select(gram("context", "shorter").alias("gram"), "context", "shorter", "n")
 
 
 def grow(documents: DataFrame, counts: DataFrame, total: int, unknown: float) -> DataFrame:
@@ -128,7 +152,7 @@ def grow(documents: DataFrame, counts: DataFrame, total: int, unknown: float) ->
     for size in range(2, DEPTH + 2):
         # `before` is what the next shorter context says about the last word, `after` what this one says.
         grams = materialize(
-            run_counts(documents, size, key_filter(known)).where(f"n >= {MIN_COUNT}")
+            run_counts(documents, size, key_filter(known))
             .join(known.selectExpr("gram AS shorter", "chance AS before"), "shorter")
             .join(known.selectExpr("gram AS context", "n AS times"), "context")
             .selectExpr("gram", "context", "n", "times", "before", f"ln((n - {DISCOUNT}D) / times) AS after"), f"runs-{size}")
