@@ -1,14 +1,14 @@
 """Score texts with a probabilistic suffix tree over words, kept as a Spark table.
 
-A context of up to DEPTH words is a state of the tree if its next words differ from those of the
-next shorter context by more than chance. A token's probability comes from the longest state that
-ends right before it; what that state has not seen gets the probability of the next shorter one,
-and at the root the share of the word itself.
+A context of up to DEPTH words is a state of the tree if some words follow it more often than the
+next shorter context says, by more than chance. A token's probability comes from the longest state
+that ends right before it; words that the state does not keep get the probability of the next
+shorter one, and at the root the share of the word itself.
 
 The table holds one value per run of words (`gram`), chosen so that a text's score is the sum of
-the values of all its runs: a run that ends in a seen next word corrects what the shorter state
-says, and a run that is a state adds the weight of what it has not seen. So texts are scored by an
-equi-join and a sum, and the tree grows with the corpus: it keeps every run that occurs MIN_COUNT times.
+the values of all its runs: a run that ends in a kept next word corrects what the shorter state
+says, and a run that is a state adds the weight of what it does not keep. So texts are scored by an
+equi-join and a sum, and the tree grows with the corpus: every run that occurs MIN_COUNT times is tested.
 """
 
 from __future__ import annotations
@@ -143,9 +143,11 @@ def grow(documents: DataFrame, counts: DataFrame, total: int, unknown: float) ->
     """The tree learned from all texts: (gram, n, word_n, value), `word_n` null for runs of several words.
 
     `counts` are the texts' word counts, `total` their sum, `unknown` the share kept for new words. A context
-    becomes a state if the gain in log likelihood exceeds half the logarithm of `total` per next word.
+    keeps a next word if that raises the log likelihood by more than half the logarithm of `total`, and is a
+    state if it keeps any.
     A text's score is the logarithm of `unknown` for each token plus the values of all its runs.
     """
+    telling = f"n * (after - before) > 0.5 * ln({max(total, 2)}D)"
     share = f"ln({1 - unknown}D * n / {max(total, 1)})"
     known = counts.where(f"n >= {MIN_COUNT}").selectExpr("gram", "n", f"{share} AS chance")
     values = [counts.selectExpr("gram", "n", "n AS word_n", f"{share} - ln({unknown}D) AS value")]
@@ -157,14 +159,13 @@ def grow(documents: DataFrame, counts: DataFrame, total: int, unknown: float) ->
             .join(known.selectExpr("gram AS context", "n AS times"), "context")
             .selectExpr("gram", "context", "n", "times", "before", f"ln((n - {DISCOUNT}D) / times) AS after"), f"runs-{size}")
         states = materialize(
-            grams.groupBy("context").agg(
-                F.max("times").alias("times"), F.count("*").alias("words"), F.expr("sum(n * (after - before))").alias("gain"),
-                F.expr("1 - sum(exp(after))").alias("unseen"), F.expr("1 - sum(exp(before))").alias("unseen_before"))
-            .where(f"gain > 0.5 * ln({max(total, 2)}D) * words AND unseen > 1e-9 AND unseen_before > 1e-9")
+            grams.where(telling).groupBy("context").agg(
+                F.max("times").alias("times"), F.expr("1 - sum(exp(after))").alias("unseen"), F.expr("1 - sum(exp(before))").alias("unseen_before"))
+            .where("unseen > 1e-9 AND unseen_before > 1e-9")
             .selectExpr("context", "times", "ln(unseen / unseen_before) AS rest"), f"states-{size}")
         grams = grams.join(states.select("context", "rest"), "context", "left")
-        known = grams.selectExpr("gram", "n", "if(rest IS NULL, before, after) AS chance")
-        values += [grams.where("rest IS NOT NULL").selectExpr("gram", "n", "NULL AS word_n", "after - before - rest AS value"),
+        known = grams.selectExpr("gram", "n", f"if(rest IS NOT NULL AND {telling}, after, before + coalesce(rest, 0)) AS chance")
+        values += [grams.where(f"rest IS NOT NULL AND {telling}").selectExpr("gram", "n", "NULL AS word_n", "after - before - rest AS value"),
                    states.selectExpr("context AS gram", "times AS n", "NULL AS word_n", "rest AS value")]
     return reduce(DataFrame.union, values).groupBy("gram").agg(F.max("n").alias("n"), F.max("word_n").alias("word_n"), F.sum("value").alias("value"))
 

@@ -45,9 +45,9 @@ class PlainTree:
         for context in sorted(following, key=len):
             after = {w: (n - DISCOUNT) / self.counts[context] for w, n in following[context].items()}
             before = {w: self.chance(context[1:], w) for w in after}
-            gain = sum(n * math.log(after[w] / before[w]) for w, n in following[context].items())
-            unseen, unseen_before = 1 - sum(after.values()), 1 - sum(before.values())
-            if gain > 0.5 * math.log(self.total) * len(after) and min(unseen, unseen_before) > 1e-9:
+            after = {w: p for w, p in after.items() if following[context][w] * math.log(p / before[w]) > 0.5 * math.log(self.total)}
+            unseen, unseen_before = 1 - sum(after.values()), 1 - sum(before[w] for w in after)
+            if after and min(unseen, unseen_before) > 1e-9:
                 self.states[context] = after, unseen / unseen_before
 
     def chance(self, context, word):
