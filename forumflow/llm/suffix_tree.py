@@ -32,6 +32,8 @@ COMMON_SHARE = 2e-6
 # Size of the filter that spares lookups of absent runs. A full filter lets all of them through, which changes no result.
 FILTER_BITS = 27
 COUNTED_TOGETHER = 1 << 20
+# Runs are looked up a part of the keys at a time, so that the shuffle files of all of them never fill the disks at once.
+LOOKUP_PARTS = 4
 # Stands for the end of a text, which counts as a token.
 END = np.uint64(1)
 
@@ -220,8 +222,11 @@ def score_texts(documents: DataFrame, training: str) -> DataFrame:
     texts = materialize(documents.select(
         "doc_id", (~F.coalesce(F.expr(training), F.lit(False))).alias("held_out"), F.monotonically_increasing_id().alias("row"), scored("text").alias("s")
     ).select("doc_id", "held_out", "row", "s.*"), "scored")
-    rare = texts.select("row", F.explode("rare").alias("gram")).join(tree, "gram").groupBy(F.col("row").alias("rare_row")).agg(
-        F.count("word_n").alias("rare_known"), F.sum(F.expr("log10(coalesce(word_n, 0) + 1)")).alias("rare_base"), F.sum("value").alias("rare_chance"))
+    rare = texts.select("row", F.explode("rare").alias("gram"))
+    found = [materialize(rare.where(f"pmod(gram, {LOOKUP_PARTS}) = {part}").join(tree, "gram").groupBy(F.col("row").alias("rare_row")).agg(
+        F.count("word_n").alias("rare_known"), F.sum(F.expr("log10(coalesce(word_n, 0) + 1)")).alias("rare_base"), F.sum("value").alias("rare_chance")),
+        f"looked-up-{part}") for part in range(LOOKUP_PARTS)]
+    rare = reduce(DataFrame.union, found).groupBy("rare_row").agg(*[F.sum(name).alias(name) for name in ("rare_known", "rare_base", "rare_chance")])
     return texts.join(rare, F.expr("row = rare_row"), "left").select(
         "doc_id", "held_out", "n_tokens", F.expr("known + coalesce(rare_known, 0)").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         F.expr(f"base + coalesce(rare_base, 0) - n_tokens * log10({total + distinct + 1}D)").alias("base_score"),
