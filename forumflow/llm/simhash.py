@@ -62,7 +62,11 @@ def _keys(distance: int, flips: int) -> str:
 
 
 def near_pairs(fingerprints: DataFrame, distance: int) -> DataFrame:
-    """Pairs a < b of different fingerprints that differ in `distance` bits or fewer (5 at most)."""
+    """Pairs a < b of different fingerprints that differ in `distance` bits or fewer (5 at most).
+
+    Each fingerprint has dozens of keys, which Spark's size estimate leaves out. Both sides are
+    therefore shuffled and merged; by the estimate, Spark would gather all keys on the driver.
+    """
     if not 0 <= distance <= 5:
         raise ValueError("distance must be from 0 to 5: the index stores halves within two bits")
     differ = "bit_count(a ^ b)"
@@ -70,7 +74,7 @@ def near_pairs(fingerprints: DataFrame, distance: int) -> DataFrame:
     sought = fingerprints.selectExpr("fingerprint AS a", f"{_keys(distance, 1)} AS key")
     stored = fingerprints.selectExpr("fingerprint AS b", f"{_keys(distance, 0)} AS key")
     met = F.expr(f"a < b AND {differ} <= {distance} AND {half} = pmod(shiftright(key, 32), 3)")
-    return sought.join(stored, "key").where(met).select("a", "b")
+    return sought.join(stored.hint("merge"), "key").where(met).select("a", "b")
 
 
 def simhash_groups(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:

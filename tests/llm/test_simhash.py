@@ -7,6 +7,7 @@ import xxhash
 
 from forumflow.llm.components import connected_components
 from forumflow.llm.simhash import fingerprint, near_pairs, simhash_groups
+from forumflow.session import materialize
 
 
 def plain_fingerprint(text):
@@ -87,3 +88,11 @@ def test_components_of_paths_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(100, 130)] + [(200, i) for i in range(201, 260)] + [(9, 8), (8, 7), (7, 9), (3, 3), (8, 9)]
     out = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert out == {**{i: 100 for i in range(100, 131)}, **{i: 200 for i in range(200, 260)}, 7: 7, 8: 7, 9: 7}
+
+
+def test_keys_of_many_fingerprints_are_not_gathered_on_the_driver(spark, capsys):
+    prints = materialize(spark.range(1000).selectExpr("xxhash64(id) AS fingerprint"), "fingerprints")
+    near_pairs(prints, 4).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
