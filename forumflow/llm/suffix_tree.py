@@ -86,6 +86,19 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[keys >> np.uint64(65 - len(bits).bit_length())] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+_RARE = pa.struct([("gram", pa.int64()), ("times", pa.int32())])
+
+
+def repeats_counted(texts: np.ndarray, grams: np.ndarray, size: int) -> pa.ListArray:
+    """For each of `size` texts its different `grams`, each with how often it occurs; `texts` has the text of each gram."""
+    order = np.lexsort((grams, texts))
+    texts, grams = texts[order], grams[order]
+    first = np.flatnonzero(np.diff(texts, prepend=-1).astype(bool) | (grams != np.roll(grams, 1)))
+    times = np.diff(first, append=len(grams)).astype(np.int32)
+    found = pa.StructArray.from_arrays([pa.array(grams[first].view(np.int64)), pa.array(times)], fields=list(_RARE))
+    return pa.ListArray.from_arrays(np.searchsorted(texts[first], np.arange(size + 1)).astype(np.int32), found)
+
+
 def _counted(documents: DataFrame, names: list[str], keys) -> DataFrame:
     """How often each combination of the arrays `names` that `keys(texts)` returns occurs in all texts.
 
@@ -193,7 +206,7 @@ def score_texts(documents: DataFrame, training: str) -> DataFrame:
     keys, bases, values = keys[order], np.log10(common["word_n"].to_numpy()[order] + 1.0), common["value"].to_numpy()[order]
     longer = key_filter(tree.where("word_n IS NULL"))
 
-    @arrow_udf("struct<n_tokens:long,known:long,base:double,chance:double,rare:array<long>>")
+    @arrow_udf("struct<n_tokens:long,known:long,base:double,chance:double,rare:array<struct<gram:long,times:int>>>")
     def scored(text: pa.Array) -> pa.Array:
         out = []
         for s in slices(text):
@@ -211,9 +224,7 @@ def score_texts(documents: DataFrame, training: str) -> DataFrame:
                 at = np.setdiff1d(at, here, assume_unique=True)
                 places.append(at)
                 rare.append(own[at])
-            places, rare = np.concatenate(places), np.concatenate(rare)
-            order = np.argsort(places, kind="stable")
-            rare = pa.ListArray.from_arrays(np.searchsorted(places[order], starts).astype(np.int32), rare[order].view(np.int64))
+            rare = repeats_counted(np.searchsorted(starts, np.concatenate(places), "right") - 1, np.concatenate(rare), len(s))
             sums = [pa.array(np.add.reduceat(v, starts[:-1])) for v in (known, base, chance)]
             out.append(pa.StructArray.from_arrays([pa.array(np.diff(starts)), *sums, rare], fields=list(_SCORED)))
         return pa.chunked_array(out, _SCORED).combine_chunks()
@@ -222,9 +233,10 @@ def score_texts(documents: DataFrame, training: str) -> DataFrame:
     texts = materialize(documents.select(
         "doc_id", (~F.coalesce(F.expr(training), F.lit(False))).alias("held_out"), F.monotonically_increasing_id().alias("row"), scored("text").alias("s")
     ).select("doc_id", "held_out", "row", "s.*"), "scored")
-    rare = texts.select("row", F.explode("rare").alias("gram"))
+    rare = texts.selectExpr("row", "inline(rare)")
     found = [materialize(rare.where(f"pmod(gram, {LOOKUP_PARTS}) = {part}").join(tree, "gram").groupBy(F.col("row").alias("rare_row")).agg(
-        F.count("word_n").alias("rare_known"), F.sum(F.expr("log10(coalesce(word_n, 0) + 1)")).alias("rare_base"), F.sum("value").alias("rare_chance")),
+        F.sum(F.expr("if(word_n IS NULL, 0, times)")).alias("rare_known"), F.sum(F.expr("times * log10(coalesce(word_n, 0) + 1)")).alias("rare_base"),
+        F.sum(F.expr("times * value")).alias("rare_chance")),
         f"looked-up-{part}") for part in range(LOOKUP_PARTS)]
     rare = reduce(DataFrame.union, found).groupBy("rare_row").agg(*[F.sum(name).alias(name) for name in ("rare_known", "rare_base", "rare_chance")])
     return texts.join(rare, F.expr("row = rare_row"), "left").select(
@@ -233,7 +245,7 @@ def score_texts(documents: DataFrame, training: str) -> DataFrame:
         F.expr(f"(n_tokens * ln({unknown}D) + chance + coalesce(rare_chance, 0)) / ln(10D)").alias("score"))
 
 
-_SCORED = pa.struct([("n_tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("chance", pa.float64()), ("rare", pa.list_(pa.int64()))])
+_SCORED = pa.struct([("n_tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("chance", pa.float64()), ("rare", pa.list_(_RARE))])
 TRAINING = "crc32(coalesce(CAST(doc_id AS STRING), '')) % 7 != 2"
 
 

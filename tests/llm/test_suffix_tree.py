@@ -105,3 +105,9 @@ def test_no_training_rows(spark):
     rows = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
     assert {(r.n_tokens, r.n_known, r.base_score, r.score) for r in score_texts(rows, "false").collect()} == {(3, 0, 0.0, 0.0), (1, 0, 0.0, 0.0)}
     assert score_texts(rows.limit(0), TRAINING).count() == 0
+
+
+def test_repeats_in_a_text_are_looked_up_once():
+    found = suffix_tree.repeats_counted(np.array([2, 0, 2, 0, 2, 0]), np.array([7, 5, 7, 9, 8, 5], dtype=np.uint64), 4).to_pylist()
+    assert found == [[{"gram": 5, "times": 2}, {"gram": 9, "times": 1}], [], [{"gram": 7, "times": 2}, {"gram": 8, "times": 1}], []]
+    assert suffix_tree.repeats_counted(np.array([], dtype=int), np.array([], dtype=np.uint64), 2).to_pylist() == [[], []]
