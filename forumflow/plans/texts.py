@@ -68,12 +68,12 @@ def search_posts(t: Tables, searches: DataFrame, k: int = 10) -> DataFrame:
 
     A post matches if it holds every word of the text; a text without words matches nothing. Scores weigh rare
     words and frequent mentions higher and long posts lower (BM25). Only words that are searched for are
-    counted and shuffled.
+    counted and shuffled. The texts of ``searches`` are computed once, as they may come from a long job.
     """
     posts = materialize(latest_posts(t).selectExpr("source", "item_id", "title", f"{words_of('title', 'content')} AS words"), "post_words")
     n_all, mean = posts.agg(F.count("*"), F.avg(F.size("words"))).first()
-    asked = searches.select("search").distinct().selectExpr("search", f"array_distinct({words_of('search')}) AS asked") \
-        .selectExpr("search", "size(asked) AS n_words", "explode(asked) AS word")
+    asked = materialize(searches.select("search").distinct().selectExpr("search", f"array_distinct({words_of('search')}) AS asked")
+                        .selectExpr("search", "size(asked) AS n_words", "explode(asked) AS word"), "searches")
     held = posts.selectExpr("source", "item_id", "size(words) AS length", "explode(words) AS word") \
         .join(asked.select("word").distinct(), "word").groupBy("source", "item_id", "length", "word").agg(F.count("*").alias("f"))
     held = materialize(held, "searched_words")

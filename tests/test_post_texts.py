@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from forumflow.plans.collect import collect_articles, collect_board, collect_board_year, collect_posts, collect_questions
 from forumflow.plans.texts import body_changes, search_posts, word_trends
@@ -88,3 +89,18 @@ def test_search_matches_plain_ranking(spark):
         expected += [(search, rank, item, -score) for rank, (score, item) in enumerate(sorted(scored)[:5], 1)]
     found = search_posts(made.tables(spark), spark.createDataFrame([(s,) for s in searches * 2], "search string"), k=5)
     assert sorted((r.search, r["rank"], r.item_id, round(r.score, 9)) for r in found.collect()) == sorted(expected)
+
+
+def test_search_texts_are_computed_once(spark):
+    made = Crawls()
+    made.crawl(1, "questions")
+    made.listing(1, "questions", "q", 1, [(1, "2026-01-05", "pay"), (2, "2026-01-06", "tax")], pages=1)
+    computed = spark.sparkContext.accumulator(0)
+
+    def text(word):
+        computed.add(1)
+        return word
+
+    searches = spark.createDataFrame([("pay",), ("tax",), ("law",)], "word string").select(F.udf(text).asNondeterministic()("word").alias("search"))
+    assert {(r.search, r.item_id) for r in search_posts(made.tables(spark), searches).collect()} == {("pay", "1"), ("tax", "2")}
+    assert computed.value == 3
