@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumflow.llm.texts import Texts, arrow_udf, mix, slices
-from forumflow.session import materialize, ship_package
+from forumflow.session import apply_required_conf, materialize, ship_package
 
 DEPTH = 3
 # A run of words seen less often says nothing that the divergence test could keep.
@@ -33,6 +33,7 @@ COMMON_SHARE = 2e-6
 FILTER_BITS = 27
 COUNTED_TOGETHER = 1 << 20
 # Runs are looked up a part of the keys at a time, so that the shuffle files of all of them never fill the disks at once.
+# Each part has a column of its own, so a lookup reads and holds no keys but its own.
 LOOKUP_PARTS = 4
 # Stands for the end of a text, which counts as a token.
 END = np.uint64(1)
@@ -87,6 +88,7 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 _RARE = pa.struct([("gram", pa.int64()), ("times", pa.int32())])
+RARE = [f"rare_{part}" for part in range(LOOKUP_PARTS)]
 
 
 def repeats_counted(texts: np.ndarray, grams: np.ndarray, size: int) -> pa.ListArray:
@@ -109,6 +111,7 @@ def _counted(documents: DataFrame, names: list[str], keys) -> DataFrame:
 
     def added(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
         columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
+        parts.clear()  # else the tokens are held twice while they are sorted
         _, first, n = np.unique(reduce(joined, columns), return_index=True, return_counts=True)
         return pa.RecordBatch.from_arrays([*(pa.array(c[first].view(np.int64)) for c in columns), pa.array(n)], [*names, "n"])
 
@@ -120,7 +123,7 @@ def _counted(documents: DataFrame, names: list[str], keys) -> DataFrame:
                 size += len(parts[-1][0])
                 if size >= COUNTED_TOGETHER:
                     yield added(parts)
-                    parts, size = [], 0
+                    size = 0
         if parts:
             yield added(parts)
 
@@ -185,6 +188,12 @@ def grow(documents: DataFrame, counts: DataFrame, total: int, unknown: float) ->
     return reduce(DataFrame.union, values).groupBy("gram").agg(F.max("n").alias("n"), F.max("word_n").alias("word_n"), F.sum("value").alias("value"))
 
 
+def lookups(texts: np.ndarray, grams: np.ndarray, size: int) -> list[pa.ListArray]:
+    """`repeats_counted` for each of the LOOKUP_PARTS parts of the keys."""
+    part = grams.view(np.int64) % LOOKUP_PARTS
+    return [repeats_counted(texts[part == i], grams[part == i], size) for i in range(LOOKUP_PARTS)]
+
+
 def score_texts(documents: DataFrame, training: str) -> DataFrame:
     """Score every row of `documents` (doc_id, text) with a tree learned from the rows where `training` (SQL) holds.
 
@@ -206,7 +215,7 @@ def score_texts(documents: DataFrame, training: str) -> DataFrame:
     keys, bases, values = keys[order], np.log10(common["word_n"].to_numpy()[order] + 1.0), common["value"].to_numpy()[order]
     longer = key_filter(tree.where("word_n IS NULL"))
 
-    @arrow_udf("struct<n_tokens:long,known:long,base:double,chance:double,rare:array<struct<gram:long,times:int>>>")
+    @arrow_udf(f"struct<n_tokens:long,known:long,base:double,chance:double,{','.join(f'{name}:array<struct<gram:long,times:int>>' for name in RARE)}>")
     def scored(text: pa.Array) -> pa.Array:
         out = []
         for s in slices(text):
@@ -224,20 +233,19 @@ def score_texts(documents: DataFrame, training: str) -> DataFrame:
                 at = np.setdiff1d(at, here, assume_unique=True)
                 places.append(at)
                 rare.append(own[at])
-            rare = repeats_counted(np.searchsorted(starts, np.concatenate(places), "right") - 1, np.concatenate(rare), len(s))
+            rare = lookups(np.searchsorted(starts, np.concatenate(places), "right") - 1, np.concatenate(rare), len(s))
             sums = [pa.array(np.add.reduceat(v, starts[:-1])) for v in (known, base, chance)]
-            out.append(pa.StructArray.from_arrays([pa.array(np.diff(starts)), *sums, rare], fields=list(_SCORED)))
+            out.append(pa.StructArray.from_arrays([pa.array(np.diff(starts)), *sums, *rare], fields=list(_SCORED)))
         return pa.chunked_array(out, _SCORED).combine_chunks()
 
     # The row numbers are written with the table, so they stay the same when it is read again.
     texts = materialize(documents.select(
         "doc_id", (~F.coalesce(F.expr(training), F.lit(False))).alias("held_out"), F.monotonically_increasing_id().alias("row"), scored("text").alias("s")
     ).select("doc_id", "held_out", "row", "s.*"), "scored")
-    rare = texts.selectExpr("row", "inline(rare)")
-    found = [materialize(rare.where(f"pmod(gram, {LOOKUP_PARTS}) = {part}").join(tree, "gram").groupBy(F.col("row").alias("rare_row")).agg(
+    found = [materialize(texts.selectExpr("row", f"inline({name})").join(tree.where(f"pmod(gram, {LOOKUP_PARTS}) = {part}"), "gram").groupBy(F.col("row").alias("rare_row")).agg(
         F.sum(F.expr("if(word_n IS NULL, 0, times)")).alias("rare_known"), F.sum(F.expr("times * log10(coalesce(word_n, 0) + 1)")).alias("rare_base"),
         F.sum(F.expr("times * value")).alias("rare_chance")),
-        f"looked-up-{part}") for part in range(LOOKUP_PARTS)]
+        f"looked-up-{part}") for part, name in enumerate(RARE)]
     rare = reduce(DataFrame.union, found).groupBy("rare_row").agg(*[F.sum(name).alias(name) for name in ("rare_known", "rare_base", "rare_chance")])
     return texts.join(rare, F.expr("row = rare_row"), "left").select(
         "doc_id", "held_out", "n_tokens", F.expr("known + coalesce(rare_known, 0)").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
@@ -245,10 +253,12 @@ def score_texts(documents: DataFrame, training: str) -> DataFrame:
         F.expr(f"(n_tokens * ln({unknown}D) + chance + coalesce(rare_chance, 0)) / ln(10D)").alias("score"))
 
 
-_SCORED = pa.struct([("n_tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("chance", pa.float64()), ("rare", pa.list_(_RARE))])
+_SCORED = pa.struct([("n_tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("chance", pa.float64()),
+                     *((name, pa.list_(_RARE)) for name in RARE)])
 TRAINING = "crc32(coalesce(CAST(doc_id AS STRING), '')) % 7 != 2"
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents, learned from about six in seven of them."""
+    apply_required_conf(spark)
     return score_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), TRAINING)

@@ -111,3 +111,14 @@ def test_repeats_in_a_text_are_looked_up_once():
     found = suffix_tree.repeats_counted(np.array([2, 0, 2, 0, 2, 0]), np.array([7, 5, 7, 9, 8, 5], dtype=np.uint64), 4).to_pylist()
     assert found == [[{"gram": 5, "times": 2}, {"gram": 9, "times": 1}], [], [{"gram": 7, "times": 2}, {"gram": 8, "times": 1}], []]
     assert suffix_tree.repeats_counted(np.array([], dtype=int), np.array([], dtype=np.uint64), 2).to_pylist() == [[], []]
+
+
+def test_each_lookup_column_holds_only_its_own_keys():
+    texts, grams = np.array([0, 2, 2, 2, 0, 2, 2]), np.array([8, 5, 2**64 - 1, 5, 3, 4, 8], dtype=np.uint64)
+    found = [part.to_pylist() for part in suffix_tree.lookups(texts, grams, 3)]
+    assert len(found) == suffix_tree.LOOKUP_PARTS
+    for part, column in enumerate(found):
+        assert {run["gram"] % suffix_tree.LOOKUP_PARTS for text in column for run in text} <= {part}
+    whole = suffix_tree.repeats_counted(texts, grams, 3).to_pylist()
+    for text, runs in enumerate(whole):
+        assert sorted((r["gram"], r["times"]) for r in runs) == sorted((r["gram"], r["times"]) for column in found for r in column[text])
